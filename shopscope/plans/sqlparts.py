@@ -34,3 +34,12 @@ def event_time(col: str = "behavior_time") -> str:
 
 def elapsed_days(later: str, earlier: str) -> str:
     return f"CAST(floor((epoch_us({later}) - epoch_us({earlier})) / 86400000000.0) AS BIGINT)"
+
+
+def mean_money(total: str, count: str, precision: int = 16) -> str:
+    """Exact mean of a money sum over a count, rounded half away from zero to cents."""
+    c = f"CAST({total} * 100 AS HUGEINT)"
+    return (
+        f"(CASE WHEN {count} > 0 THEN CAST(CAST(sign({c}) * ((2 * abs({c}) + {count}) // (2 * {count})) "
+        f"AS DECIMAL(38,0)) * 0.01 AS DECIMAL({precision},2)) END)"
+    )
