@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopscope.functions.columns import action_code, elapsed_days, payment, safe_ratio
 from shopscope.functions.labels import CANCELLED_STATUS, COMPLETED_STATUSES, REFUNDED_STATUS, member_level_score
 from shopscope.operators.rfm import rfm_all_users
+from shopscope.operators.scaling import standardize
 
 USER_COLUMNS = ["user_id", "age", "gender", "province", "city", "registration_date", "member_level", "account_balance", "credit_score"]
 
@@ -249,12 +250,5 @@ STANDARDIZE_DEFAULT = [
 def standardize_long(df: DataFrame, cols: list[str] = STANDARDIZE_DEFAULT) -> DataFrame:
     """(user_id, feature, value) with each column centred and divided by its
     sample standard deviation; 0.0 when that deviation is 0 or undefined."""
-    stats = df.agg(
-        F.struct(*[F.struct(F.avg(c).alias("m"), F.stddev_samp(c).alias("s")).alias(c) for c in cols])
-    ).scalar()
-    scaled = {}
-    for c in cols:
-        x, m, s = F.col(c).cast("double"), stats.getField(c).getField("m"), stats.getField(c).getField("s")
-        scaled[c] = F.when(x.isNull(), F.lit(None).cast("double")).when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((x - m) / s)
-    wide = df.select("user_id", *[v.alias(c) for c, v in scaled.items()])
+    wide = standardize(df, cols, ["user_id"])
     return wide.unpivot("user_id", cols, "feature", "value")
