@@ -56,19 +56,24 @@ def cluster_summary(assigned: DataFrame, cols: list[str] = CORE_FEATURES) -> Dat
     )
 
 
-def _argmax(summary: DataFrame, measure: str, exclude: list) -> F.Column:
-    """Cluster with the highest ``measure`` outside ``exclude``; ties to the lowest cluster."""
-    cand = summary
-    for e in exclude:
-        cand = cand.where(F.col("cluster") != F.coalesce(e, F.lit(-1)))
-    best = cand.where(F.col(measure).isNotNull()).agg(F.max(F.struct(F.col(measure), -F.col("cluster"))).alias("b"))
-    return best.select(-F.col("b").getField("col2")).scalar()
-
-
 def _first_present(summary: DataFrame, names: list[str]) -> str | None:
     return next((c for c in names if c in summary.columns), None)
 
 
+def _argmax(clusters: F.Column, measure: str, exclude: list[F.Column]) -> F.Column:
+    """Cluster id with the highest ``measure`` in an array of cluster structs,
+    skipping ids in ``exclude``; ties go to the lowest id; null if none."""
+    def allowed(x):
+        cond = x[measure].isNotNull()
+        for e in exclude:
+            cond = cond & (x["cluster"] != F.coalesce(e, F.lit(-1)))
+        return cond
+
+    cand = F.filter(clusters, allowed)
+    best = F.array_max(F.transform(cand, lambda x: F.struct(x[measure].alias("v"), (-x["cluster"]).alias("neg"))))
+    return -best["neg"]
+
+
 def cluster_names(summary: DataFrame) -> DataFrame:
     """Name clusters from their feature means.
 
@@ -76,24 +81,31 @@ def cluster_names(summary: DataFrame) -> DataFrame:
     the highest recency becomes churn risk (overwriting); of the rest, the
     highest engagement becomes growth potential; of the rest, the highest
     completion becomes stable mid-value.  Ties go to the lowest cluster.
+    The k summary rows are gathered into one array (k is small and fixed), so
+    the naming is a single aggregate.
     """
     spend = _first_present(summary, SPEND_MEASURES)
     growth_m = _first_present(summary, GROWTH_MEASURES)
     stable_m = _first_present(summary, STABLE_MEASURES)
-    hv = _argmax(summary, spend, []) if spend else F.lit(None)
-    churn = _argmax(summary, "avg_recency_days", [])
-    growth = _argmax(summary, growth_m, [hv, churn]) if growth_m else F.lit(None)
-    stable = _argmax(summary, stable_m, [hv, churn, growth]) if stable_m else F.lit(None)
+    keep = [x for x in (spend, "avg_recency_days", growth_m, stable_m) if x]
+    arr = summary.agg(F.collect_list(F.struct("cluster", *keep)).alias("cs"))
+    cs = F.col("cs")
+    hv = _argmax(cs, spend, []) if spend else F.lit(None).cast("int")
+    arr = arr.withColumn("hv", hv).withColumn("churn", _argmax(cs, "avg_recency_days", []))
+    growth = _argmax(cs, growth_m, [F.col("hv"), F.col("churn")]) if growth_m else F.lit(None).cast("int")
+    arr = arr.withColumn("growth", growth)
+    stable = _argmax(cs, stable_m, [F.col("hv"), F.col("churn"), F.col("growth")]) if stable_m else F.lit(None).cast("int")
+    arr = arr.withColumn("stable", stable)
+    rows = arr.select("hv", "churn", "growth", "stable", F.explode("cs").alias("c")).select("hv", "churn", "growth", "stable", "c.*")
     c = F.col("cluster")
     name = (
-        F.when(c == churn, CLUSTER_CHURN)
-        .when(c == hv, CLUSTER_HIGH_VALUE)
-        .when(c == growth, CLUSTER_GROWTH)
-        .when(c == stable, CLUSTER_STABLE)
+        F.when(c == F.col("churn"), CLUSTER_CHURN)
+        .when(c == F.col("hv"), CLUSTER_HIGH_VALUE)
+        .when(c == F.col("growth"), CLUSTER_GROWTH)
+        .when(c == F.col("stable"), CLUSTER_STABLE)
         .otherwise(CLUSTER_ACTIVE)
     )
-    keep = [x for x in (spend, "avg_recency_days", growth_m, stable_m) if x]
-    return summary.select("cluster", *keep, name.alias("cluster_name"))
+    return rows.select("cluster", *keep, name.alias("cluster_name"))
 
 
 def cluster_rfm_crosstab(assigned: DataFrame) -> DataFrame:
@@ -178,23 +190,23 @@ def silhouette(assigned: DataFrame, cols: list[str], clusters: list[int]) -> Dat
     return d.select(s.alias("s")).agg(F.avg("s").alias("silhouette_score"))
 
 
-def _prepared(table: DataFrame, cols: list[str], partitions: int, extra: list[str]) -> DataFrame:
+def _prepared(table: DataFrame, cols: list[str], partitions: int | None, extra: list[str]) -> DataFrame:
     """Feature columns as doubles (nulls as 0), hash-partitioned and sorted by
     user so that a seeded fit sees the same layout every run."""
     return (
         table.select("user_id", *extra, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-        .repartition(partitions, "user_id")
+        .repartition(partitions or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
         .sortWithinPartitions("user_id")
     )
 
 
-def scaled_features(table: DataFrame, cols: list[str], partitions: int = 16, extra: list[str] | None = None) -> DataFrame:
+def scaled_features(table: DataFrame, cols: list[str], partitions: int | None = None, extra: list[str] | None = None) -> DataFrame:
     """Rows with ``features``: the columns centred and divided by their sample deviation."""
-    prepared = _prepared(table, cols, partitions, extra or [])
+    prepared = _prepared(table, cols, partitions, extra or []).persist()
     assembler = VectorAssembler(inputCols=cols, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(stages=[assembler, scaler]).fit(prepared)
-    return model.transform(prepared).drop("raw_features")
+    return model.transform(prepared).drop("raw_features").persist()
 
 
 def fit_kmeans(scaled: DataFrame, k: int, seed: int = 42, max_iter: int = 40, features: str = "features"):
@@ -206,7 +218,7 @@ def silhouette_score(assigned: DataFrame, features: str = "features") -> float:
     return float(evaluator.evaluate(assigned))
 
 
-def kmeans_assign(table: DataFrame, k: int = 4, profile: str = "compact_no_engagement_no_member", seed: int = 42, max_iter: int = 40, partitions: int = 16) -> DataFrame:
+def kmeans_assign(table: DataFrame, k: int = 4, profile: str = "compact_no_engagement_no_member", seed: int = 42, max_iter: int = 40, partitions: int | None = None) -> DataFrame:
     """Every user's k-means cluster over the standardised profile features,
     with the RFM label and the raw profile columns carried along."""
     cols = profile_columns(profile)
@@ -215,9 +227,9 @@ def kmeans_assign(table: DataFrame, k: int = 4, profile: str = "compact_no_engag
     return model.transform(scaled).withColumn("cluster", F.col("cluster").cast("int"))
 
 
-def kmeans_k_sweep(table: DataFrame, ks: list[int] = (3, 4, 5, 6), profile: str = "compact_no_engagement_no_member", seed: int = 42, max_iter: int = 40, partitions: int = 16) -> DataFrame:
+def kmeans_k_sweep(table: DataFrame, ks: list[int] = (3, 4, 5, 6), profile: str = "compact_no_engagement_no_member", seed: int = 42, max_iter: int = 40, partitions: int | None = None) -> DataFrame:
     """Silhouette of a k-means fit for each k over one scaled, cached frame; best first."""
-    scaled = scaled_features(table, profile_columns(profile), partitions).persist()
+    scaled = scaled_features(table, profile_columns(profile), partitions)
     rows = []
     for k in ks:
         assigned = fit_kmeans(scaled, k, seed, max_iter).transform(scaled)
@@ -227,7 +239,7 @@ def kmeans_k_sweep(table: DataFrame, ks: list[int] = (3, 4, 5, 6), profile: str
     return out.orderBy(F.desc("silhouette_score"), F.asc("k"))
 
 
-def kmeans_ablation(table: DataFrame, profiles: list[str], k: int = 3, seed: int = 42, max_iter: int = 40, partitions: int = 16) -> DataFrame:
+def kmeans_ablation(table: DataFrame, profiles: list[str], k: int = 3, seed: int = 42, max_iter: int = 40, partitions: int | None = None) -> DataFrame:
     """Silhouette of a k-means fit per feature profile; best first.
 
     All columns are scaled once; each profile slices its columns from the
@@ -238,7 +250,7 @@ def kmeans_ablation(table: DataFrame, profiles: list[str], k: int = 3, seed: int
         for c in profile_columns(p):
             if c not in union:
                 union.append(c)
-    scaled = scaled_features(table, union, partitions).persist()
+    scaled = scaled_features(table, union, partitions)
     rows = []
     for p in profiles:
         cols = profile_columns(p)
