@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopscope.functions.columns import action_code, event_time, strip_ws
+from shopscope.functions.columns import action_code, event_time, log_action, strip_ws
 
 
 def behavior_events(raw: DataFrame) -> DataFrame:
@@ -91,3 +91,13 @@ def traffic_kpis(daily: DataFrame) -> DataFrame:
         F.coalesce(F.sum("pv"), F.lit(0)).cast("bigint").alias("total_pv"),
         F.coalesce(F.max("uv"), F.lit(0)).cast("bigint").alias("max_uv_day"),
     )
+
+
+def category_uv_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Views per category of the flat behaviour log, exact, with distinct
+    viewers estimated by HyperLogLog++ (relative error ``rsd``); a null
+    category is its own row."""
+    views = log.where(log_action("behavior_type") == "pv")
+    return views.groupBy("category").agg(
+        F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("user_id", rsd).alias("uv_approx")
+    )

@@ -88,3 +88,8 @@ WITH {_VIEWS_CTE},
 daily AS (SELECT strftime(t, '%Y-%m-%d') AS d, count(*) AS pv, count(DISTINCT u) AS uv FROM views GROUP BY 1)
 SELECT CAST(coalesce(sum(pv), 0) AS BIGINT) AS total_pv, CAST(coalesce(max(uv), 0) AS BIGINT) AS max_uv_day FROM daily
 """
+
+
+def category_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and approximate distinct viewers per category of the flat log."""
+    return ops.category_uv_approx(ShopTables(spark, data_dir).behavior_log)

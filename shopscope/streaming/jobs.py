@@ -20,9 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopscope.functions.columns import action_code, event_time, log_action, strip_ws
 from shopscope.operators.funnel import STAGES, funnel_from_flags
+from shopscope.plans import cleaning as csql
+from shopscope.plans import funnel as fsql
+from shopscope.plans import traffic as tsql
 from shopscope.session import new_work_dir
 from shopscope.sources.clean_table import CleanBehaviorTable
-from shopscope.sources.tables import read_table
 
 
 def snapshot_writer(sink: str):
@@ -139,3 +141,10 @@ def behavior_stream_clean(spark: SparkSession, data_dir: str, work_dir: str | No
     return table.read()
 
 
+
+
+# After the whole table has streamed through, each job equals its batch
+# counterpart, so the batch reference SQL states its result.
+TRAFFIC_STREAM_DAILY_SQL = tsql.DAILY_PV_UV_SQL
+FUNNEL_STREAM_VIEWERS_SQL = fsql.FUNNEL_VIEWERS_SQL
+BEHAVIOR_STREAM_CLEAN_SQL = csql.CLEAN_BEHAVIORS_JOB_SQL

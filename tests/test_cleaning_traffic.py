@@ -32,3 +32,46 @@ def test_clean_jobs_write_tables(spark, request, folder):
     assert_same(cleaning.clean_behaviors_job(spark, path), path, cleaning.CLEAN_BEHAVIORS_JOB_SQL)
     assert_same(cleaning.clean_orders_job(spark, path), path, cleaning.CLEAN_ORDERS_JOB_SQL)
     assert spark.catalog.tableExists(cleaning.CLEAN_BEHAVIORS_TABLE)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_category_uv_approx_within_five_percent(spark, request, folder):
+    import duckdb
+
+    path = request.getfixturevalue(folder)
+    got = {r["category"]: (r["pv"], r["uv_approx"]) for r in traffic.category_uv_approx(spark, path).collect()}
+    exact = duckdb.sql(
+        f"SELECT category, count(*), count(DISTINCT user_id) FROM read_parquet('{path}/behavior_log.parquet') "
+        "WHERE lower(trim(behavior_type)) = 'pv' GROUP BY 1"
+    ).fetchall()
+    assert len(got) == len(exact)
+    for cat, pv, uv in exact:
+        g_pv, g_uv = got[cat]
+        assert g_pv == pv and abs(g_uv - uv) <= 0.05 * uv and (g_uv == 0) == (uv == 0)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_uv_approx_within_five_percent(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    exact = {r["d"]: r for r in traffic.daily_pv_uv(spark, path).collect()}
+    approx = traffic.daily_uv_approx(spark, path).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[r["d"]]
+        assert r["pv"] == e["pv"] and abs(r["uv_approx"] - e["uv"]) <= 0.05 * e["uv"]
+
+
+def test_acceptance_report_writes_four_csvs(spark, sf001):
+    import os
+    import tempfile
+
+    from shopscope.plans import reports
+
+    out = tempfile.mkdtemp(prefix="acceptance-")
+    assert_same(reports.acceptance_report(spark, sf001, out), sf001, reports.ACCEPTANCE_REPORT_SQL)
+    for name in reports.ACCEPTANCE_QUERIES:
+        files = [f for f in os.listdir(f"{out}/{name}") if f.endswith(".csv")]
+        assert len(files) == 1
+        with open(f"{out}/{name}/{files[0]}", encoding="utf-8") as fh:
+            header = fh.readline().strip().split(",")
+        assert header[0] in ("user_id", "product_id", "city")
