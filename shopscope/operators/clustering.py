@@ -174,7 +174,7 @@ def silhouette(assigned: DataFrame, cols: list[str], clusters: list[int]) -> Dat
         st = F.col("_cs").getField(f"c{j}")
         n = st.getField("n")
         dot = sum((F.col(c) * st.getField(c) for c in cols), F.lit(0.0))
-        dists.append(F.when(n > 0, F.col("_sq") + st.getField("q") / n - F.lit(2.0) * dot / n))
+        dists.append(F.when(n > 0, F.col("_sq") + F.try_divide(st.getField("q") - F.lit(2.0) * dot, n)))
         sizes.append(n)
     pos = F.array_position(F.array(*[F.lit(j) for j in clusters]), F.col("cluster")).cast("int")
     d = z.select(
@@ -182,10 +182,10 @@ def silhouette(assigned: DataFrame, cols: list[str], clusters: list[int]) -> Dat
         F.element_at(F.array(*dists), pos).alias("own_d"),
         F.array_min(F.array(*[F.when(F.col("cluster") != j, dj) for j, dj in zip(clusters, dists)])).alias("b"),
     )
-    d = d.withColumn("a", F.col("own_d") * F.col("own_n") / (F.col("own_n") - 1))
+    d = d.withColumn("a", F.try_divide(F.col("own_d") * F.col("own_n"), F.col("own_n") - 1))
     a, b = F.col("a"), F.col("b")
     s = F.when(F.col("own_n") <= 1, F.lit(0.0)).otherwise(
-        F.when(a < b, F.lit(1.0) - a / b).when(a > b, b / a - F.lit(1.0)).otherwise(F.lit(0.0))
+        F.when(a < b, F.lit(1.0) - F.try_divide(a, b)).when(a > b, F.try_divide(b, a) - F.lit(1.0)).otherwise(F.lit(0.0))
     )
     return d.select(s.alias("s")).agg(F.avg("s").alias("silhouette_score"))
 

@@ -158,6 +158,25 @@ def quintile_edges(df: DataFrame, value: str, tiebreak: str, n: int | None = Non
     return [round_half_up(q, 6) for q in exact_quantiles(df, value, tiebreak, QUINTILE_PROBS, n=n)]
 
 
+# Up to this many rows, exact percentiles come from Spark's ``percentile``
+# aggregate, whose buffer holds at most one entry per row; above it, from the
+# distributed rank selection.  Both are exact.
+EXACT_AGGREGATE_LIMIT = 1_000_000
+
+
+def quintile_edges_many(df: DataFrame, values: list[str], tiebreak: str, n: int | None = None) -> dict[str, list[Decimal]]:
+    """Quintile edges of several columns; one aggregate pass for small inputs."""
+    if n is None:
+        n = df.count()
+    if n == 0:
+        return {v: [] for v in values}
+    if n > EXACT_AGGREGATE_LIMIT:
+        return {v: quintile_edges(df, v, tiebreak, n=n) for v in values}
+    probs = [float(p) for p in QUINTILE_PROBS]
+    row = df.agg(*[F.percentile(F.col(v).cast("double"), probs).alias(v) for v in values]).first()
+    return {v: [round_half_up(Fraction(Decimal(repr(x))), 6) for x in row[v]] for v in values}
+
+
 def bucket_score(value: str | Column, edges: list, descending: bool = False) -> Column:
     """1 to 5 from six edges: 1 + number of inner edges strictly below the value
     (``6 -`` that when ``descending``); 3 for everyone when two edges coincide."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from shopscope.functions.columns import elapsed_days, payment, strip_ws
 from shopscope.functions.labels import CHURN_RISK, GENERAL, HIGH_VALUE, POTENTIAL, rfm_segment
-from shopscope.operators.ranking import bucket_score, bucket_score_from_array, quintile_edges, tile_number
+from shopscope.operators.ranking import bucket_score, bucket_score_from_array, quintile_edges_many, tile_number
 
 DEFAULT_AS_OF = "2025-07-01"
 MONEY = DecimalType(22, 2)
@@ -52,7 +52,7 @@ def with_quintile_scores(df: DataFrame, recency: str, frequency: str, monetary:
     """
     base = df.persist()
     n = base.count()
-    edges = {m: quintile_edges(base, m, key, n=n) for m in (recency, frequency, monetary)}
+    edges = quintile_edges_many(base, [recency, frequency, monetary], key, n=n)
     return base.withColumns(
         {
             "r_score": bucket_score(recency, edges[recency], descending=True),

@@ -43,8 +43,8 @@ def portrait_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading groups of the high-value, churn and cluster portraits."""
-    lab = seg._labelled(spark, data_dir)
     segd = seg._segmented(spark, data_dir)
+    lab = segd
     return hl.segment_highlights(
         po.high_value_age(lab),
         po.high_value_member(lab),

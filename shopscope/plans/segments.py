@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.functions.labels import member_level_score
 from shopscope.operators import clustering as cl
 from shopscope.operators import features as fe
 from shopscope.operators import portraits as po
@@ -19,16 +18,26 @@ from shopscope.operators.rfm import rfm_all_users as rfm_all_users_op
 from shopscope.plans import features as fsql
 from shopscope.plans import rfm as rsql
 from shopscope.plans import sqlparts as q
+from shopscope.session import checkpoint_root
 from shopscope.sources.tables import ShopTables
 
 TIER_CLUSTERS = [0, 1, 2, 3, 4]
 
 
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-user feature table, checkpointed to the shared checkpoint folder.
+
+    Reports and models read it many times; the checkpoint computes it once,
+    keeps later plans small and survives the loss of an executor.
+    """
+    checkpoint_root(spark)
+    t = ShopTables(spark, data_dir)
+    return fe.user_feature_table(t.users, t.orders, t.behaviors).checkpoint(eager=True)
+
+
 def tier_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user feature table with the membership-tier clustering attached."""
-    t = ShopTables(spark, data_dir)
-    table = fe.user_feature_table(t.users, t.orders, t.behaviors)
-    return table.withColumn("cluster", (F.col("member_level_score") - 1).cast("int"))
+    return feature_table(spark, data_dir).withColumn("cluster", (F.col("member_level_score") - 1).cast("int"))
 
 
 def _summary_and_names(spark: SparkSession, data_dir: str):
@@ -83,10 +92,9 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
-    labels = rfm_all_users_op(t.users, t.orders).select("user_id", "rfm_label")
-    clusters = t.users.select("user_id", (member_level_score("member_level") - 1).cast("int").alias("cluster"))
-    names = _summary_and_names(spark, data_dir)[1]
-    return po.portrait_segmented(po.portrait_base(t.users, t.orders), labels, clusters, names)
+    assigned = tier_assigned(spark, data_dir)
+    names = cl.cluster_names(cl.cluster_summary(assigned))
+    return po.portrait_segmented(po.portrait_base(t.users, t.orders), assigned, assigned, names)
 
 
 def portrait_base(spark: SparkSession, data_dir: str) -> DataFrame:
