@@ -60,14 +60,17 @@ def winner_order() -> list:
     ]
 
 
-def latest_per_event(typed: DataFrame) -> DataFrame:
+def latest_per_event(typed: DataFrame, groups: list[str] = ()) -> DataFrame:
     """Keep the winning row of each ``behavior_id`` (see :func:`winner_order`).
 
     A row_number = 1 filter lets Spark insert a partial group limit before
-    the shuffle, so repeated ids are cut down map-side.
+    the shuffle, so repeated ids are cut down map-side.  ``groups`` are extra
+    columns determined by the id (such as a storage bucket) that are kept and
+    lead the window key, so data already partitioned by them is not
+    shuffled again.
     """
-    w = Window.partitionBy("behavior_id").orderBy(*winner_order())
-    return typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*CLEAN_BEHAVIOR_COLUMNS)
+    w = Window.partitionBy(*groups, "behavior_id").orderBy(*winner_order())
+    return typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*CLEAN_BEHAVIOR_COLUMNS, *groups)
 
 
 def clean_behaviors(raw: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from shopscope.operators.rfm import rfm_all_users as rfm_all_users_op
 from shopscope.plans import features as fsql
 from shopscope.plans import rfm as rsql
 from shopscope.plans import sqlparts as q
-from shopscope.session import checkpoint_root
+from shopscope.session import materialize
 from shopscope.sources.tables import ShopTables
 
 TIER_CLUSTERS = [0, 1, 2, 3, 4]
@@ -30,9 +30,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports and models read it many times; the checkpoint computes it once,
     keeps later plans small and survives the loss of an executor.
     """
-    checkpoint_root(spark)
     t = ShopTables(spark, data_dir)
-    return fe.user_feature_table(t.users, t.orders, t.behaviors).checkpoint(eager=True)
+    return materialize(fe.user_feature_table(t.users, t.orders, t.behaviors))
 
 
 def tier_assigned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from shopscope.session import new_work_dir
 
-def replace_table(df: DataFrame, name: str, comment: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the named catalog table, replacing any earlier version,
-    and return the table as stored."""
-    writer = df.write.mode("overwrite").format("parquet")
+
+def replace_table(df: DataFrame, name: str, comment: str | None = None, partition_by: list[str] | None = None, location: str | None = None) -> DataFrame:
+    """Save ``df`` as the named catalog table, replacing any earlier version,
+    and return the table as stored.
+
+    Each version is written to a fresh folder (``location``, by default a new
+    folder under the shared checkpoint folder) and the name is pointed at it
+    as an external table, so files of earlier versions are never overwritten
+    while someone may still read them.  A managed table of the same name is
+    refused rather than dropped with its data.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop it or choose another name")
+        spark.sql(f"DROP TABLE {name}")
+    path = location or new_work_dir(spark, f"table-{name}")
+    writer = df.write.format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if comment:
         writer = writer.option("comment", comment)
     writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    return spark.table(name)
 
 
 def catalog_scan(spark: SparkSession, name: str, csv_fallback: str | None = None, schema=None) -> tuple[DataFrame, str]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shopscope.operators.cleaning import CLEAN_BEHAVIOR_COLUMNS, latest_per_event, typed_behaviors
-from shopscope.session import checkpoint_root
+from shopscope.session import materialize
 
 
 class CleanBehaviorTable:
@@ -42,14 +42,14 @@ class CleanBehaviorTable:
 
     def merge(self, raw_batch: DataFrame) -> None:
         """Clean ``raw_batch`` and upsert it by ``behavior_id``."""
-        checkpoint_root(self.spark)
         new = typed_behaviors(raw_batch).withColumn("bucket", self._bucket())
         stored = self._stored()
         if stored is not None:
             touched = new.select("bucket").distinct()
             old = stored.join(F.broadcast(touched), "bucket", "left_semi").select(*CLEAN_BEHAVIOR_COLUMNS, "bucket")
             new = new.unionByName(old)
-        merged = latest_per_event(new).withColumn("bucket", self._bucket()).checkpoint(eager=True)
+        # One shuffle by bucket: every bucket is ranked and written by one task.
+        merged = materialize(latest_per_event(new.repartition("bucket"), ["bucket"]))
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
