@@ -6,8 +6,8 @@ value in one buffer.  Both break on billions of rows.  Here the rows at a few
 wanted ranks are found by narrowing: each round samples the rows still in play,
 brackets each wanted rank between two sampled keys, and checks the bracket
 with exact counts in one distributed aggregate.  Only when a bracket holds at
-most ``local_limit`` rows is it sorted, in one task per bracket.  The driver
-sees samples and counts only, never the data.
+most ``local_limit`` rows is it sorted, in one task per bracket.  Spark's
+driver sees samples and counts only, never the data.
 
 Keys must form a total order without nulls (end the key list with a unique
 column), so every rank names exactly one row.

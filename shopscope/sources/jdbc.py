@@ -9,11 +9,14 @@ LOAD_ORDER = ("shop_users", "shop_products", "shop_orders", "user_behaviors")
 
 
 def jdbc_load(tables: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None, batch_size: int = 1000, partitions: int = 8, schema_only: bool = False, ddl: list[str] | None = None) -> list[str]:
-    """Recreate the schema (``ddl`` statements, run by the JDBC driver through
-    Spark's ``createTableOptions`` is not enough for keys, so they are given
-    as the first write's ``sessionInitStatement``) and append the tables in
-    foreign-key order, ``batch_size`` rows per insert batch and at most
-    ``partitions`` concurrent connections.  Returns the tables written."""
+    """Append the shop tables to a relational store in foreign-key order.
+
+    ``ddl`` statements (drop and create the schema with its keys) run once,
+    before the first table, as that connection's session init statement.
+    Inserts go in batches of ``batch_size`` rows over at most ``partitions``
+    concurrent connections.  ``schema_only`` writes no rows.  Returns the
+    names of the tables written.
+    """
     props = dict(properties or {})
     written = []
     for i, name in enumerate(LOAD_ORDER):
