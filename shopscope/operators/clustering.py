@@ -224,7 +224,18 @@ def kmeans_assign(table: DataFrame, k: int = 4, profile: str = "compact_no_engag
     cols = profile_columns(profile)
     scaled = scaled_features(table, cols, partitions, extra=["rfm_label"])
     model = fit_kmeans(scaled, k, seed, max_iter)
-    return model.transform(scaled).withColumn("cluster", F.col("cluster").cast("int"))
+    return renumber_by_spend(model.transform(scaled).withColumn("cluster", F.col("cluster").cast("int")), table)
+
+
+def renumber_by_spend(assigned: DataFrame, table: DataFrame) -> DataFrame:
+    """Renumber clusters 0..k-1 by descending mean spend (ties by the fitted id),
+    so ids do not depend on how the fit was initialised.  Only the k cluster
+    means reach the driver."""
+    spend = next(c for c in ("log_total_spent", "total_spent") if c in table.columns)
+    means = assigned.select("user_id", "cluster").join(table.select("user_id", spend), "user_id")
+    order = [r["cluster"] for r in means.groupBy("cluster").agg(F.avg(spend).alias("m")).orderBy(F.desc("m"), F.asc("cluster")).collect()]
+    mapping = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
+    return assigned.withColumn("cluster", F.element_at(mapping, F.col("cluster")).cast("int"))
 
 
 def kmeans_k_sweep(table: DataFrame, ks: list[int] = (3, 4, 5, 6), profile: str = "compact_no_engagement_no_member", seed: int = 42, max_iter: int = 40, partitions: int | None = None) -> DataFrame:

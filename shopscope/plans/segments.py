@@ -127,38 +127,47 @@ def portrait_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_value_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-value users and their mean spend per age band, all five bands."""
     return po.high_value_age(_labelled(spark, data_dir))
 
 
 def high_value_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-value users per gender value."""
     return po.high_value_gender(_labelled(spark, data_dir))
 
 
 def high_value_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 cities with most high-value users."""
     return po.high_value_city(_labelled(spark, data_dir))
 
 
 def high_value_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-value users and their mean spend per membership tier."""
     return po.high_value_member(_labelled(spark, data_dir))
 
 
 def member_high_value_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of high-value users in each membership tier."""
     return po.member_high_value_rate(_labelled(spark, data_dir))
 
 
 def age_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of churn-risk users in each age band."""
     return po.age_churn_rate(_labelled(spark, data_dir))
 
 
 def cluster_female_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of female users per named tier cluster."""
     return po.cluster_female_share(_segmented(spark, data_dir))
 
 
 def cluster_city_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per named tier cluster in the 8 largest cities, zero-filled."""
     return po.cluster_city_matrix(_segmented(spark, data_dir))
 
 
 def translate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English labels of tier, gender, RFM label and cluster name per user."""
     return po.translate_labels(_segmented(spark, data_dir))
 
 
