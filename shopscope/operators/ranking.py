@@ -124,7 +124,7 @@ def _exact(v) -> Fraction:
     return Fraction(str(v)) if not isinstance(v, Fraction) else v
 
 
-def exact_quantiles(df: DataFrame, value: str, tiebreak: str, probs: list[Fraction], n: int | None = None) -> list[Fraction]:
+def exact_quantiles(df: DataFrame, value: str, tiebreak: str, probs: list[Fraction], n: int | None = None, local_limit: int = 2_000_000) -> list[Fraction]:
     """Linearly interpolated quantiles (position (n-1)p) of a non-null column, exact."""
     base = df.select(value, tiebreak)
     if n is None:
@@ -136,7 +136,7 @@ def exact_quantiles(df: DataFrame, value: str, tiebreak: str, probs: list[Fracti
     for pos in positions:
         ranks.add(math.floor(pos))
         ranks.add(math.ceil(pos))
-    rows = select_ranks(base, [value, tiebreak], sorted(ranks), n=n)
+    rows = select_ranks(base, [value, tiebreak], sorted(ranks), n=n, local_limit=local_limit)
     out = []
     for pos in positions:
         lo, hi = math.floor(pos), math.ceil(pos)
@@ -153,9 +153,9 @@ def round_half_up(x: Fraction, places: int = 6) -> Decimal:
 QUINTILE_PROBS = [Fraction(0), Fraction(1, 5), Fraction(2, 5), Fraction(3, 5), Fraction(4, 5), Fraction(1)]
 
 
-def quintile_edges(df: DataFrame, value: str, tiebreak: str, n: int | None = None) -> list[Decimal]:
+def quintile_edges(df: DataFrame, value: str, tiebreak: str, n: int | None = None, local_limit: int = 2_000_000) -> list[Decimal]:
     """Minimum, the four inner quintiles and maximum, each rounded half up to 6 places."""
-    return [round_half_up(q, 6) for q in exact_quantiles(df, value, tiebreak, QUINTILE_PROBS, n=n)]
+    return [round_half_up(q, 6) for q in exact_quantiles(df, value, tiebreak, QUINTILE_PROBS, n=n, local_limit=local_limit)]
 
 
 # Up to this many rows, exact percentiles come from Spark's ``percentile``

@@ -62,3 +62,15 @@ def test_approx_scores_stay_within_one_of_exact(spark, sf001):
         assert r["recency"] == e["recency"] and r["monetary"] == e["monetary"]
         for s in ("r_score", "f_score", "m_score"):
             assert abs(r[s] - e[s]) <= 1
+
+
+def test_rank_selection_quantiles_equal_percentile_aggregate(spark, sf001):
+    from shopscope.operators import rfm as rops
+    from shopscope.sources.tables import read_table
+
+    base = rops.rfm_base(read_table(spark, sf001, "shop_orders")).persist()
+    n = base.count()
+    one_pass = ranking.quintile_edges_many(base, ["recency", "frequency", "monetary"], "user_id", n=n)
+    for col in ("recency", "frequency", "monetary"):
+        narrowed = ranking.quintile_edges(base, col, "user_id", n=n, local_limit=100)
+        assert narrowed == one_pass[col], col
