@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.functions.columns import action_code, elapsed_days, payment, safe_ratio
-from shopscope.functions.labels import CANCELLED_STATUS, COMPLETED_STATUSES, REFUNDED_STATUS, member_level_score
-from shopscope.operators.rfm import rfm_all_users
+from shopscope.functions.labels import CANCELLED_STATUS, COMPLETED_STATUSES, REFUNDED_STATUS, member_level_score, rfm_segment
+from shopscope.operators.rfm import MONEY, with_quintile_scores
 from shopscope.operators.scaling import standardize
 
 USER_COLUMNS = ["user_id", "age", "gender", "province", "city", "registration_date", "member_level", "account_balance", "credit_score"]
@@ -49,13 +49,12 @@ def impute_users(users: DataFrame) -> DataFrame:
     )
 
 
-def order_features(orders: DataFrame) -> DataFrame:
-    """Per user (exact id): spend with unreadable payments as 0, order rows,
-    mean order amount, quantity, last order, review mean and count, status counts."""
-    pay0 = F.coalesce(payment(), F.lit(0))
+def _order_aggregates() -> list:
+    """Per-user order aggregates; ``spent`` is the exact decimal spend with
+    unreadable payments as 0."""
     st = F.col("order_status")
-    per = orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.sum(pay0).cast("double").alias("total_spent"),
+    return [
+        F.sum(F.coalesce(payment(), F.lit(0))).alias("spent"),
         F.count(F.lit(1)).alias("order_count"),
         F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("total_quantity"),
         F.max("order_date").alias("last_order_date"),
@@ -64,14 +63,24 @@ def order_features(orders: DataFrame) -> DataFrame:
         F.count_if(st.isin(*COMPLETED_STATUSES)).alias("completed_orders"),
         F.count_if(st == REFUNDED_STATUS).alias("refunded_orders"),
         F.count_if(st == CANCELLED_STATUS).alias("cancelled_orders"),
-    )
-    return per.select(
-        "user_id", "total_spent", "order_count", (F.col("total_spent") / F.col("order_count")).alias("avg_order_amount"),
+    ]
+
+
+def _order_measures(per_user: DataFrame, *extra: str) -> DataFrame:
+    total = F.col("spent").cast("double")
+    return per_user.select(
+        "user_id", total.alias("total_spent"), "order_count", (total / F.col("order_count")).alias("avg_order_amount"),
         "total_quantity", "last_order_date", "avg_review_score", "reviewed_orders", "completed_orders",
-        "refunded_orders", "cancelled_orders",
+        "refunded_orders", "cancelled_orders", *extra,
     )
 
 
+def order_features(orders: DataFrame) -> DataFrame:
+    """Per user (exact id): spend with unreadable payments as 0, order rows,
+    mean order amount, quantity, last order, review mean and count, status counts."""
+    return _order_measures(orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*_order_aggregates()))
+
+
 def behavior_features(behaviors: DataFrame) -> DataFrame:
     """Per user (exact id): rows per action and mean time on page (null as 0)."""
     a = action_code("behavior_type")
@@ -88,16 +97,19 @@ def behavior_features(behaviors: DataFrame) -> DataFrame:
 def user_feature_base(users: DataFrame, orders: DataFrame, behaviors: DataFrame) -> DataFrame:
     """One row per user: imputed profile, order and action measures; absent
     measures are 0 except a review mean of 3.0."""
-    joined = (
-        impute_users(users)
-        .join(order_features(orders), "user_id", "left")
-        .join(behavior_features(behaviors), "user_id", "left")
-    )
-    return joined.fillna({**ORDER_MEASURES, **BEHAVIOR_MEASURES}).select(
-        *USER_COLUMNS, "total_spent", "order_count", "avg_order_amount", "total_quantity", "last_order_date",
-        "avg_review_score", "reviewed_orders", "completed_orders", "refunded_orders", "cancelled_orders",
-        "browse", "click", "favorite", "cart", "buy", "avg_duration_seconds",
-    )
+    return _joined_base(users, order_features(orders), behavior_features(behaviors))
+
+
+BASE_COLUMNS = [
+    *USER_COLUMNS, "total_spent", "order_count", "avg_order_amount", "total_quantity", "last_order_date",
+    "avg_review_score", "reviewed_orders", "completed_orders", "refunded_orders", "cancelled_orders",
+    "browse", "click", "favorite", "cart", "buy", "avg_duration_seconds",
+]
+
+
+def _joined_base(users: DataFrame, order_measures: DataFrame, behavior_measures: DataFrame, *extra: str) -> DataFrame:
+    joined = impute_users(users).join(order_measures, "user_id", "left").join(behavior_measures, "user_id", "left")
+    return joined.fillna({**ORDER_MEASURES, **BEHAVIOR_MEASURES}).select(*BASE_COLUMNS, *extra)
 
 
 def ratio_columns() -> dict:
@@ -159,8 +171,10 @@ def recency_tenure(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Whole days from each user's last order and from registration to the
     latest order date of the shop; gaps take the column's largest value, or
     999 and 365 when nobody has one."""
-    anchor = orders.agg(F.max("order_date")).scalar()
-    last = orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("order_date").alias("last_order_date"))
+    # Grouping keeps the null id, so the shop's latest order date comes from the
+    # kept per-user maxima and the orders are read once.
+    last = orders.groupBy("user_id").agg(F.max("order_date").alias("last_order_date")).persist()
+    anchor = last.agg(F.max("last_order_date")).scalar()
     raw = users.select("user_id", "registration_date").join(last, "user_id", "left").select(
         "user_id",
         elapsed_days(anchor, "last_order_date").alias("r"),
@@ -186,15 +200,40 @@ def user_score_features(base: DataFrame, tenure: DataFrame) -> DataFrame:
 
 
 def user_feature_table(users: DataFrame, orders: DataFrame, behaviors: DataFrame) -> DataFrame:
-    """The complete per-user feature table with RFM scores and label."""
-    base = user_feature_base(users, orders, behaviors)
-    tenure = recency_tenure(users, orders)
-    rfm = rfm_all_users(users, orders).select("user_id", "r_score", "f_score", "m_score", "rfm_label")
+    """The complete per-user feature table with RFM scores and label.
+
+    Equal to :func:`user_feature_base` with ratios, scores, log and clipped
+    columns, joined with :func:`recency_tenure` and the scores of
+    :func:`rfm_all_users`, but each fact table is read and shuffled once:
+    one grouped aggregate of the orders (kept, per user) feeds the order
+    measures, the latest order date of the shop (the null id is its own group,
+    so every order counts), recency and the RFM spend.
+    """
+    stats = orders.groupBy("user_id").agg(*_order_aggregates()).persist()
+    anchor = stats.agg(F.max("last_order_date")).scalar()
+    spans = users.select("user_id", "registration_date").join(stats.select("user_id", "last_order_date"), "user_id", "left").select(
+        elapsed_days(anchor, "last_order_date").alias("r"), elapsed_days(anchor, "registration_date").alias("g")
+    )
+    fill = spans.agg(F.struct(F.max("r").alias("r"), F.max("g").alias("g"))).scalar()
+    base = _joined_base(users, _order_measures(stats, "spent"), behavior_features(behaviors), "spent")
     wide = base.withColumns(ratio_columns()).withColumns(
         {"member_level_score": member_level_score("member_level"), "engagement_score": engagement_score()}
     )
     wide = wide.withColumns(log_columns()).withColumns(clip_columns())
-    return wide.join(tenure, "user_id", "left").join(rfm, "user_id", "left")
+    out_columns = [c for c in wide.columns if c != "spent"]
+    wide = wide.withColumns(
+        {
+            "recency_days": F.coalesce(elapsed_days(anchor, "last_order_date"), fill.getField("r"), F.lit(DEFAULT_RECENCY_DAYS)).cast("bigint"),
+            "registration_days": F.coalesce(
+                elapsed_days(anchor, "registration_date"), fill.getField("g"), F.lit(DEFAULT_REGISTRATION_DAYS)
+            ).cast("bigint"),
+            "_monetary": F.coalesce("spent", F.lit(0)).cast(MONEY),
+        }
+    )
+    scored = with_quintile_scores(wide, "recency_days", "order_count", "_monetary")
+    return scored.select(
+        *out_columns, "recency_days", "registration_days", "r_score", "f_score", "m_score", rfm_segment().alias("rfm_label")
+    )
 
 
 # The default clustering features.

@@ -183,12 +183,14 @@ def rfm_all_users(users: DataFrame, orders: DataFrame) -> DataFrame:
     the whole table; users without one take the largest recency of any user
     (999 when nobody has one).  Quintile scores and labels as for buyers.
     """
-    anchor = orders.agg(F.max("order_date")).scalar()
+    # The null id is its own group, so the latest order date of the whole
+    # table is the maximum over the kept groups: orders are read once.
     per_user = orders.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum(F.coalesce(payment(), F.lit(0))).alias("total_spent"),
         F.max("order_date").alias("last_order_date"),
-    )
+    ).persist()
+    anchor = per_user.agg(F.max("last_order_date")).scalar()
     joined = users.select("user_id").join(per_user, "user_id", "left").select(
         "user_id",
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),

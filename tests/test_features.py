@@ -37,6 +37,26 @@ def test_feature_table_one_row_per_user_and_profiles_complete(spark, sf001):
         fops.profile_columns("no_such_profile")
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feature_table_equals_composition_of_checked_jobs(spark, request, folder):
+    # The one-pass table must hold exactly the rows of the base, tenure and
+    # RFM jobs joined per user, each of which is checked against SQL.
+    from shopscope.operators.rfm import rfm_all_users
+    from shopscope.sources.tables import ShopTables
+
+    t = ShopTables(spark, request.getfixturevalue(folder))
+    fast = fops.user_feature_table(t.users, t.orders, t.behaviors)
+    wide = fops.user_feature_base(t.users, t.orders, t.behaviors).withColumns(fops.ratio_columns()).withColumns(
+        {"member_level_score": fops.member_level_score("member_level"), "engagement_score": fops.engagement_score()}
+    )
+    wide = wide.withColumns(fops.log_columns()).withColumns(fops.clip_columns())
+    scores = rfm_all_users(t.users, t.orders).select("user_id", "r_score", "f_score", "m_score", "rfm_label")
+    composed = wide.join(fops.recency_tenure(t.users, t.orders), "user_id", "left").join(scores, "user_id", "left")
+    assert fast.columns == composed.columns
+    assert [f.dataType for f in fast.schema] == [f.dataType for f in composed.schema]
+    assert fast.exceptAll(composed).count() == 0 and composed.exceptAll(fast).count() == 0
+
+
 def test_standardize_laws(spark):
     df = spark.createDataFrame([("a", 1.0, 5.0), ("b", 2.0, 5.0), ("c", 6.0, 5.0), ("d", None, 5.0)], "user_id string, x double, y double")
     out = fops.standardize_long(df, ["x", "y"])
