@@ -147,14 +147,14 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _primary_key_violations(df: DataFrame, key: str) -> DataFrame:
-    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+def _primary_key_violations(df: DataFrame, key: str, counted: list[str] = ()) -> DataFrame:
+    """Rows whose key is null or repeated; with ``counted``, also the rows where
+    each of those columns is null (``null_<column>``), from the same pass."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in counted]
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *nulls)
     bad = F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n")).otherwise(F.lit(0))
-    return counted.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("violations"))
-
-
-def _null_violations(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("violations"))
+    totals = [F.coalesce(F.sum(f"null_{c}"), F.lit(0)).cast("bigint").alias(f"null_{c}") for c in counted]
+    return per_key.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("violations"), *totals)
 
 
 def _reference_violations(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -173,12 +173,13 @@ def star_key_audit(users: DataFrame, products: DataFrame, orders: DataFrame, beh
     checks = [
         ("shop_users", "primary_key", _primary_key_violations(users, "user_id")),
         ("shop_products", "primary_key", _primary_key_violations(products, "product_id")),
-        ("shop_orders", "primary_key", _primary_key_violations(orders, "order_id")),
-        ("user_behaviors", "primary_key", _primary_key_violations(behaviors, "behavior_id")),
     ]
-    for name, fact in (("shop_orders", orders), ("user_behaviors", behaviors)):
-        checks.append((name, "not_null:user_id", _null_violations(fact, "user_id")))
-        checks.append((name, "not_null:product_id", _null_violations(fact, "product_id")))
+    for name, fact, key in (("shop_orders", orders, "order_id"), ("user_behaviors", behaviors, "behavior_id")):
+        # One grouping pass by the fact's own key gives its key and not-null checks.
+        pk = _primary_key_violations(fact, key, counted=["user_id", "product_id"]).persist()
+        checks.append((name, "primary_key", pk.select("violations")))
+        checks.append((name, "not_null:user_id", pk.select(F.col("null_user_id").alias("violations"))))
+        checks.append((name, "not_null:product_id", pk.select(F.col("null_product_id").alias("violations"))))
         checks.append((name, "foreign_key:user_id", _reference_violations(fact, "user_id", users, "user_id")))
         checks.append((name, "foreign_key:product_id", _reference_violations(fact, "product_id", products, "product_id")))
     parts = [df.select(F.lit(t).alias("table_name"), F.lit(rule).alias("rule"), "violations") for t, rule, df in checks]

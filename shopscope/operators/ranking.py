@@ -188,18 +188,6 @@ def bucket_score(value: str | Column, edges: list, descending: bool = False) ->
         b = b + F.when(col > F.lit(e), 1).otherwise(0)
     return (F.lit(6) - b if descending else b).cast("int")
 
-
-def bucket_score_from_array(value: str | Column, edges: Column, descending: bool = False) -> Column:
-    """As :func:`bucket_score`, with the six edges in an array column."""
-    col = F.col(value) if isinstance(value, str) else value
-    b = F.lit(1)
-    for i in (2, 3, 4, 5):
-        b = b + F.when(col > F.element_at(edges, i), 1).otherwise(0)
-    collapsed = F.size(F.array_distinct(edges)) < 6
-    score = F.lit(6) - b if descending else b
-    return F.when(collapsed | edges.isNull(), F.lit(3)).otherwise(score).cast("int")
-
-
 def tile_cut_ranks(n: int, tiles: int = 5) -> list[int]:
     """Start ranks of tiles 2..tiles when n rows are cut into equal-count tiles,
     the first ``n mod tiles`` tiles holding one extra row."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from shopscope.functions.columns import elapsed_days, payment, strip_ws
 from shopscope.functions.labels import CHURN_RISK, GENERAL, HIGH_VALUE, POTENTIAL, rfm_segment
-from shopscope.operators.ranking import bucket_score, bucket_score_from_array, quintile_edges_many, tile_number
+from shopscope.operators.ranking import bucket_score, quintile_edges_many, tile_number
 
 DEFAULT_AS_OF = "2025-07-01"
 MONEY = DecimalType(22, 2)
@@ -37,7 +37,7 @@ def rfm_base(orders: DataFrame) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
         F.sum("pay").cast(MONEY).alias("monetary"),
-    )
+    ).persist()
     anchor = per_user.agg(F.max("last_order_date")).scalar()
     return per_user.select(
         "user_id", "last_order_date", elapsed_days(anchor, "last_order_date").alias("recency"), "frequency", "monetary"
@@ -67,21 +67,29 @@ def rfm_scores_quantile(base: DataFrame) -> DataFrame:
     return with_quintile_scores(base, "recency", "frequency", "monetary")
 
 
-def _approx_edges(df: DataFrame, value: str, accuracy: int) -> F.Column:
+def _approx_edges(value: str, accuracy: int) -> F.Column:
     probs = F.array(*[F.lit(p) for p in (0.2, 0.4, 0.6, 0.8)])
     inner = F.percentile_approx(F.col(value), probs, accuracy)
-    edges = F.concat(F.array(F.min(value)), inner, F.array(F.max(value))).cast("array<decimal(38,6)>")
-    return df.agg(edges).scalar()
+    return F.concat(F.array(F.min(value)), inner, F.array(F.max(value))).cast("array<decimal(38,6)>")
 
 
 def rfm_scores_approx(base: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quintile scores from approximate quantiles (rank error at most n / accuracy),
-    for order tables too large for exact ones; one aggregate pass, no sort."""
-    return base.withColumns(
+    for order tables too large for exact ones.
+
+    The edges of all three measures come from one aggregate pass over the kept
+    buyers (a fixed-size sketch per measure and task, no sort); Spark's driver
+    receives the eighteen edge values only.
+    """
+    kept = base.persist()
+    measures = ("recency", "frequency", "monetary")
+    row = kept.agg(*[_approx_edges(v, accuracy).alias(v) for v in measures]).first()
+    edges = {v: list(row[v]) if row[v] is not None else [] for v in measures}
+    return kept.withColumns(
         {
-            "r_score": bucket_score_from_array("recency", _approx_edges(base, "recency", accuracy), descending=True),
-            "f_score": bucket_score_from_array("frequency", _approx_edges(base, "frequency", accuracy)),
-            "m_score": bucket_score_from_array("monetary", _approx_edges(base, "monetary", accuracy)),
+            "r_score": bucket_score("recency", edges["recency"], descending=True),
+            "f_score": bucket_score("frequency", edges["frequency"]),
+            "m_score": bucket_score("monetary", edges["monetary"]),
         }
     )
 
