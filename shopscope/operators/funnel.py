@@ -106,6 +106,9 @@ def product_conversion_top(conversion: DataFrame, n: int = 15) -> DataFrame:
     """Best-converting products: the strict tier (viewers >= 3, buyers >= 1),
     or when it is empty the loose tier (viewers >= 5); at most n rows."""
     order = [F.desc("conversion_rate"), F.desc("buy_count"), F.desc("pv_count"), F.asc("product_id")]
+    # Both tiers and the emptiness check read the per-product table; keep it
+    # so the log is grouped once.
+    conversion = conversion.persist()
     strict = conversion.where((F.col("pv_count") >= 3) & (F.col("buy_count") >= 1)).orderBy(*order).limit(n)
     loose = conversion.where(F.col("pv_count") >= 5).orderBy(*order).limit(n)
     both = strict.withColumn("tier", F.lit("strict")).unionByName(loose.withColumn("tier", F.lit("loose")))

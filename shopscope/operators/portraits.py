@@ -32,11 +32,18 @@ SEGMENTED_COLUMNS = ["user_id", "age", "gender", "city", "member_level", "total_
 def portrait_base(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Users with their summed payments (0 without any) and age band."""
     pay = payment()
-    spent = orders.where(pay.isNotNull()).groupBy("user_id").agg(F.sum(pay).alias("spent"))
+    spent = orders.where(pay.isNotNull()).groupBy("user_id").agg(F.sum(pay).alias("total_spent"))
+    return with_spend(users, spent)
+
+
+def with_spend(users: DataFrame, spent: DataFrame, *extra: str) -> DataFrame:
+    """Users with a per-user ``total_spent`` (0 when absent) and age band;
+    ``extra`` columns of ``spent`` are kept after them."""
     return users.join(spent, "user_id", "left").select(
         *USER_COLUMNS,
-        F.coalesce("spent", F.lit(0)).cast("decimal(22,2)").alias("total_spent"),
+        F.coalesce("total_spent", F.lit(0)).cast("decimal(22,2)").alias("total_spent"),
         age_group("age").alias("age_group"),
+        *extra,
     )
 
 

@@ -75,6 +75,9 @@ def weekday_hour_pv(raw: DataFrame) -> DataFrame:
 def weekday_hour_grid(cells: DataFrame) -> DataFrame:
     """All 7 x 24 cells with zero fill, and the grid's peak (at least 1) on every row."""
     spark = cells.sparkSession
+    # At most 169 cells (168 and an unreadable-time cell); kept so the peak
+    # and the fill share one grouping of the events.
+    cells = cells.persist()
     grid = spark.range(168).select(
         (F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hr")
     )

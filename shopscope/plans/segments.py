@@ -85,8 +85,10 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portrait base with RFM labels only (no clustering needed)."""
     t = ShopTables(spark, data_dir)
-    labels = rfm_all_users_op(t.users, t.orders).select("user_id", "rfm_label")
-    return po.portrait_base(t.users, t.orders).join(labels, "user_id", "left")
+    # RFM's spend per user is the portrait's summed payment, so the orders
+    # are grouped once for both.
+    scored = rfm_all_users_op(t.users, t.orders).select("user_id", "total_spent", "rfm_label")
+    return po.with_spend(t.users, scored, "rfm_label")
 
 
 def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
