@@ -207,7 +207,9 @@ def user_feature_table(users: DataFrame, orders: DataFrame, behaviors: DataFrame
     :func:`rfm_all_users`, but each fact table is read and shuffled once:
     one grouped aggregate of the orders (kept, per user) feeds the order
     measures, the latest order date of the shop (the null id is its own group,
-    so every order counts), recency and the RFM spend.
+    so every order counts), recency and the RFM spend.  The exact spend
+    (``DECIMAL(22,2)``, 0 without orders) is kept as ``total_spent_decimal``
+    so portraits need not group the orders again.
     """
     stats = orders.groupBy("user_id").agg(*_order_aggregates()).persist()
     anchor = stats.agg(F.max("last_order_date")).scalar()
@@ -232,7 +234,8 @@ def user_feature_table(users: DataFrame, orders: DataFrame, behaviors: DataFrame
     )
     scored = with_quintile_scores(wide, "recency_days", "order_count", "_monetary")
     return scored.select(
-        *out_columns, "recency_days", "registration_days", "r_score", "f_score", "m_score", rfm_segment().alias("rfm_label")
+        *out_columns, "recency_days", "registration_days", "r_score", "f_score", "m_score", rfm_segment().alias("rfm_label"),
+        F.col("_monetary").alias("total_spent_decimal"),
     )
 
 

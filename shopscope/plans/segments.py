@@ -95,7 +95,10 @@ def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
     assigned = tier_assigned(spark, data_dir)
     names = cl.cluster_names(cl.cluster_summary(assigned))
-    return po.portrait_segmented(po.portrait_base(t.users, t.orders), assigned, assigned, names)
+    # The checkpointed feature table already holds each user's exact spend, so
+    # the orders are not grouped again; only the raw profile columns are joined.
+    base = po.with_spend(t.users, assigned.select("user_id", F.col("total_spent_decimal").alias("total_spent")))
+    return po.portrait_segmented(base, assigned, assigned, names)
 
 
 def portrait_base(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,8 @@ def test_feature_table_equals_composition_of_checked_jobs(spark, request, folder
     wide = wide.withColumns(fops.log_columns()).withColumns(fops.clip_columns())
     scores = rfm_all_users(t.users, t.orders).select("user_id", "r_score", "f_score", "m_score", "rfm_label")
     composed = wide.join(fops.recency_tenure(t.users, t.orders), "user_id", "left").join(scores, "user_id", "left")
+    spend = rfm_all_users(t.users, t.orders).select("user_id", F.col("total_spent").alias("total_spent_decimal"))
+    composed = composed.join(spend, "user_id", "left")
     assert fast.columns == composed.columns
     assert [f.dataType for f in fast.schema] == [f.dataType for f in composed.schema]
     assert fast.exceptAll(composed).count() == 0 and composed.exceptAll(fast).count() == 0
