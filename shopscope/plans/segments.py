@@ -98,7 +98,8 @@ def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     # The checkpointed feature table already holds each user's exact spend, so
     # the orders are not grouped again; only the raw profile columns are joined.
     base = po.with_spend(t.users, assigned.select("user_id", F.col("total_spent_decimal").alias("total_spent")))
-    return po.portrait_segmented(base, assigned, assigned, names)
+    # One row per user, read by several reports of a job: kept once.
+    return po.portrait_segmented(base, assigned, assigned, names).persist()
 
 
 def portrait_base(spark: SparkSession, data_dir: str) -> DataFrame:
