@@ -68,8 +68,12 @@ def feature_profile(spark: SparkSession, data_dir: str, profile: str = ops.DEFAU
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default order and action measures centred and scaled, in long form."""
-    return ops.standardize_long(_base(spark, data_dir))
+    """Default order and action measures centred and scaled, in long form.
+
+    The per-user base is kept: the column statistics and the scaled rows both
+    read it, and the fact tables are grouped once.
+    """
+    return ops.standardize_long(_base(spark, data_dir).persist())
 
 
 IMPUTE_CTE = """
