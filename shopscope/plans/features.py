@@ -51,9 +51,14 @@ def recency_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tier score, engagement score, tenure and log-scaled money per user."""
-    t = ShopTables(spark, data_dir)
-    return ops.user_score_features(ops.user_feature_base(t.users, t.orders, t.behaviors), ops.recency_tenure(t.users, t.orders))
+    """Tier score, engagement score, tenure and log-scaled money per user.
+
+    The columns are those of :func:`shopscope.operators.features.user_score_features`
+    over the base and tenure jobs; they are taken from the one-pass feature
+    table, which groups the orders once instead of once for each.
+    """
+    table = user_feature_table(spark, data_dir)
+    return table.select("user_id", "member_level_score", "engagement_score", "registration_days", *ops.log_columns())
 
 
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

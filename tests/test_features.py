@@ -57,6 +57,9 @@ def test_feature_table_equals_composition_of_checked_jobs(spark, request, folder
     assert fast.columns == composed.columns
     assert [f.dataType for f in fast.schema] == [f.dataType for f in composed.schema]
     assert fast.exceptAll(composed).count() == 0 and composed.exceptAll(fast).count() == 0
+    scores = fops.user_score_features(fops.user_feature_base(t.users, t.orders, t.behaviors), fops.recency_tenure(t.users, t.orders))
+    picked = fast.select(*scores.columns)
+    assert picked.exceptAll(scores).count() == 0 and scores.exceptAll(picked).count() == 0
 
 
 def test_standardize_laws(spark):
