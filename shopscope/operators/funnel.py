@@ -55,7 +55,12 @@ def funnel_viewers(log: DataFrame) -> DataFrame:
 def funnel_stage_reach(log: DataFrame) -> DataFrame:
     """Distinct users per action with no view condition, and step-to-step
     rates (null on a zero denominator, possibly above 1)."""
-    counts = user_stage_flags(log).agg(*[F.count_if(s).cast("bigint").alias(f"{s}_users") for s in STAGES])
+    return stage_reach_from_flags(user_stage_flags(log))
+
+
+def stage_reach_from_flags(flags: DataFrame) -> DataFrame:
+    """:func:`funnel_stage_reach` from per-user flags."""
+    counts = flags.agg(*[F.count_if(s).cast("bigint").alias(f"{s}_users") for s in STAGES])
 
     def r(a: str, b: str):
         return F.try_divide(F.col(f"{a}_users").cast("double"), F.col(f"{b}_users").cast("double"))

@@ -23,21 +23,24 @@ def dashboard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ShopTables(spark, data_dir)
     log = t.behavior_log
     segments = rf.rfm_segments(rf.rfm_scores_quantile(rf.rfm_base(t.orders)))
+    # The viewer funnel and the stage reach share one row of flags per user.
+    flags = fu.user_stage_flags(log).persist()
     return hl.dashboard_highlights(
         daily=tr.daily_pv_uv(t.behaviors),
         hourly=tr.hourly_pv(t.behaviors),
         categories=sa.category_revenue(t.orders, t.products),
-        funnel=fu.funnel_viewers(log),
+        funnel=fu.funnel_from_flags(flags),
         conversion_top=fu.product_conversion_top(fu.product_conversion_users(log)),
         segment_counts=rf.rfm_segment_counts(segments),
-        stage_reach=fu.funnel_stage_reach(log),
+        stage_reach=fu.stage_reach_from_flags(flags),
     )
 
 
 def portrait_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest and top-spending groups of the demographic portraits."""
     t = ShopTables(spark, data_dir)
-    base = po.portrait_base(t.users, t.orders)
+    # Four portraits read the per-user base; it is kept so orders are grouped once.
+    base = po.portrait_base(t.users, t.orders).persist()
     return hl.portrait_highlights(po.portrait_age(base), po.portrait_gender(base), po.portrait_city(base), po.portrait_member(base))
 
 
