@@ -62,7 +62,7 @@ def user_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete per-user feature table with RFM label."""
+    """The complete per-user feature table with RFM label and exact decimal spend."""
     t = ShopTables(spark, data_dir)
     return ops.user_feature_table(t.users, t.orders, t.behaviors)
 
