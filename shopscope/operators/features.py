@@ -38,14 +38,13 @@ DEFAULT_REGISTRATION_DAYS = 365
 def impute_users(users: DataFrame) -> DataFrame:
     """Users with a null balance as 0 and null credit score and age as the
     column's exact median (bounded value domains keep that aggregate small)."""
-    med_age = users.agg(F.median("age")).scalar()
-    med_credit = users.agg(F.median("credit_score")).scalar()
+    med = users.agg(F.struct(F.median("age").alias("age"), F.median("credit_score").alias("credit_score"))).scalar()
     return users.select(
         "user_id",
-        F.coalesce(F.col("age").cast("double"), med_age).alias("age"),
+        F.coalesce(F.col("age").cast("double"), med.getField("age")).alias("age"),
         "gender", "province", "city", "registration_date", "member_level",
         F.coalesce("account_balance", F.lit(0)).cast("decimal(12,2)").alias("account_balance"),
-        F.coalesce(F.col("credit_score").cast("double"), med_credit).alias("credit_score"),
+        F.coalesce(F.col("credit_score").cast("double"), med.getField("credit_score")).alias("credit_score"),
     )
 
 
