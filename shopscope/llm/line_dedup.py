@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.llm.text import read_table
+from shopscope.session import write_once
 
 _SPACE = b" \t\n\x0b\x0c\r"
 
@@ -65,11 +66,13 @@ def drop_shared_lines(
     ``output`` is replaced.
     """
     keys = _line_keys(docs, id_col, text_col, min_chars)
-    shared = (
+    # Written first, so that the join below can split the rows of a very common line.
+    shared = write_once(
         keys.groupBy("key")
         .agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
-        .select("key", "keeper")
+        .select("key", "keeper"),
+        "shared-lines",
     )
     gone = "__lines_to_drop"
     owner = "__line_owner"
