@@ -21,14 +21,17 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from shopscope.llm.text import read_table
 from shopscope.session import write_once
 
 SPACE = "▁"
+_ROWS = 256
 Span = tuple[int, int]
 
 
@@ -222,7 +225,7 @@ def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFra
             for row in batch.itertuples(index=False):
                 origin = scanner.border_pieces(row.part, row.start, row.number == 0)[row.origin]
                 goal = scanner.border_pieces(row.part, row.stop, False)[row.goal]
-                ids.append(scanner.encode_part(row.part, row.start, row.stop, origin, goal))
+                ids.append(np.array(scanner.encode_part(row.part, row.start, row.stop, origin, goal), np.int32))
             yield pd.DataFrame({"key": batch["key"], "number": batch["number"], "ids": ids})
 
     parts = write_once(
@@ -249,37 +252,50 @@ def encode_texts(
     model_file: str,
     text_col: str = "text",
     output: str = "piece_ids",
+    restored: str = "restored",
     chunk_chars: int = 65_536,
 ) -> DataFrame:
-    """``docs`` with the piece ids of each text in ``output``.
+    """``docs`` with the piece ids of each text in ``output``, and in ``restored``
+    whether decoding them gives the text again.
 
     Texts longer than ``chunk_chars`` are encoded in chunks by several tasks, with
     the ids that the library gives for the whole. A null or empty text has no
-    ids. Repeated rows get equal ids. Other columns pass through; a column
-    already named ``output`` is replaced. The vocabulary must be a byte-pair one
-    that keeps white space.
+    ids and counts as restored. A text that itself holds the space mark U+2581
+    decodes to a space in its place. Repeated rows get equal ids. Other columns
+    pass through; columns already named ``output`` or ``restored`` are replaced.
+    The vocabulary must be a byte-pair one that keeps white space.
     """
     model = Path(model_file).read_bytes()
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _scanner(model).library
-        return pd.Series([library.encode(text) if text else [] for text in texts], dtype=object)
-
-    key, giant, ids = "__text_key", "__giant_key", "__giant_ids"
+        # A few rows at a time: ids take several times the room of their text.
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS):
+                rows = batch.slice(start, _ROWS)
+                texts = [text or "" for text in rows.column(text_col).to_pylist()]
+                ids = [library.encode(text) if text else [] for text in texts]
+                same = [library.decode(found) == text if text else True for found, text in zip(ids, texts)]
+                new = [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], [*rows.schema.names, output, restored])
+
+    key, giant, decoded = "__text_key", "__giant_key", "__decoded"
+    docs = docs.drop(*{output, restored} - {text_col})
     is_giant = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
     text_key = F.concat_ws("-", F.hex(F.xxhash64(text_col)), F.hex(F.xxhash64(F.lit(1), text_col)), F.length(text_col))
-    giants = docs.where(is_giant).select(text_key.alias("key"), F.col(text_col).alias("text"))
-    encoded = _encode_giants(giants.dropDuplicates(["key"]), model, chunk_chars)
-    return (
-        docs.withColumn(key, F.when(is_giant, text_key))
-        .join(encoded.select(F.col("key").alias(giant), F.col("ids").alias(ids)), F.col(key) == F.col(giant), "left")
-        .withColumn(
-            output,
-            F.coalesce(F.col(ids), encode.asNondeterministic()(F.when(F.col(key).isNull(), F.col(text_col)))),
-        )
-        .drop(key, giant, ids)
+    giants = docs.where(is_giant).withColumn(key, text_key)
+    encoded = _encode_giants(
+        giants.select(F.col(key).alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"]), model, chunk_chars
     )
+    # Only the giants take part in a join; the other texts stay where they are read.
+    joined = decode_ids(
+        giants.join(encoded.select(F.col("key").alias(giant), F.col("ids").alias(output)), F.col(key) == F.col(giant)),
+        model_file,
+        output,
+        decoded,
+    ).withColumn(restored, F.col(decoded) == F.col(text_col))
+    schema = StructType([*docs.schema.fields, StructField(output, ArrayType(IntegerType())), StructField(restored, BooleanType())])
+    return docs.where(~is_giant).mapInArrow(encode, schema).unionByName(joined.drop(key, giant, decoded))
 
 
 def decode_ids(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", output: str = "decoded") -> DataFrame:
@@ -290,7 +306,7 @@ def decode_ids(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", out
     @F.pandas_udf("string")
     def decode(lists: pd.Series) -> pd.Series:
         library = _scanner(model).library
-        return pd.Series([library.decode([int(i) for i in ids]) if ids is not None else "" for ids in lists])
+        return pd.Series([library.decode(ids.tolist()) if ids is not None else "" for ids in lists])
 
     return docs.withColumn(output, decode(F.col(ids_col)))
 
@@ -301,14 +317,9 @@ def default_model() -> str:
 
 
 def encode_and_verify(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, piece_ids, n_pieces, restored): the ids of each text, and whether
-    decoding them gives the text again. A text that itself holds the space mark
-    U+2581 comes back with a space in its place; null counts as an empty text."""
-    rows = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text"))
-    decoded = decode_ids(encode_texts(rows, model_file), model_file)
-    return decoded.select(
-        id_col, "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("restored")
-    )
+    """(id, piece_ids, n_pieces, restored) of each row of ``docs``."""
+    encoded = encode_texts(docs.select(F.col(id_col), F.col(text_col).alias("text")), model_file)
+    return encoded.select(id_col, "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "restored")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
