@@ -21,6 +21,13 @@ from shopscope.session import write_once
 
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|copyright|unlicense|notice)([.\-_].*)?$"
 _WORD = r"[a-z0-9]+"
+# Words found in most prose, and others that say little about whether a line is a notice.
+_PROSE = frozenset("a an and are as at be by for from in is it of on or that the this to was with".split())
+_EVERYDAY = frozenset(
+    "0 1 2 3 4 all any can copy do each either file files following form found free if kind law list may must not one "
+    "other see shall so such under use v whom without work writing you your".split()
+)
+
 # Line breaks inside a comment, with the marks that open its next line.
 _COMMENT_BREAK = r"\n[ \t]*(?:#+|//+|\*+|--+|;+|%+)[ \t]*(?=[^\s#/*;%-])"
 
@@ -39,16 +46,19 @@ def _template_weights() -> tuple[dict[str, float], list[dict]]:
 
 
 def _needed_words(vectors: list[dict], min_cosine: float) -> list[str]:
-    """Words of which any text as close as ``min_cosine`` to a template has one:
-    the other words of a template are together too light to reach it."""
+    """Words of which any text as close as ``min_cosine`` to a template has one.
+
+    A text that shares only some words with a template can't be closer than the
+    length of the template's vector in those words. So for each template words may
+    be left out, common ones first, while their part stays shorter than that.
+    """
     needed = set()
     for vector in vectors:
-        rest = 1.0
-        for word, weight in sorted(vector["weights"].items(), key=lambda item: (-item[1], item[0])):
-            if rest < min_cosine**2:
-                break
-            needed.add(word)
-            rest -= weight**2
+        room = min_cosine**2
+        for word, weight in sorted(vector["weights"].items(), key=lambda x: (x[0] not in _PROSE, x[0] not in _EVERYDAY, x[1], x[0])):
+            room -= weight**2
+            if room <= 0:
+                needed.add(word)
     return sorted(needed)
 
 
@@ -57,7 +67,7 @@ def _constant(df: DataFrame, value: object, schema: str) -> DataFrame:
     return df.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(value)), f"array<struct<{schema}>>")))
 
 
-def license_notices(texts: DataFrame, min_cosine: float = 0.6) -> DataFrame:
+def license_notices(texts: DataFrame, min_cosine: float = 0.7) -> DataFrame:
     """(key, license, cosine): the closest template of each text of ``texts`` (key,
     text) with a notice; of equally close ones the first name."""
     idf, vectors = _template_weights()
@@ -111,7 +121,7 @@ def _directory(path: Column) -> Column:
 
 
 def file_licenses(
-    files: DataFrame, path_col: str = "path", text_col: str = "text", output: str = "license", min_cosine: float = 0.6
+    files: DataFrame, path_col: str = "path", text_col: str = "text", output: str = "license", min_cosine: float = 0.7
 ) -> DataFrame:
     """``files`` with a struct column ``output``: license, cosine, and the directory
     it is inherited from (null for a notice of its own).
