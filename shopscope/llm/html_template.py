@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.llm.text import read_table
+from shopscope.session import write_once
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
@@ -147,12 +148,15 @@ def host_templates(
     found = pages.select(F.col(host).alias("host"), F.col(html_col).alias("html")).mapInPandas(
         places, "host string, place string, page long, n long, chars long, linked long, words long"
     )
-    tokens = found.groupBy("host", "place").agg(
-        F.sum(F.col("page").cast("decimal(20,0)") * F.col("n")).alias("vector"),
-        F.count("*").alias("n_pages"),
-        F.sum("chars").alias("chars"),
-        F.sum("linked").alias("linked"),
-        (F.min("words") == F.max("words")).alias("constant"),
+    tokens = write_once(
+        found.groupBy("host", "place").agg(
+            F.sum(F.col("page").cast("decimal(20,0)") * F.col("n")).alias("vector"),
+            F.count("*").alias("n_pages"),
+            F.sum("chars").alias("chars"),
+            F.sum("linked").alias("linked"),
+            (F.min("words") == F.max("words")).alias("constant"),
+        ),
+        "template-tokens",
     )
     sizes = tokens.where("place = ''").select("host", F.col("n_pages").alias("host_pages"))
     classes = (
@@ -166,7 +170,17 @@ def host_templates(
     left_out = F.expr(
         "transform(filter(members, m -> exists(members, o -> o.fixed and (m.place = o.place or startswith(m.place, o.place || '/')))), m -> m.place)"
     )
-    return classes.groupBy("host").agg(F.flatten(F.collect_list(left_out)).alias("left_out"))
+    # On a host of copies alone all words are the same, which says nothing.
+    varies = F.max(F.exists("members", lambda m: ~m["fixed"]))
+    templates = (
+        classes.groupBy("host")
+        .agg(F.flatten(F.collect_list(left_out)).alias("left_out"), varies.alias("varies"))
+        .where("varies and size(left_out) > 0")
+        .select("host", "left_out")
+    )
+    # Written, so that Spark knows its size: mostly it's small enough to broadcast,
+    # and otherwise the join can split the pages of a large host.
+    return write_once(templates, "templates")
 
 
 def main_text(source: str | None, left_out: frozenset[str] = frozenset()) -> str:

@@ -30,8 +30,8 @@ from shopscope.llm.text import read_table
 from shopscope.session import new_work_dir, write_once
 
 END = b"\n"  # can't be a word
-_RUN_TOKENS = 1 << 18
-_HELD_TOKENS = 1 << 21
+_RUN_TOKENS = 1 << 17
+_HELD_TOKENS = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 BLOCKS = "shard int, kind string, keys binary, others binary, counts binary"
 
@@ -300,7 +300,7 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return [int(n) for n in np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]]
 
 
-def train_pair_model(texts: DataFrame, folder: str, text_col: str = "text", shard_bytes: int = 12_000_000) -> PairModel:
+def train_pair_model(texts: DataFrame, folder: str, text_col: str = "text", shard_bytes: int = 8_000_000) -> PairModel:
     """Count the texts of ``texts`` and write a model to ``folder``, which all
     machines must share. Null and empty texts consist of an end mark alone."""
     texts = texts.select(F.col(text_col).alias("text"))
