@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from shopscope.functions.columns import action_code, event_time, log_action, payment, strip_ws
+from shopscope.session import write_once
 
 CLEAN_BEHAVIOR_COLUMNS = ["behavior_id", "user_id", "product_id", "behavior_type", "behavior_time", "duration_seconds"]
 
@@ -176,7 +177,7 @@ def star_key_audit(users: DataFrame, products: DataFrame, orders: DataFrame, beh
     ]
     for name, fact, key in (("shop_orders", orders, "order_id"), ("user_behaviors", behaviors, "behavior_id")):
         # One grouping pass by the fact's own key gives its key and not-null checks.
-        pk = _primary_key_violations(fact, key, counted=["user_id", "product_id"]).persist()
+        pk = _primary_key_violations(fact, key, counted=["user_id", "product_id"]).transform(write_once)
         checks.append((name, "primary_key", pk.select("violations")))
         checks.append((name, "not_null:user_id", pk.select(F.col("null_user_id").alias("violations"))))
         checks.append((name, "not_null:product_id", pk.select(F.col("null_product_id").alias("violations"))))

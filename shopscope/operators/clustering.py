@@ -31,6 +31,7 @@ from shopscope.functions.labels import (
 )
 from shopscope.operators.features import CORE_FEATURES, profile_columns
 from shopscope.operators.scaling import standardize
+from shopscope.session import write_once
 
 # Columns tried, in order, for each naming step.
 SPEND_MEASURES = ["avg_log_total_spent", "avg_total_spent", "avg_log_avg_order_amount", "avg_avg_order_amount"]
@@ -202,11 +203,11 @@ def _prepared(table: DataFrame, cols: list[str], partitions: int | None, extra:
 
 def scaled_features(table: DataFrame, cols: list[str], partitions: int | None = None, extra: list[str] | None = None) -> DataFrame:
     """Rows with ``features``: the columns centred and divided by their sample deviation."""
-    prepared = _prepared(table, cols, partitions, extra or []).persist()
+    prepared = _prepared(table, cols, partitions, extra or []).transform(write_once)
     assembler = VectorAssembler(inputCols=cols, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(stages=[assembler, scaler]).fit(prepared)
-    return model.transform(prepared).drop("raw_features").persist()
+    return model.transform(prepared).drop("raw_features").transform(write_once)
 
 
 def fit_kmeans(scaled: DataFrame, k: int, seed: int = 42, max_iter: int = 40, features: str = "features"):
@@ -245,7 +246,6 @@ def kmeans_k_sweep(table: DataFrame, ks: list[int] = (3, 4, 5, 6), profile: str
     for k in ks:
         assigned = fit_kmeans(scaled, k, seed, max_iter).transform(scaled)
         rows.append((int(k), silhouette_score(assigned)))
-    scaled.unpersist()
     out = table.sparkSession.createDataFrame(rows, "k int, silhouette_score double")
     return out.orderBy(F.desc("silhouette_score"), F.asc("k"))
 
@@ -268,7 +268,6 @@ def kmeans_ablation(table: DataFrame, profiles: list[str], k: int = 3, seed: int
         sliced = VectorSlicer(inputCol="features", outputCol="profile_features", indices=[union.index(c) for c in cols]).transform(scaled)
         assigned = fit_kmeans(sliced, k, seed, max_iter, features="profile_features").transform(sliced)
         rows.append((p, int(k), silhouette_score(assigned, "profile_features"), len(cols)))
-    scaled.unpersist()
     out = table.sparkSession.createDataFrame(rows, "feature_profile string, k int, silhouette_score double, feature_count int")
     return out.orderBy(F.desc("silhouette_score"), F.asc("feature_profile"))
 

@@ -16,6 +16,7 @@ from shopscope.functions.columns import action_code, elapsed_days, payment, safe
 from shopscope.functions.labels import CANCELLED_STATUS, COMPLETED_STATUSES, REFUNDED_STATUS, member_level_score, rfm_segment
 from shopscope.operators.rfm import MONEY, with_quintile_scores
 from shopscope.operators.scaling import standardize
+from shopscope.session import write_once
 
 USER_COLUMNS = ["user_id", "age", "gender", "province", "city", "registration_date", "member_level", "account_balance", "credit_score"]
 
@@ -172,7 +173,7 @@ def recency_tenure(users: DataFrame, orders: DataFrame) -> DataFrame:
     999 and 365 when nobody has one."""
     # Grouping keeps the null id, so the shop's latest order date comes from the
     # kept per-user maxima and the orders are read once.
-    last = orders.groupBy("user_id").agg(F.max("order_date").alias("last_order_date")).persist()
+    last = orders.groupBy("user_id").agg(F.max("order_date").alias("last_order_date")).transform(write_once)
     anchor = last.agg(F.max("last_order_date")).scalar()
     raw = users.select("user_id", "registration_date").join(last, "user_id", "left").select(
         "user_id",
@@ -210,7 +211,7 @@ def user_feature_table(users: DataFrame, orders: DataFrame, behaviors: DataFrame
     (``DECIMAL(22,2)``, 0 without orders) is kept as ``total_spent_decimal``
     so portraits need not group the orders again.
     """
-    stats = orders.groupBy("user_id").agg(*_order_aggregates()).persist()
+    stats = orders.groupBy("user_id").agg(*_order_aggregates()).transform(write_once)
     anchor = stats.agg(F.max("last_order_date")).scalar()
     spans = users.select("user_id", "registration_date").join(stats.select("user_id", "last_order_date"), "user_id", "left").select(
         elapsed_days(anchor, "last_order_date").alias("r"), elapsed_days(anchor, "registration_date").alias("g")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.functions.columns import log_action
+from shopscope.session import write_once
 
 STAGES = ["pv", "click", "fav", "cart", "buy"]
 
@@ -113,7 +114,7 @@ def product_conversion_top(conversion: DataFrame, n: int = 15) -> DataFrame:
     order = [F.desc("conversion_rate"), F.desc("buy_count"), F.desc("pv_count"), F.asc("product_id")]
     # Both tiers and the emptiness check read the per-product table; keep it
     # so the log is grouped once.
-    conversion = conversion.persist()
+    conversion = conversion.transform(write_once)
     strict = conversion.where((F.col("pv_count") >= 3) & (F.col("buy_count") >= 1)).orderBy(*order).limit(n)
     loose = conversion.where(F.col("pv_count") >= 5).orderBy(*order).limit(n)
     both = strict.withColumn("tier", F.lit("strict")).unionByName(loose.withColumn("tier", F.lit("loose")))

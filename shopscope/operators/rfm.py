@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 from shopscope.functions.columns import elapsed_days, payment, strip_ws
 from shopscope.functions.labels import CHURN_RISK, GENERAL, HIGH_VALUE, POTENTIAL, rfm_segment
 from shopscope.operators.ranking import bucket_score, quintile_edges_many, tile_number
+from shopscope.session import write_once
 
 DEFAULT_AS_OF = "2025-07-01"
 MONEY = DecimalType(22, 2)
@@ -37,7 +38,7 @@ def rfm_base(orders: DataFrame) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
         F.sum("pay").cast(MONEY).alias("monetary"),
-    ).persist()
+    ).transform(write_once)
     anchor = per_user.agg(F.max("last_order_date")).scalar()
     return per_user.select(
         "user_id", "last_order_date", elapsed_days(anchor, "last_order_date").alias("recency"), "frequency", "monetary"
@@ -50,7 +51,7 @@ def with_quintile_scores(df: DataFrame, recency: str, frequency: str, monetary:
     Recency scores 5 (most recent) down to 1.  When two of a measure's six
     edges coincide, everybody scores 3 on it.
     """
-    base = df.persist()
+    base = df.transform(write_once)
     n = base.count()
     edges = quintile_edges_many(base, [recency, frequency, monetary], key, n=n)
     return base.withColumns(
@@ -81,7 +82,7 @@ def rfm_scores_approx(base: DataFrame, accuracy: int = 10_000) -> DataFrame:
     buyers (a fixed-size sketch per measure and task, no sort); Spark's driver
     receives the eighteen edge values only.
     """
-    kept = base.persist()
+    kept = base.transform(write_once)
     measures = ("recency", "frequency", "monetary")
     row = kept.agg(*[_approx_edges(v, accuracy).alias(v) for v in measures]).first()
     edges = {v: list(row[v]) if row[v] is not None else [] for v in measures}
@@ -135,7 +136,7 @@ def rfm_ntile_segments(orders: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF)
             "monetary",
         )
         .withColumn("neg_recency", -F.col("recency"))
-        .persist()
+        .transform(write_once)
     )
     n = per_user.count()
     scored = per_user.withColumns(
@@ -197,7 +198,7 @@ def rfm_all_users(users: DataFrame, orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.sum(F.coalesce(payment(), F.lit(0))).alias("total_spent"),
         F.max("order_date").alias("last_order_date"),
-    ).persist()
+    ).transform(write_once)
     anchor = per_user.agg(F.max("last_order_date")).scalar()
     joined = users.select("user_id").join(per_user, "user_id", "left").select(
         "user_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.functions.columns import action_code, event_time, log_action, strip_ws
+from shopscope.session import write_once
 
 
 def behavior_events(raw: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def weekday_hour_grid(cells: DataFrame) -> DataFrame:
     spark = cells.sparkSession
     # At most 169 cells (168 and an unreadable-time cell); kept so the peak
     # and the fill share one grouping of the events.
-    cells = cells.persist()
+    cells = cells.transform(write_once)
     grid = spark.range(168).select(
         (F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hr")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopscope.operators import features as ops
 from shopscope.plans import sqlparts as q
 from shopscope.sources.tables import ShopTables
+from shopscope.session import write_once
 
 
 def impute_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The per-user base is kept: the column statistics and the scaled rows both
     read it, and the fact tables are grouped once.
     """
-    return ops.standardize_long(_base(spark, data_dir).persist())
+    return ops.standardize_long(_base(spark, data_dir).transform(write_once))
 
 
 IMPUTE_CTE = """

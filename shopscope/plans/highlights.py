@@ -16,6 +16,7 @@ from shopscope.plans import sales as ssql
 from shopscope.plans import segments as seg
 from shopscope.plans import traffic as tsql
 from shopscope.sources.tables import ShopTables
+from shopscope.session import write_once
 
 
 def dashboard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def dashboard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     log = t.behavior_log
     segments = rf.rfm_segments(rf.rfm_scores_quantile(rf.rfm_base(t.orders)))
     # The viewer funnel and the stage reach share one row of flags per user.
-    flags = fu.user_stage_flags(log).persist()
+    flags = fu.user_stage_flags(log).transform(write_once)
     return hl.dashboard_highlights(
         daily=tr.daily_pv_uv(t.behaviors),
         hourly=tr.hourly_pv(t.behaviors),
@@ -40,7 +41,7 @@ def portrait_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest and top-spending groups of the demographic portraits."""
     t = ShopTables(spark, data_dir)
     # Four portraits read the per-user base; it is kept so orders are grouped once.
-    base = po.portrait_base(t.users, t.orders).persist()
+    base = po.portrait_base(t.users, t.orders).transform(write_once)
     return hl.portrait_highlights(po.portrait_age(base), po.portrait_gender(base), po.portrait_city(base), po.portrait_member(base))
 
 

@@ -18,7 +18,7 @@ from shopscope.operators.rfm import rfm_all_users as rfm_all_users_op
 from shopscope.plans import features as fsql
 from shopscope.plans import rfm as rsql
 from shopscope.plans import sqlparts as q
-from shopscope.session import materialize
+from shopscope.session import materialize, write_once
 from shopscope.sources.tables import ShopTables
 
 TIER_CLUSTERS = [0, 1, 2, 3, 4]
@@ -99,7 +99,7 @@ def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     # the orders are not grouped again; only the raw profile columns are joined.
     base = po.with_spend(t.users, assigned.select("user_id", F.col("total_spent_decimal").alias("total_spent")))
     # One row per user, read by several reports of a job: kept once.
-    return po.portrait_segmented(base, assigned, assigned, names).persist()
+    return po.portrait_segmented(base, assigned, assigned, names).transform(write_once)
 
 
 def portrait_base(spark: SparkSession, data_dir: str) -> DataFrame:

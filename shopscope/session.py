@@ -72,7 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def write_once(df: DataFrame, purpose: str) -> DataFrame:
+def write_once(df: DataFrame, purpose: str = "kept") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared checkpoint
     folder and read it back.
 
