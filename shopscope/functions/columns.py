@@ -10,9 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Characters treated as surrounding white space: space, tab, line feed,
-# vertical tab, form feed and carriage return.
-WHITESPACE = " \t\n\u000b\f\r"
+# Characters treated as surrounding white space: those with the Unicode
+# property White_Space, the full-width space of Chinese text among them.
+WHITESPACE = (
+    " \t\n\u000b\f\r\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Chinese action words and the standard action codes they stand for.
 ACTION_WORDS = {
@@ -26,7 +29,8 @@ ACTION_WORDS = {
 # A plain decimal number: optional sign, digits, optional point and digits.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# ``yyyy-MM-dd HH:mm:ss`` from year 1 on.
+EVENT_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -65,8 +69,9 @@ def action_code(c: str | Column) -> Column:
     return out.otherwise(s)
 
 
-def payment(c: str | Column = "actual_payment", precision: int = 12) -> Column:
-    """Payment text read as ``DECIMAL(precision, 2)``.
+def payment(c: str | Column = "actual_payment", precision: int = 22) -> Column:
+    """Payment text read as ``DECIMAL(precision, 2)``, by default as wide as the
+    totals it adds up to.
 
     Surrounding white space is ignored.  Anything that is not a plain decimal
     number (empty text, words, ``NaN``, exponents) becomes null; extra digits
@@ -79,9 +84,11 @@ def payment(c: str | Column = "actual_payment", precision: int = 12) -> Column:
 def event_time(c: str | Column = "behavior_time") -> Column:
     """Event time text in ``yyyy-MM-dd HH:mm:ss`` as a zone-less timestamp.
 
-    Other layouts, impossible dates and empty text become null.
+    Other layouts, impossible dates and empty text become null. The session's
+    time zone plays no part.
     """
-    return F.try_to_timestamp(_col(c), F.lit(EVENT_TIME_FORMAT)).cast("timestamp_ntz")
+    text = _col(c)
+    return F.when(text.rlike(EVENT_TIME), text.try_cast("timestamp_ntz"))
 
 
 def elapsed_days(later: str | Column, earlier: str | Column) -> Column:

@@ -207,7 +207,7 @@ def scaled_features(table: DataFrame, cols: list[str], partitions: int | None =
     assembler = VectorAssembler(inputCols=cols, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(stages=[assembler, scaler]).fit(prepared)
-    return model.transform(prepared).drop("raw_features").transform(write_once)
+    return model.transform(prepared).drop("raw_features")
 
 
 def fit_kmeans(scaled: DataFrame, k: int, seed: int = 42, max_iter: int = 40, features: str = "features"):
@@ -219,28 +219,31 @@ def silhouette_score(assigned: DataFrame, features: str = "features") -> float:
     return float(evaluator.evaluate(assigned))
 
 
-def kmeans_assign(table: DataFrame, k: int = 4, profile: str = "compact_no_engagement_no_member", seed: int = 42, max_iter: int = 40, partitions: int | None = None) -> DataFrame:
-    """Every user's k-means cluster over the standardised profile features,
-    with the RFM label and the raw profile columns carried along."""
-    cols = profile_columns(profile)
-    scaled = scaled_features(table, cols, partitions, extra=["rfm_label"])
+def segment_features(table: DataFrame, profile: str = "compact_no_engagement_no_member", partitions: int | None = None) -> DataFrame:
+    """The scaled profile of every user, ready for :func:`kmeans_assign` at any
+    k, with the RFM label, the spend and the raw profile columns."""
+    labelled = table.withColumn("spend", F.col("log_total_spent"))
+    return scaled_features(labelled, profile_columns(profile), partitions, extra=["rfm_label", "spend"])
+
+
+def kmeans_assign(scaled: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 40) -> DataFrame:
+    """The users of :func:`segment_features` with their k-means cluster."""
     model = fit_kmeans(scaled, k, seed, max_iter)
-    return renumber_by_spend(model.transform(scaled).withColumn("cluster", F.col("cluster").cast("int")), table)
+    return renumber_by_spend(model.transform(scaled).withColumn("cluster", F.col("cluster").cast("int")).transform(write_once))
 
 
-def renumber_by_spend(assigned: DataFrame, table: DataFrame) -> DataFrame:
-    """Renumber clusters 0..k-1 by descending mean spend (ties by the fitted id),
-    so ids do not depend on how the fit was initialised.  Only the k cluster
-    means reach the driver."""
-    spend = next(c for c in ("log_total_spent", "total_spent") if c in table.columns)
-    means = assigned.select("user_id", "cluster").join(table.select("user_id", spend), "user_id")
-    order = [r["cluster"] for r in means.groupBy("cluster").agg(F.avg(spend).alias("m")).orderBy(F.desc("m"), F.asc("cluster")).collect()]
+def renumber_by_spend(assigned: DataFrame) -> DataFrame:
+    """Renumber clusters 0..k-1 by descending mean ``spend`` (ties by the fitted
+    id), so ids do not depend on how the fit was initialised.  Only the k
+    cluster means reach the driver."""
+    means = assigned.groupBy("cluster").agg(F.avg("spend").alias("m"))
+    order = [r["cluster"] for r in means.orderBy(F.desc("m"), F.asc("cluster")).collect()]
     mapping = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
     return assigned.withColumn("cluster", F.element_at(mapping, F.col("cluster")).cast("int"))
 
 
 def kmeans_k_sweep(table: DataFrame, ks: list[int] = (3, 4, 5, 6), profile: str = "compact_no_engagement_no_member", seed: int = 42, max_iter: int = 40, partitions: int | None = None) -> DataFrame:
-    """Silhouette of a k-means fit for each k over one scaled, cached frame; best first."""
+    """Silhouette of a k-means fit for each k over one scaled frame; best first."""
     scaled = scaled_features(table, profile_columns(profile), partitions)
     rows = []
     for k in ks:

@@ -2,15 +2,13 @@
 
 Spark's global ``ntile`` or ``row_number`` windows without a partition run in
 a single task, and the exact ``percentile`` aggregate keeps every distinct
-value in one buffer.  Both break on billions of rows.  Here the rows at a few
-wanted ranks are found by narrowing: each round samples the rows still in play,
-brackets each wanted rank between two sampled keys, and checks the bracket
-with exact counts in one distributed aggregate.  Only when a bracket holds at
-most ``local_limit`` rows is it sorted, in one task per bracket.  Spark's
-driver sees samples and counts only, never the data.
-
-Keys must form a total order without nulls (end the key list with a unique
-column), so every rank names exactly one row.
+value in one buffer.  Both break on billions of rows.  Here the rows are dealt
+into consecutive key ranges and counted per range, which tells in which range
+each wanted rank lies; only those ranges are sorted, each in its own task.
+Spark's driver sees one count per range and the wanted rows.
+
+Keys must form a total order (end the key list with a unique column), so every
+rank names exactly one row.
 """
 
 from __future__ import annotations
@@ -18,10 +16,13 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscope.session import write_once
+
 
 def _lex(keys: list[str], vals: tuple, strict_op: str) -> Column:
     """``tuple(keys) < vals`` (strict_op '<') or ``> vals`` (strict_op '>')."""
@@ -33,116 +34,29 @@ def _lex(keys: list[str], vals: tuple, strict_op: str) -> Column:
     return expr
 
 
-def _in_bracket(keys: list[str], lo: tuple | None, hi: tuple | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & ~_lex(keys, lo, "<")
-    if hi is not None:
-        cond = cond & ~_lex(keys, hi, ">")
-    return cond
-
+def select_ranks(df: DataFrame, keys: list[str], ranks: list[int], n: int | None = None, range_rows: int = 1_000_000) -> dict[int, tuple]:
+    """Key tuples of the rows at the given 0-based ranks, ascending by ``keys``.
 
-def _below(keys: list[str], lo: tuple | None) -> Column:
-    return F.lit(False) if lo is None else _lex(keys, lo, "<")
-
-
-def select_ranks(
-    df: DataFrame,
-    keys: list[str],
-    ranks: list[int],
-    n: int | None = None,
-    local_limit: int = 2_000_000,
-    sample_size: int = 4_000,
-    max_rounds: int = 12,
-) -> dict[int, tuple]:
-    """Key tuples of the rows at the given 0-based ranks, ascending by ``keys``."""
+    ``range_rows`` is the mean number of rows of a range, and so of a sort.
+    """
     base = df.select(*keys)
     if n is None:
         n = base.count()
     wanted = sorted({r for r in ranks if 0 <= r < n})
     if not wanted:
         return {}
-    # Per rank: [lo, hi, rows below lo, rows in bracket]; None bounds are open.
-    state = {r: [None, None, 0, n] for r in wanted}
-    for round_no in range(max_rounds):
-        big = [r for r in wanted if state[r][3] > local_limit]
-        if not big:
-            break
-        samples = None
-        for i, r in enumerate(big):
-            lo, hi, _, inside = state[r]
-            frac = min(1.0, sample_size / inside)
-            part = base.where(_in_bracket(keys, lo, hi) & (F.rand(seed=1000 * round_no + i) < frac)).withColumn("_t", F.lit(r))
-            samples = part if samples is None else samples.unionByName(part)
-        drawn: dict[int, list[tuple]] = {r: [] for r in big}
-        for row in samples.collect():
-            drawn[row["_t"]].append(tuple(row[k] for k in keys))
-        proposal = {}
-        for r in big:
-            lo, hi, below, inside = state[r]
-            s = sorted(drawn[r])
-            if not s:
-                continue
-            p = (r - below) * len(s) / inside
-            margin = 3.0 * math.sqrt(len(s)) + 3.0
-            i_lo, i_hi = math.floor(p - margin), math.ceil(p + margin)
-            proposal[r] = (s[i_lo] if i_lo >= 0 else lo, s[i_hi] if i_hi < len(s) else hi)
-        if not proposal:
-            continue
-        aggs = []
-        for r, (lo, hi) in proposal.items():
-            aggs.append(F.count_if(_below(keys, lo)).alias(f"b{r}"))
-            aggs.append(F.count_if(_in_bracket(keys, lo, hi)).alias(f"i{r}"))
-        counts = base.agg(*aggs).first()
-        for r, (lo, hi) in proposal.items():
-            below, inside = counts[f"b{r}"], counts[f"i{r}"]
-            if below <= r < below + inside:
-                state[r] = [lo, hi, below, inside]
-    # Sort each remaining bracket in one task; ranks sharing a bracket share the sort.
-    groups: dict[tuple, list[int]] = {}
-    for r in wanted:
-        lo, hi, below, _ = state[r]
-        groups.setdefault((lo, hi, below), []).append(r)
-    tags = []
-    for g, (lo, hi, below) in enumerate(groups):
-        tags.append(F.when(_in_bracket(keys, lo, hi), F.lit(g)))
-    tagged = base.withColumn("_g", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
-    offsets = F.array(*[F.lit(below) for (_, _, below) in groups])
-    w = Window.partitionBy("_g").orderBy(*[F.col(k) for k in keys])
-    ranked = tagged.withColumn("_rank", F.row_number().over(w) - 1 + F.element_at(offsets, F.col("_g") + 1))
-    want_expr = None
-    for g, rs in enumerate(groups.values()):
-        cond = (F.col("_g") == g) & F.col("_rank").isin(rs)
-        want_expr = cond if want_expr is None else (want_expr | cond)
-    found = {}
-    for row in ranked.where(want_expr).select("_rank", *keys).collect():
-        found[row["_rank"]] = tuple(row[k] for k in keys)
-    return found
-
-
-def _exact(v) -> Fraction:
-    return Fraction(str(v)) if not isinstance(v, Fraction) else v
-
-
-def exact_quantiles(df: DataFrame, value: str, tiebreak: str, probs: list[Fraction], n: int | None = None, local_limit: int = 2_000_000) -> list[Fraction]:
-    """Linearly interpolated quantiles (position (n-1)p) of a non-null column, exact."""
-    base = df.select(value, tiebreak)
-    if n is None:
-        n = base.count()
-    if n == 0:
-        return []
-    positions = [Fraction(n - 1) * Fraction(p) for p in probs]
-    ranks = set()
-    for pos in positions:
-        ranks.add(math.floor(pos))
-        ranks.add(math.ceil(pos))
-    rows = select_ranks(base, [value, tiebreak], sorted(ranks), n=n, local_limit=local_limit)
-    out = []
-    for pos in positions:
-        lo, hi = math.floor(pos), math.ceil(pos)
-        v_lo, v_hi = _exact(rows[lo][0]), _exact(rows[hi][0])
-        out.append(v_lo + (v_hi - v_lo) * (pos - lo))
-    return out
+    dealt = base.repartitionByRange(n // range_rows + 1, *keys).withColumn("_range", F.spark_partition_id())
+    # Written, so that the counts and the sorts see the same ranges.
+    ranges = write_once(dealt, "ranges")
+    places, start = {}, 0
+    for number, rows in sorted(ranges.groupBy("_range").count().collect()):
+        places |= {(number, r - start): r for r in wanted if start <= r < start + rows}
+        start += rows
+    row_in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*keys)) - 1
+    is_wanted = reduce(Column.__or__, [(F.col("_range") == number) & (F.col("_row") == row) for number, row in places])
+    needed = ranges.where(F.col("_range").isin([number for number, _ in places]))
+    found = needed.withColumn("_row", row_in_range).where(is_wanted).collect()
+    return {places[row["_range"], row["_row"]]: tuple(row[k] for k in keys) for row in found}
 
 
 def round_half_up(x: Fraction, places: int = 6) -> Decimal:
@@ -153,41 +67,45 @@ def round_half_up(x: Fraction, places: int = 6) -> Decimal:
 QUINTILE_PROBS = [Fraction(0), Fraction(1, 5), Fraction(2, 5), Fraction(3, 5), Fraction(4, 5), Fraction(1)]
 
 
-def quintile_edges(df: DataFrame, value: str, tiebreak: str, n: int | None = None, local_limit: int = 2_000_000) -> list[Decimal]:
-    """Minimum, the four inner quintiles and maximum, each rounded half up to 6 places."""
-    return [round_half_up(q, 6) for q in exact_quantiles(df, value, tiebreak, QUINTILE_PROBS, n=n, local_limit=local_limit)]
-
+def quintile_edges(df: DataFrame, values: list[str], tiebreak: str, n: int | None = None, range_rows: int = 1_000_000) -> dict[str, list[Decimal]]:
+    """For each of the non-null columns ``values``: minimum, the four inner
+    quintiles and maximum, linearly interpolated at position (n - 1) p and
+    rounded half up to 6 places. No edges where two of them coincide.
 
-# Up to this many rows, exact percentiles come from Spark's ``percentile``
-# aggregate, whose buffer holds at most one entry per row; above it, from the
-# distributed rank selection.  Both are exact.
-EXACT_AGGREGATE_LIMIT = 1_000_000
-
-
-def quintile_edges_many(df: DataFrame, values: list[str], tiebreak: str, n: int | None = None) -> dict[str, list[Decimal]]:
-    """Quintile edges of several columns; one aggregate pass for small inputs."""
+    All columns are ranked in one pass, one after the other in a single order.
+    """
     if n is None:
         n = df.count()
     if n == 0:
         return {v: [] for v in values}
-    if n > EXACT_AGGREGATE_LIMIT:
-        return {v: quintile_edges(df, v, tiebreak, n=n) for v in values}
-    probs = [float(p) for p in QUINTILE_PROBS]
-    row = df.agg(*[F.percentile(F.col(v).cast("double"), probs).alias(v) for v in values]).first()
-    return {v: [round_half_up(Fraction(Decimal(repr(x))), 6) for x in row[v]] for v in values}
+    measures = F.array(*[F.col(v).cast("decimal(38,6)") for v in values])
+    long = df.select(F.posexplode(measures).alias("measure", "value"), tiebreak)
+    positions = [(n - 1) * p for p in QUINTILE_PROBS]
+    near = {rank for x in positions for rank in (math.floor(x), math.ceil(x))}
+    ranks = [i * n + rank for i in range(len(values)) for rank in near]
+    rows = select_ranks(long, ["measure", "value", tiebreak], ranks, n=n * len(values), range_rows=range_rows)
+    edges = {}
+    for i, name in enumerate(values):
+        at = {rank: Fraction(rows[i * n + rank][1]) for rank in near}
+        found = [
+            round_half_up(at[math.floor(x)] + (at[math.ceil(x)] - at[math.floor(x)]) * (x - math.floor(x))) for x in positions
+        ]
+        edges[name] = found if len(set(found)) == len(found) else []
+    return edges
 
 
 def bucket_score(value: str | Column, edges: list, descending: bool = False) -> Column:
     """1 to 5 from six edges: 1 + number of inner edges strictly below the value
-    (``6 -`` that when ``descending``); 3 for everyone when two edges coincide."""
+    (``6 -`` that when ``descending``); 3 for everyone without edges."""
     col = F.col(value) if isinstance(value, str) else value
-    if len(edges) != 6 or len(set(edges)) < 6:
+    if not edges:
         return F.lit(3).cast("int")
     b = F.lit(1)
     for e in edges[1:5]:
         b = b + F.when(col > F.lit(e), 1).otherwise(0)
     return (F.lit(6) - b if descending else b).cast("int")
 
+
 def tile_cut_ranks(n: int, tiles: int = 5) -> list[int]:
     """Start ranks of tiles 2..tiles when n rows are cut into equal-count tiles,
     the first ``n mod tiles`` tiles holding one extra row."""

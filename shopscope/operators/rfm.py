@@ -9,6 +9,7 @@ distributed rank selection of :mod:`shopscope.operators.ranking`.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from shopscope.functions.columns import elapsed_days, payment, strip_ws
 from shopscope.functions.labels import CHURN_RISK, GENERAL, HIGH_VALUE, POTENTIAL, rfm_segment
-from shopscope.operators.ranking import bucket_score, quintile_edges_many, tile_number
+from shopscope.operators.ranking import QUINTILE_PROBS, bucket_score, quintile_edges, tile_number
 from shopscope.session import write_once
 
 DEFAULT_AS_OF = "2025-07-01"
@@ -53,7 +54,7 @@ def with_quintile_scores(df: DataFrame, recency: str, frequency: str, monetary:
     """
     base = df.transform(write_once)
     n = base.count()
-    edges = quintile_edges_many(base, [recency, frequency, monetary], key, n=n)
+    edges = quintile_edges(base, [recency, frequency, monetary], key, n=n)
     return base.withColumns(
         {
             "r_score": bucket_score(recency, edges[recency], descending=True),
@@ -68,24 +69,52 @@ def rfm_scores_quantile(base: DataFrame) -> DataFrame:
     return with_quintile_scores(base, "recency", "frequency", "monetary")
 
 
-def _approx_edges(value: str, accuracy: int) -> F.Column:
-    probs = F.array(*[F.lit(p) for p in (0.2, 0.4, 0.6, 0.8)])
-    inner = F.percentile_approx(F.col(value), probs, accuracy)
-    return F.concat(F.array(F.min(value)), inner, F.array(F.max(value))).cast("array<decimal(38,6)>")
+def _approx_edges(kept: DataFrame, measures: tuple[str, ...], accuracy: int) -> dict[str, list]:
+    """For each measure six edges near the quintiles, or none where two of the
+    exact edges coincide.
+
+    Two neighbouring exact edges coincide when one value fills all ranks from
+    the lower edge to the upper one. Such a value fills the rank in the middle
+    too, so the sketch finds it, and counting settles whether it reaches both.
+    """
+    n = kept.count()
+    if n == 0:
+        return {m: [] for m in measures}
+    positions = [(n - 1) * p for p in QUINTILE_PROBS]
+    spans = [(math.floor(a), math.ceil(b)) for a, b in zip(positions, positions[1:])]
+    ranks = [math.floor(x) for x in positions] + [(low + high) // 2 for low, high in spans]
+    probs = [(rank + 0.5) / n for rank in ranks]
+    near = kept.agg(
+        *[F.percentile_approx(m, probs, accuracy).alias(m) for m in measures],
+        *[F.array(F.min(m), F.max(m)).alias(f"{m}_ends") for m in measures],
+    ).first()
+    edges = {m: [near[f"{m}_ends"][0], *near[m][1:5], near[f"{m}_ends"][1]] for m in measures}
+    middles = {m: near[m][6:] for m in measures}
+    counts = kept.agg(
+        *[
+            F.array(*[F.array(F.count_if(F.col(m) < v), F.count_if(F.col(m) <= v)) for v in middles[m]]).alias(m)
+            for m in measures
+        ]
+    ).first()
+    for m in measures:
+        if any(below <= low and high < up_to for (low, high), (below, up_to) in zip(spans, counts[m])):
+            edges[m] = []
+    return edges
 
 
 def rfm_scores_approx(base: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quintile scores from approximate quantiles (rank error at most n / accuracy),
     for order tables too large for exact ones.
 
-    The edges of all three measures come from one aggregate pass over the kept
-    buyers (a fixed-size sketch per measure and task, no sort); Spark's driver
-    receives the eighteen edge values only.
+    A score differs from the exact one, by 1, only for values between an
+    approximate edge and the exact edge. Everybody scores 3 on exactly those
+    measures where they do with exact edges. The edges come from one aggregate
+    pass over the kept buyers (a fixed-size sketch per measure and task, no
+    sort) and one that counts; Spark's driver receives edges and counts only.
     """
     kept = base.transform(write_once)
     measures = ("recency", "frequency", "monetary")
-    row = kept.agg(*[_approx_edges(v, accuracy).alias(v) for v in measures]).first()
-    edges = {v: list(row[v]) if row[v] is not None else [] for v in measures}
+    edges = _approx_edges(kept, measures, accuracy)
     return kept.withColumns(
         {
             "r_score": bucket_score("recency", edges["recency"], descending=True),

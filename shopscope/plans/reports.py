@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopscope.plans import sales
 from shopscope.session import new_work_dir
-from shopscope.sources.files import csv_export, csv_read
+from shopscope.sources.files import csv_export_file, csv_read
 
 ACCEPTANCE_QUERIES = {
     "top_spenders": sales.top_spenders,
@@ -19,19 +19,19 @@ ACCEPTANCE_QUERIES = {
 
 def acceptance_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the four acceptance queries, save each as a headed UTF-8 CSV under
-    ``out_dir/<query>``, and return (query_name, row_count) counted from the
-    saved files; the summary is saved too, as ``out_dir/summary``."""
+    file ``out_dir/<query>.csv``, and return (query_name, row_count) counted from
+    the saved files; the summary is saved too, as ``out_dir/summary.csv``."""
     out = out_dir or new_work_dir(spark, "acceptance")
     parts = []
     for name, job in ACCEPTANCE_QUERIES.items():
-        path = csv_export(job(spark, data_dir), f"{out}/{name}", single_file=True)
+        path = csv_export_file(job(spark, data_dir), f"{out}/{name}.csv")
         saved = csv_read(spark, path, schema=None)
         parts.append(saved.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("query_name"), "row_count"))
     summary = parts[0]
     for p in parts[1:]:
         summary = summary.unionByName(p)
-    csv_export(summary, f"{out}/summary", single_file=True)
-    return csv_read(spark, f"{out}/summary", schema="query_name string, row_count bigint")
+    path = csv_export_file(summary, f"{out}/summary.csv")
+    return csv_read(spark, path, schema="query_name string, row_count bigint")
 
 
 ACCEPTANCE_REPORT_SQL = f"""

@@ -18,20 +18,19 @@ from shopscope.operators.rfm import rfm_all_users as rfm_all_users_op
 from shopscope.plans import features as fsql
 from shopscope.plans import rfm as rsql
 from shopscope.plans import sqlparts as q
-from shopscope.session import materialize, write_once
+from shopscope.session import write_once
 from shopscope.sources.tables import ShopTables
 
 TIER_CLUSTERS = [0, 1, 2, 3, 4]
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-user feature table, checkpointed to the shared checkpoint folder.
+    """The per-user feature table, written once to the shared checkpoint folder.
 
-    Reports and models read it many times; the checkpoint computes it once,
-    keeps later plans small and survives the loss of an executor.
+    Reports and models read it many times, each only the columns it needs.
     """
     t = ShopTables(spark, data_dir)
-    return materialize(fe.user_feature_table(t.users, t.orders, t.behaviors))
+    return write_once(fe.user_feature_table(t.users, t.orders, t.behaviors), "features")
 
 
 def tier_assigned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Shared fragments for the reference SQL texts (DuckDB dialect)."""
 
+from shopscope.functions.columns import WHITESPACE
+
 # Surrounding white space, as stripped by the Spark helpers.
-WS = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
 
 
 def strip(col: str) -> str:
@@ -20,7 +22,7 @@ def log_action(col: str = "behavior_type") -> str:
     return f"lower(nullif({strip(col)}, ''))"
 
 
-def payment(col: str = "actual_payment", precision: int = 12) -> str:
+def payment(col: str = "actual_payment", precision: int = 22) -> str:
     s = strip(col)
     return (
         f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "

@@ -56,22 +56,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df`` to the shared checkpoint folder and return the
-    checkpointed frame, computing ``df`` only once.
-
-    The frame is cached while the checkpoint is written (without the cache,
-    Spark computes it once to count and again to write), then the cache is
-    released; the result reads the checkpoint files, so its lineage is cut and
-    it survives the loss of executors.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
 def write_once(df: DataFrame, purpose: str = "kept") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared checkpoint
     folder and read it back.

@@ -3,34 +3,32 @@ declare external CSV tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from shopscope.session import new_work_dir
+from shopscope.sources.files import csv_read
 
 
-def replace_table(df: DataFrame, name: str, comment: str | None = None, partition_by: list[str] | None = None, location: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, comment: str | None = None) -> DataFrame:
     """Save ``df`` as the named catalog table, replacing any earlier version,
     and return the table as stored.
 
-    Each version is written to a fresh folder (``location``, by default a new
-    folder under the shared checkpoint folder) and the name is pointed at it
-    as an external table, so files of earlier versions are never overwritten
-    while someone may still read them.  A managed table of the same name is
-    refused rather than dropped with its data.
+    Each version is written to a fresh folder of the warehouse first; only then
+    does the name point to it. A failed write leaves the old version in place,
+    and files of earlier versions stay for those who still read them. A managed
+    table of the same name is refused rather than dropped with its data.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table; drop it or choose another name")
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop it or choose another name")
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    if exists:
         spark.sql(f"DROP TABLE {name}")
-    path = location or new_work_dir(spark, f"table-{name}")
-    writer = df.write.format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if comment:
-        writer = writer.option("comment", comment)
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path, source="parquet", description=comment)
     return spark.table(name)
 
 
@@ -46,8 +44,7 @@ def catalog_scan(spark: SparkSession, name: str, csv_fallback: str | None = None
     except AnalysisException:
         if csv_fallback is None:
             raise
-        reader = spark.read.option("header", "true").option("escape", '"')
-        df = reader.schema(schema).csv(csv_fallback) if schema is not None else reader.option("inferSchema", "true").csv(csv_fallback)
+        df = csv_read(spark, csv_fallback, schema)
         source = "csv"
     names = [c.split(".")[-1].lower() for c in df.columns]
     return df.toDF(*names), source

@@ -1,58 +1,38 @@
 """A clean behaviour table that accepts merges of new raw batches by event id.
 
-The table is Parquet partitioned into ``buckets`` by a hash of
-``behavior_id``.  A merge cleans the batch, reads only the buckets the batch
-touches, keeps the winning row per id among the stored and the new rows, and
-rewrites just those buckets with dynamic partition overwrite.  The merged rows
-are checkpointed first, so the job never overwrites files it is still
-reading.  Merging the same batch twice changes nothing, and rows of untouched
-buckets are never rewritten.
+A merge cleans its batch and adds the rows to the table's Parquet files; it
+never reads or rewrites what is stored. Readers pick the winning row of each
+id. Since a row that is stored twice can't win over itself, batches may come in
+any order and more than once, and a merge that was cut short is just merged
+again. ``compact_to`` writes the winners alone to a new folder when old
+versions have added up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from shopscope.operators.cleaning import CLEAN_BEHAVIOR_COLUMNS, latest_per_event, typed_behaviors
-from shopscope.session import materialize
+from shopscope.operators.cleaning import clean_behaviors, latest_per_event
 
 
 class CleanBehaviorTable:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("behavior_id"), F.lit(self.buckets)).cast("int")
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
 
     def read(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            raise FileNotFoundError(self.path)
-        return stored.select(*CLEAN_BEHAVIOR_COLUMNS)
+        """One row per event id, the best of all merged batches."""
+        return latest_per_event(self.spark.read.parquet(self.path))
 
     def merge(self, raw_batch: DataFrame) -> None:
         """Clean ``raw_batch`` and upsert it by ``behavior_id``."""
-        new = typed_behaviors(raw_batch).withColumn("bucket", self._bucket())
-        stored = self._stored()
-        if stored is not None:
-            touched = new.select("bucket").distinct()
-            old = stored.join(F.broadcast(touched), "bucket", "left_semi").select(*CLEAN_BEHAVIOR_COLUMNS, "bucket")
-            new = new.unionByName(old)
-        # One shuffle by bucket: every bucket is ranked and written by one task.
-        merged = materialize(latest_per_event(new.repartition("bucket"), ["bucket"]))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
+        clean_behaviors(raw_batch).write.mode("append").parquet(self.path)
+
+    def compact_to(self, path: str) -> CleanBehaviorTable:
+        """A table in the new folder ``path`` with one stored row per event id.
+
+        This table stays as it is, so its readers aren't disturbed. Merge into
+        the new one from then on.
+        """
+        self.read().write.parquet(path)
+        return CleanBehaviorTable(self.spark, path)

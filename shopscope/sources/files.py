@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,11 +12,12 @@ from pyspark.sql.types import StructType
 def csv_read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read comma-separated files with one header line.
 
-    Double quotes enclose fields and escape themselves; a byte-order mark
-    before the header is ignored.  Without a schema, types are inferred
+    Double quotes enclose fields, which may hold line breaks, and escape
+    themselves; a byte-order mark before the header is ignored. A file is read
+    by one task, so large inputs should come as many files. Without a schema, types are inferred
     (one extra pass over the data, so give a schema for large inputs).
     """
-    reader = spark.read.option("header", "true").option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+    reader = spark.read.options(header=True, quote='"', escape='"', encoding="UTF-8", multiLine=True)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
@@ -30,12 +33,27 @@ def csv_read_positional(spark: SparkSession, path: str, names: list[str], text_c
     return df.select(*[F.col(c).cast("string").alias(c) if c in text_columns else F.col(c) for c in names])
 
 
-def csv_export(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write a result as UTF-8 CSV with a header, replacing ``path``.
+def csv_export(df: DataFrame, path: str) -> str:
+    """Write a result as UTF-8 CSV files with a header to the new folder
+    ``path``, values with their surrounding spaces."""
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(header=True, encoding="UTF-8", escape='"', **keep_spaces).csv(path)
+    return path
+
 
-    ``single_file`` gathers the rows into one part file; use it only for
-    results of bounded size such as top-k lists and per-cluster summaries.
-    """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").option("escape", '"').csv(path)
+def csv_export_file(df: DataFrame, path: str) -> str:
+    """Write a result of bounded size, such as a top-k list or a per-cluster
+    summary, as the one CSV file ``path``, which must not exist yet."""
+    spark = df.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(path)
+    folder = csv_export(df.coalesce(1), f"{path}-{uuid.uuid4().hex[:12]}")
+    part = files.globStatus(hadoop_path(f"{folder}/part-*.csv"))[0].getPath()
+    moved = files.rename(part, target)
+    files.delete(hadoop_path(folder), True)
+    if not moved:
+        raise OSError(f"could not write {path}")
     return path

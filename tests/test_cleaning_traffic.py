@@ -62,7 +62,6 @@ def test_daily_uv_approx_within_five_percent(spark, request, folder):
 
 
 def test_acceptance_report_writes_four_csvs(spark, sf001):
-    import os
     import tempfile
 
     from shopscope.plans import reports
@@ -70,8 +69,6 @@ def test_acceptance_report_writes_four_csvs(spark, sf001):
     out = tempfile.mkdtemp(prefix="acceptance-")
     assert_same(reports.acceptance_report(spark, sf001, out), sf001, reports.ACCEPTANCE_REPORT_SQL)
     for name in reports.ACCEPTANCE_QUERIES:
-        files = [f for f in os.listdir(f"{out}/{name}") if f.endswith(".csv")]
-        assert len(files) == 1
-        with open(f"{out}/{name}/{files[0]}", encoding="utf-8") as fh:
+        with open(f"{out}/{name}.csv", encoding="utf-8") as fh:
             header = fh.readline().strip().split(",")
         assert header[0] in ("user_id", "product_id", "city")

@@ -164,3 +164,24 @@ def test_portrait_age_shows_empty_bands(spark):
     rows = portraits.portrait_age(base).collect()
     assert [r["age_group"] for r in rows] == ["<=25", "26-35", "36-45", "46-60", "60+"]
     assert [r["user_count"] for r in rows] == [0, 1, 0, 0, 0] and rows[0]["avg_spent"] is None and rows[1]["avg_spent_k"] == 0.01
+
+
+def test_event_times_ignore_the_session_zone(spark):
+    """02:30 on this day does not exist in New York."""
+    from shopscope.functions.columns import event_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    texts = ["2025-03-09 02:30:00", "2025-02-30 00:00:00", "2025-03-09", "0000-00-00 00:00:00", " 2025-03-09 02:30:00", "", None]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(t,) for t in texts], "t string").select(event_time("t").cast("string"))
+        assert [r[0] for r in df.collect()] == ["2025-03-09 02:30:00"] + [None] * 6
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_full_width_space_is_stripped(spark):
+    from shopscope.functions.columns import action_code
+
+    df = spark.createDataFrame([("浏览\u3000",), ("\u00a0PV",)], "a string")
+    assert [r[0] for r in df.select(action_code("a")).collect()] == ["pv", "pv"]

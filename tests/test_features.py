@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
 
 
 def test_feature_table_one_row_per_user_and_profiles_complete(spark, sf001):
-    table = features.user_feature_table(spark, sf001).persist()
+    table = features.user_feature_table(spark, sf001)
     users = spark.read.parquet(f"{sf001}/shop_users.parquet")
     assert table.count() == users.count() == table.select("user_id").distinct().count()
     for name in fops.FEATURE_PROFILES:

@@ -1,9 +1,13 @@
+import os
+
 import numpy as np
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
 from shopscope.operators import clustering as cl
+from shopscope.operators import features as fe
+from shopscope.plans import models
 
 
 def _blobs(spark, seed=3):
@@ -73,7 +77,8 @@ def test_pca_matches_numpy_up_to_sign(spark):
     got = np.array([[r["pca1"], r["pca2"]] for r in out])
     for j in range(2):
         assert np.allclose(np.abs(got[:, j]), np.abs(proj[:, j]), atol=1e-6)
-        assert abs(vt[j]).max() == abs(vt[j][np.argmax(abs(vt[j]))])
+        # The largest loading counts as positive.
+        assert np.allclose(got[:, j], proj[:, j] * np.sign(vt[j][np.argmax(abs(vt[j]))]), atol=1e-6)
     ratios = s ** 2 / (s ** 2).sum()
     assert abs(out[0]["explained_variance_1"] - ratios[0]) < 1e-6
 
@@ -84,3 +89,41 @@ def test_cluster_names_rules(spark):
     summary = spark.createDataFrame(rows, "cluster int, avg_log_total_spent double, avg_recency_days double, avg_click_through_rate double, avg_completion_rate double")
     names = {r["cluster"]: r["cluster_name"] for r in cl.cluster_names(summary).collect()}
     assert names == {0: "流失风险群体", 1: "潜力成长群体", 2: "中等价值稳定群体"}
+
+
+def _planted_users(spark):
+    """Three groups of users that differ in every default feature; made up for the test."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for group, level in enumerate((1.0, 9.0, 5.0)):
+        for i in range(40):
+            rows.append((f"u{group}_{i:02d}", "重要价值客户", *map(float, level + rng.normal(scale=0.2, size=len(fe.CORE_FEATURES)))))
+    return spark.createDataFrame(rows, "user_id string, rfm_label string, " + ", ".join(f"{c} double" for c in fe.CORE_FEATURES))
+
+
+def test_clusters_are_numbered_by_spend(spark):
+    assigned = cl.kmeans_assign(cl.segment_features(_planted_users(spark), partitions=4), 3)
+    groups = {(r["user_id"][:2], r["cluster"]) for r in assigned.collect()}
+    assert groups == {("u1", 0), ("u2", 1), ("u0", 2)}
+
+
+def test_sweep_and_ablation_prefer_what_was_planted(spark):
+    users = _planted_users(spark)
+    sweep = cl.kmeans_k_sweep(users, [2, 3, 4], partitions=4).collect()
+    assert sweep[0]["k"] == 3 and [r[1] for r in sweep] == sorted((r[1] for r in sweep), reverse=True)
+    noisy = users.withColumn("cancel_rate", F.rand(seed=1))
+    profiles = ["compact_plus_cancel", "compact_no_engagement_no_member"]
+    assert [r["feature_profile"] for r in cl.kmeans_ablation(noisy, profiles, partitions=4).collect()] == profiles[::-1]
+
+
+def test_saved_runs_and_the_best_of_them(spark, tmp_path):
+    scaled = cl.segment_features(_planted_users(spark), partitions=4)
+    runs = [str(tmp_path / f"k{k}") for k in (2, 3)]
+    for k, folder in zip((2, 3), runs):
+        summary = models.run_segmentation(scaled, folder, k).first()
+        assert summary["k"] == k and summary["feature_count"] == len(fe.CORE_FEATURES)
+        assert all(os.path.exists(path) for path in summary["outputs"])
+        assert spark.read.parquet(f"{folder}/labels").count() == 120
+    best = models.best_segmentation_of(spark, runs).collect()
+    assert [(r["k"], r["cluster"]) for r in best] == [(3, 0), (3, 1), (3, 2)]
+    assert best[0]["avg_log_total_spent"] > best[1]["avg_log_total_spent"] > best[2]["avg_log_total_spent"]

@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,10 +26,10 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
 
 
 def test_select_ranks_narrowing_matches_sort(spark):
-    # A small local limit forces several sampling rounds.
+    # Small ranges, so that the wanted ranks lie in several.
     df = spark.range(20000).select(((F.col("id") * 7919) % 20000).alias("v"), F.col("id").cast("string").alias("k"))
     ranks = [0, 1, 4321, 9999, 10000, 19999]
-    got = ranking.select_ranks(df, ["v", "k"], ranks, local_limit=500, sample_size=300)
+    got = ranking.select_ranks(df, ["v", "k"], ranks, range_rows=500)
     ordered = sorted((r["v"], r["k"]) for r in df.collect())
     assert got == {r: ordered[r] for r in ranks}
 
@@ -62,15 +64,41 @@ def test_approx_scores_stay_within_one_of_exact(spark, sf001):
         assert r["recency"] == e["recency"] and r["monetary"] == e["monetary"]
         for s in ("r_score", "f_score", "m_score"):
             assert abs(r[s] - e[s]) <= 1
-
-
-def test_rank_selection_quantiles_equal_percentile_aggregate(spark, sf001):
-    from shopscope.operators import rfm as rops
-    from shopscope.sources.tables import read_table
-
-    base = rops.rfm_base(read_table(spark, sf001, "shop_orders")).persist()
-    n = base.count()
-    one_pass = ranking.quintile_edges_many(base, ["recency", "frequency", "monetary"], "user_id", n=n)
-    for col in ("recency", "frequency", "monetary"):
-        narrowed = ranking.quintile_edges(base, col, "user_id", n=n, local_limit=100)
-        assert narrowed == one_pass[col], col
+    # So few buyers fit the sketch whole, which leaves no error.
+    assert all(r == exact[r["user_id"]] for r in approx)
+
+
+def test_quintile_edges_equal_percentile_aggregate(spark, sf001):
+    base = rfm.rfm_base(spark, sf001)
+    measures = ["recency", "frequency", "monetary"]
+    probs = [float(p) for p in ranking.QUINTILE_PROBS]
+    exact = base.agg(*[F.percentile(F.col(m).cast("double"), probs).alias(m) for m in measures]).first()
+    for range_rows in (100, 1_000_000):
+        edges = ranking.quintile_edges(base, measures, "user_id", range_rows=range_rows)
+        for m in measures:
+            assert [float(e) for e in edges[m]] == ([] if len(set(exact[m])) < 6 else pytest.approx(exact[m], abs=1e-6))
+
+
+@pytest.mark.parametrize("values", [
+    [1, 1, 2, 3, 4, 5, 6, 7],
+    [1, 1, 1, 2, 3, 4, 5, 6],
+    [1, 1, 1, 1, 2, 3],
+    [5],
+    [1, 2],
+    [1, 2, 3, 3, 3, 3, 4, 5, 6],
+    [1, 2, 3, 4, 5, 6, 7, 7, 7, 7],
+    list(range(101)),
+])
+def test_approx_scores_equal_exact_ones_on_small_inputs(spark, values):
+    from shopscope.operators.rfm import rfm_scores_approx, rfm_scores_quantile
+
+    rows = [(f"u{i:03d}", v, v, Decimal(v)) for i, v in enumerate(values)]
+    base = spark.createDataFrame(rows, "user_id string, recency bigint, frequency bigint, monetary decimal(22,2)")
+    assert sorted(rfm_scores_approx(base).collect()) == sorted(rfm_scores_quantile(base).collect())
+
+
+def test_large_payment_counts(spark):
+    from shopscope.operators.rfm import rfm_base
+
+    orders = spark.sql("select 'u' as user_id, timestamp_ntz'2025-01-01 00:00:00' as order_date, '12345678901.00' as actual_payment")
+    assert rfm_base(orders).first()["monetary"] == Decimal("12345678901.00")

@@ -1,10 +1,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopscope.sources.catalog import catalog_scan, external_csv_table, replace_table
-from shopscope.sources.files import csv_export, csv_read, csv_read_positional
+from shopscope.sources.files import csv_export, csv_export_file, csv_read, csv_read_positional
 
 
 def _write(path: str, text: str, bom: bool = False):
@@ -33,12 +34,21 @@ def test_positional_read_makes_text_ids(spark):
 
 
 def test_csv_export_round_trip(spark):
-    d = tempfile.mkdtemp(prefix="csv-") + "/out"
-    df = spark.createDataFrame([("城市, 一", 1, 2.5), ("b", None, None)], "city string, n int, x double")
-    csv_export(df, d, single_file=True)
-    back = csv_read(spark, d, schema="city string, n int, x double")
-    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-    assert len([f for f in os.listdir(d) if f.endswith(".csv")]) == 1
+    d = tempfile.mkdtemp(prefix="csv-")
+    df = spark.createDataFrame([("城市, 一", 1, 2.5), ("b", None, None), ("  padded ", 2, 0.0), ('two\n"lines"', 3, 1.0)], "city string, n int, x double")
+    for path in (csv_export(df, f"{d}/folder"), csv_export_file(df, f"{d}/cities.csv")):
+        back = csv_read(spark, path, schema=df.schema)
+        assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    assert os.path.isfile(f"{d}/cities.csv") and sorted(f for f in os.listdir(d) if f[0] != ".") == ["cities.csv", "folder"]
+    with pytest.raises(FileExistsError):
+        csv_export_file(df, f"{d}/cities.csv")
+
+
+def test_failed_write_keeps_the_old_table(spark):
+    replace_table(spark.range(3), "kept_table")
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(5).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), "kept_table")
+    assert spark.table("kept_table").count() == 3
 
 
 def test_replace_table_and_catalog_scan_fallback(spark):

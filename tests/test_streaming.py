@@ -35,6 +35,15 @@ def _split(spark, src: str, parts: int, ordered: bool = False) -> str:
     return flat
 
 
+def _arrivals(files: str):
+    """A folder that receives the files of ``files`` one by one, yielded after
+    each, so that a stream is stopped and started again between them."""
+    folder = tempfile.mkdtemp(prefix="stream-arrivals-")
+    for name in sorted(os.listdir(files)):
+        os.link(f"{files}/{name}", f"{folder}/{name}")
+        yield folder
+
+
 def test_traffic_stream_matches_batch_after_restart(spark, odd):
     files = _split(spark, f"{odd}/user_behaviors.parquet", 4, ordered=True)
     work = tempfile.mkdtemp(prefix="traffic-stream-")
@@ -46,31 +55,37 @@ def test_traffic_stream_matches_batch_after_restart(spark, odd):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_funnel_stream_matches_batch(spark, odd):
+def test_funnel_stream_matches_batch_after_restarts(spark, odd):
     files = _split(spark, f"{odd}/behavior_log.parquet", 3)
     work = tempfile.mkdtemp(prefix="funnel-stream-")
-    q = jobs.start_funnel_flags(jobs.table_stream(spark, files, files_per_batch=1), f"{work}/s", f"{work}/c")
-    q.awaitTermination()
+    for arrived in _arrivals(files):
+        q = jobs.start_funnel_flags(jobs.table_stream(spark, arrived, files_per_batch=1), f"{work}/s", f"{work}/c")
+        q.awaitTermination()
     got = jobs.funnel_from_snapshots(spark, f"{work}/s").collect()
     assert got == funnel.funnel_viewers(spark, odd).collect()
 
 
-def test_clean_stream_equals_clean_job(spark, odd):
+def test_clean_stream_equals_clean_job_after_restarts(spark, odd):
     files = _split(spark, f"{odd}/user_behaviors.parquet", 3)
     work = tempfile.mkdtemp(prefix="clean-stream-")
-    table = CleanBehaviorTable(spark, f"{work}/t", buckets=8)
-    q = jobs.start_clean_behaviors(jobs.table_stream(spark, files, files_per_batch=1), table, f"{work}/c")
-    q.awaitTermination()
+    table = CleanBehaviorTable(spark, f"{work}/t")
+    for arrived in _arrivals(files):
+        q = jobs.start_clean_behaviors(jobs.table_stream(spark, arrived, files_per_batch=1), table, f"{work}/c")
+        q.awaitTermination()
     assert_same(table.read(), odd, cleaning.CLEAN_BEHAVIORS_JOB_SQL)
 
 
 def test_merge_is_order_free_and_idempotent(spark, odd):
     raw = spark.read.parquet(f"{odd}/user_behaviors.parquet")
     batches = [raw.where(F.pmod(F.xxhash64(*raw.columns), F.lit(3)) == i) for i in range(3)]
-    table = CleanBehaviorTable(spark, tempfile.mkdtemp(prefix="merge-") + "/t", buckets=8)
-    for b in (batches[2], batches[0], batches[1], batches[1]):
+    table = CleanBehaviorTable(spark, tempfile.mkdtemp(prefix="merge-") + "/t")
+    for b in (batches[2], batches[0]):
         table.merge(b)
-    assert_same(table.read(), odd, cleaning.CLEAN_BEHAVIORS_JOB_SQL)
+    compact = table.compact_to(f"{table.path}-compact")
+    assert spark.read.parquet(compact.path).count() == table.read().count()
+    for b in (batches[1], batches[1]):
+        compact.merge(b)
+    assert_same(compact.read(), odd, cleaning.CLEAN_BEHAVIORS_JOB_SQL)
 
 
 def test_registered_stream_jobs_run_on_table_file(spark, odd):
