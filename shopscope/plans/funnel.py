@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.operators import funnel as ops
+from shopscope.operators.cleaning import typed_behaviors
 from shopscope.plans import sqlparts as q
 from shopscope.sources.tables import ShopTables
 
 
-def funnel_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Viewers, and viewers who also clicked, favourited, carted and bought."""
-    return ops.funnel_viewers(ShopTables(spark, data_dir).behavior_log)
+def funnel_viewers(spark: SparkSession, data_dir: str, fallback: bool = False) -> DataFrame:
+    """Viewers, and viewers who also clicked, favourited, carted and bought.
+
+    With ``fallback``, a log without viewers gives way to the behaviour table.
+    """
+    tables = ShopTables(spark, data_dir)
+    funnel = ops.funnel_viewers(tables.behavior_log)
+    if fallback and funnel.first()["pv_users"] == 0:
+        return ops.funnel_viewers(typed_behaviors(tables.behaviors))
+    return funnel
 
 
 def funnel_stage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +37,16 @@ def product_conversion_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.product_conversion_users(ShopTables(spark, data_dir).behavior_log)
 
 
-def product_conversion_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 best-converting products, strict tier or else loose tier."""
-    return ops.product_conversion_top(ops.product_conversion_users(ShopTables(spark, data_dir).behavior_log))
+def product_conversion_top(spark: SparkSession, data_dir: str, fallback: bool = False) -> DataFrame:
+    """The 15 best-converting products, strict tier or else loose tier.
+
+    With ``fallback``, a log without such products gives way to the behaviour table.
+    """
+    tables = ShopTables(spark, data_dir)
+    top = ops.product_conversion_top(ops.product_conversion_users(tables.behavior_log))
+    if fallback and top.isEmpty():
+        return ops.product_conversion_top(ops.product_conversion_users(typed_behaviors(tables.behaviors)))
+    return top
 
 
 def product_conversion_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,51 @@
-"""The five raw shop tables, read from a folder of Parquet files.
+"""The five raw shop tables, read from Parquet, CSV files or the catalog.
 
-Each table lives in ``<folder>/<name>.parquet``.  Readers return lazy
-DataFrames, so Catalyst prunes the columns and pushes filters into the scan.
+A source names where they are: a folder of ``<table>.parquet``, ``csv:<folder>``
+for ``<table>.csv``, or ``catalog:<database>``. Readers return lazy DataFrames,
+so Catalyst prunes the columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHOP_TABLES = ("shop_users", "shop_products", "shop_orders", "user_behaviors", "behavior_log")
+from shopscope.sources.catalog import catalog_scan
+from shopscope.sources.files import csv_read
 
+# Columns of each table, in their order in CSV files.
+SHOP_TABLES = {
+    "shop_users": "user_id string, age int, gender string, province string, city string, registration_date timestamp_ntz, "
+    "member_level string, account_balance decimal(12,2), credit_score int",
+    "shop_products": "product_id string, product_name string, category string, brand string, price decimal(12,2), sales_count int",
+    "shop_orders": "order_id string, user_id string, product_id string, quantity int, order_date timestamp_ntz, "
+    "order_status string, payment_method string, unit_price decimal(12,2), total_amount decimal(12,2), discount decimal(12,2), "
+    "actual_payment string, delivery_date timestamp_ntz, receive_date timestamp_ntz, review_score decimal(4,2), review_content string",
+    "user_behaviors": "behavior_id string, user_id string, product_id string, behavior_type string, behavior_time string, "
+    "duration_seconds bigint",
+    "behavior_log": "user_id bigint, product_id string, brand string, brand_id int, product_name string, category string, "
+    "category_id bigint, behavior_type string, ts bigint, price double",
+}
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder of Parquet tables."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One table of ``source``."""
+    kind, _, place = source.rstrip("/").partition(":")
+    if kind == "catalog":
+        return catalog_scan(spark, f"{place}.{name}")[0]
+    if kind == "csv":
+        return csv_read(spark, f"{place}/{name}.csv", SHOP_TABLES[name])
+    return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
 class ShopTables:
-    """Lazy handles on the raw shop tables of one folder."""
+    """Lazy handles on the raw shop tables of one source."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
-        self.folder = folder
+        self.source = source
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.source, name)
 
     @property
     def users(self) -> DataFrame:

@@ -4,8 +4,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shopscope.operators import cleaning as cleaning_ops
+from shopscope.plans import cleaning, funnel, rfm, sales
 from shopscope.sources.catalog import catalog_scan, external_csv_table, replace_table
 from shopscope.sources.files import csv_export, csv_export_file, csv_read, csv_read_positional
+from shopscope.sources.tables import SHOP_TABLES, read_table
 
 
 def _write(path: str, text: str, bom: bool = False):
@@ -61,3 +64,27 @@ def test_replace_table_and_catalog_scan_fallback(spark):
     _write(f"{d}/f.csv", "t.Id,t.Name\n5,x\n")
     got, source = catalog_scan(spark, "no_such_table_here", csv_fallback=f"{d}/f.csv")
     assert source == "csv" and got.columns == ["id", "name"] and got.first()["id"] == 5
+
+
+def test_jobs_read_parquet_csv_and_catalog_alike(spark, odd):
+    folder = tempfile.mkdtemp(prefix="csv-tables-")
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_check")
+    for name in SHOP_TABLES:
+        rows = read_table(spark, odd, name)
+        assert rows.schema.simpleString() == spark.createDataFrame([], SHOP_TABLES[name]).schema.simpleString()
+        csv_export(rows, f"{folder}/{name}.csv")
+        replace_table(rows, f"shop_check.{name}")
+    for job in (sales.category_revenue, rfm.rfm_base, cleaning.behavior_code_map, funnel.funnel_viewers):
+        expected = sorted(map(str, job(spark, odd).collect()))
+        assert sorted(map(str, job(spark, f"csv:{folder}").collect())) == expected
+        assert sorted(map(str, job(spark, "catalog:shop_check").collect())) == expected
+
+
+def test_behaviour_table_stands_in_for_a_log_without_views(spark, odd, tmp_path):
+    os.symlink(f"{odd}/user_behaviors.parquet", tmp_path / "user_behaviors.parquet")
+    read_table(spark, odd, "behavior_log").limit(0).write.parquet(str(tmp_path / "behavior_log.parquet"))
+    assert funnel.funnel_viewers(spark, str(tmp_path)).first()["pv_users"] == 0
+    viewers = cleaning_ops.typed_behaviors(read_table(spark, odd, "user_behaviors")).where("behavior_type = 'pv'")
+    assert funnel.funnel_viewers(spark, str(tmp_path), fallback=True).first()["pv_users"] == viewers.select("user_id").distinct().count()
+    assert funnel.product_conversion_top(spark, str(tmp_path)).isEmpty()
+    assert funnel.product_conversion_top(spark, str(tmp_path), fallback=True).columns[-1] == "tier"
