@@ -151,3 +151,20 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
         "a/LICENSE": ("MIT", None), "a/b/LICENSE.txt": ("Apache-2.0", None), "a/b/c/x.py": ("Apache-2.0", "a/b/"),
         "a/y.py": ("MIT", "a/"), "a/z.py": ("CC-BY-NC-4.0", None), "q.py": (None, None), None: (None, None),
     }
+
+
+def test_template_of_a_host_leaves_the_slots_that_differ(spark):
+    page = (
+        "<body><div class='strip'>The same words on all pages</div><div class='story'><p>Story {0}</p><p>More of {0}</p></div>"
+        "<div class='list'><a href='/{0}'>Another story {0}</a></div></body>"
+    )
+    rows = [(i, "http://One.example/x", page.format(i)) for i in range(8)]
+    rows += [(8, "http://two.example", page.format(8)), (9, None, None), (9, None, None), (10, "no url", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumns({"host": F.lit(1), "article": F.lit(1)})
+    found = html_template.extract_articles(pages)
+    texts = {(r["page_id"], r["article"]) for r in found.collect()}
+    # A single page of a host has no template to learn from.
+    lone = "The same words on all pages\nStory 8\nMore of 8\nAnother story 8"
+    assert texts == {(i, f"Story {i}\nMore of {i}") for i in range(8)} | {(8, lone), (9, ""), (10, "")}
+    assert found.count() == len(rows)
+    assert html_template.extract_articles(pages.limit(0)).count() == 0
