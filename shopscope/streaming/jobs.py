@@ -2,14 +2,13 @@
 behaviour table.
 
 Each job reads its table as a file stream.  Results leave the stream through
-``foreachBatch``, which writes each micro-batch to a folder named after the
-batch id, replacing that folder; a batch replayed after a failure therefore
-rewrites the same files instead of adding to them.  A restart with the same
-checkpoint folder resumes after the last committed batch.  The funnel keeps
+``foreachBatch``, which only ever adds files.  A restart with the same
+checkpoint folder resumes after the last committed batch, and a batch that is
+replayed after a failure adds rows that readers recognise.  The funnel keeps
 per-user stage flags in Spark's checkpointed state store and writes the
 changed users each batch (flags only turn on, so a reader takes the largest
-value per user); daily traffic writes per-batch partial counts that a reader
-sums; the clean table is upserted by event id.
+value per user); daily traffic writes partial counts with their batch id, and
+a reader sums the distinct ones; the clean table is upserted by event id.
 """
 
 from __future__ import annotations
@@ -27,15 +26,6 @@ from shopscope.session import new_work_dir
 from shopscope.sources.clean_table import CleanBehaviorTable
 
 
-def snapshot_writer(sink: str):
-    """foreachBatch function writing each batch under ``<sink>/batch_id=<id>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    return write
-
-
 def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over a Parquet table: a folder that receives new files,
     or a single ``.parquet`` file.
@@ -78,7 +68,7 @@ def start_daily_traffic(events: DataFrame, sink: str, checkpoint: str, once: boo
 
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("d", "user").agg(F.count(F.lit(1)).alias("views"))
-        partial.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        partial.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
     writer = views.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
@@ -86,8 +76,11 @@ def start_daily_traffic(events: DataFrame, sink: str, checkpoint: str, once: boo
 
 
 def daily_traffic_from_snapshots(spark: SparkSession, sink: str) -> DataFrame:
-    """Daily PV and UV from the per-batch partial counts of :func:`start_daily_traffic`."""
-    per_key = spark.read.parquet(sink).groupBy("d", "user").agg(F.sum("views").alias("views"))
+    """Daily PV and UV from the per-batch partial counts of :func:`start_daily_traffic`.
+
+    A replayed batch has the same counts as before, so ``distinct`` drops them.
+    """
+    per_key = spark.read.parquet(sink).distinct().groupBy("d", "user").agg(F.sum("views").alias("views"))
     return per_key.groupBy("d").agg(F.sum("views").cast("bigint").alias("pv"), F.count("user").alias("uv"))
 
 
@@ -97,7 +90,11 @@ def start_funnel_flags(log: DataFrame, sink: str, checkpoint: str, once: bool =
     flags = log.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         *[F.max(F.coalesce(a == s, F.lit(False)).cast("int")).alias(s) for s in STAGES]
     )
-    writer = flags.writeStream.outputMode("update").foreachBatch(snapshot_writer(sink)).option("checkpointLocation", checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(sink)
+
+    writer = flags.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
@@ -141,8 +138,6 @@ def behavior_stream_clean(spark: SparkSession, data_dir: str, work_dir: str | No
     return table.read()
 
 
-
-
 # After the whole table has streamed through, each job equals its batch
 # counterpart, so the batch reference SQL states its result.
 TRAFFIC_STREAM_DAILY_SQL = tsql.DAILY_PV_UV_SQL

@@ -35,6 +35,14 @@ def _split(spark, src: str, parts: int, ordered: bool = False) -> str:
     return flat
 
 
+def _forget_last_commit(checkpoint: str) -> None:
+    """Leaves ``checkpoint`` as a stop just before the end of a batch does: its
+    rows are written, but the batch counts as open and runs again."""
+    last = max((name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()), key=int)
+    os.remove(f"{checkpoint}/commits/{last}")
+    os.remove(f"{checkpoint}/commits/.{last}.crc")
+
+
 def _arrivals(files: str):
     """A folder that receives the files of ``files`` one by one, yielded after
     each, so that a stream is stopped and started again between them."""
@@ -47,7 +55,9 @@ def _arrivals(files: str):
 def test_traffic_stream_matches_batch_after_restart(spark, odd):
     files = _split(spark, f"{odd}/user_behaviors.parquet", 4, ordered=True)
     work = tempfile.mkdtemp(prefix="traffic-stream-")
-    for _ in range(2):  # the second run resumes and must add nothing
+    for run in range(3):  # the second run resumes and must add nothing
+        if run == 2:
+            _forget_last_commit(f"{work}/c")
         q = jobs.start_daily_traffic(jobs.table_stream(spark, files, files_per_batch=1), f"{work}/s", f"{work}/c")
         q.awaitTermination()
     got = jobs.daily_traffic_from_snapshots(spark, f"{work}/s")
@@ -70,8 +80,11 @@ def test_clean_stream_equals_clean_job_after_restarts(spark, odd):
     work = tempfile.mkdtemp(prefix="clean-stream-")
     table = CleanBehaviorTable(spark, f"{work}/t")
     for arrived in _arrivals(files):
-        q = jobs.start_clean_behaviors(jobs.table_stream(spark, arrived, files_per_batch=1), table, f"{work}/c")
-        q.awaitTermination()
+        for replay in (False, True):
+            if replay:
+                _forget_last_commit(f"{work}/c")
+            q = jobs.start_clean_behaviors(jobs.table_stream(spark, arrived, files_per_batch=1), table, f"{work}/c")
+            q.awaitTermination()
     assert_same(table.read(), odd, cleaning.CLEAN_BEHAVIORS_JOB_SQL)
 
 
