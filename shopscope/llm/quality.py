@@ -33,17 +33,21 @@ class CompressionBands:
     """Limits on the ratio of raw to compressed bytes.
 
     ``bands`` holds (bytes from, lowest ratio, highest ratio): short texts give
-    the compressor little to find, so both limits rise with the length. Encoded
-    or random text stays near 1.3, prose of any size lies between 1.4 and 4,
-    and text that says the same thing over and over exceeds the upper limits.
+    the compressor little to find, so both limits rise with the length. Each
+    lower limit lies just above the ratio of random letters and digits of that
+    length, up to 1.44, and below that of prose; the upper limits are exceeded
+    by text that says the same thing over and over.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
         (0, 0.0, 3.0),
-        (256, 1.1, 3.5),
-        (1024, 1.3, 4.5),
-        (4096, 1.4, 5.5),
-        (65536, 1.4, 6.5),
+        (256, 1.25, 3.5),
+        (384, 1.3, 3.5),
+        (512, 1.35, 3.5),
+        (768, 1.4, 3.5),
+        (1024, 1.45, 4.5),
+        (4096, 1.45, 5.5),
+        (65536, 1.45, 6.5),
     )
     chunk_bytes: int = 4096
     max_outside_share: float = 0.34

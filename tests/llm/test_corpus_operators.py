@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from shopscope.llm import decontamination, html_template, licenses, line_dedup, ngram_model, piece_codec, quality, simhash, warc
@@ -41,6 +42,17 @@ def test_quality_keeps_prose_and_rejects_repetition(docs):
     assert quality.quality_report(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [300, 450, 700, 1000, 1500, 4000, 9000, 70000])
+def test_random_text_of_any_length_is_incompressible(size):
+    # Random characters made up for the test.
+    letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
+    drawn = np.random.default_rng(size).choice(letters, size)
+    drawn[4::5] = " "
+    report = quality._judge("".join(drawn), zstandard.ZstdCompressor(level=3), quality.CompressionBands())
+    base_failed, kept = report[5:7]
+    assert not base_failed and not kept
+
+
 def test_shared_lines_stay_in_the_largest_document_only(docs):
     texts = by_id(line_dedup.drop_shared_lines(docs), "text")
     assert {(1, "first"), (2, "second\nshort"), (3, LINE), (4, ""), (5, ""), (None, f"{LINE}\nno id")} <= texts
