@@ -1,7 +1,8 @@
 """Licences of files, from their own notices or from the nearest licence file above.
 
-Each line of a file, with the lines of a comment joined to one, is compared with
-the licence templates by the cosine of sparse TF-IDF vectors. Files without a
+Each line of a file, with the lines of a comment joined to one, each paragraph and
+the whole text are compared with the licence templates by the cosine of sparse
+TF-IDF vectors, so a notice is found however it is wrapped. Files without a
 notice inherit from the closest ancestor directory that has a licence file. All of
 it runs as DataFrame functions.
 """
@@ -30,6 +31,7 @@ _EVERYDAY = frozenset(
 
 # Line breaks inside a comment, with the marks that open its next line.
 _COMMENT_BREAK = r"\n[ \t]*(?:#+|//+|\*+|--+|;+|%+)[ \t]*(?=[^\s#/*;%-])"
+_PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
 
 
 def _template_weights() -> tuple[dict[str, float], list[dict]]:
@@ -82,15 +84,19 @@ def license_notices(texts: DataFrame, min_cosine: float = 0.7) -> DataFrame:
 
     candidate = rf"(?i)(?<![a-z0-9])(?:{'|'.join(_needed_words(vectors, min_cosine))})(?![a-z0-9])"
     lines = F.split(F.regexp_replace(F.concat(F.lit("\n"), "text"), _COMMENT_BREAK, " "), "\n")
+    passages = F.concat(lines, F.split("text", _PARAGRAPH_BREAK), F.array("text"))
     # No notice stands in a text without any of the template words' stems.
     found = (
-        texts.select("key", F.explode(F.array_distinct(F.filter(lines, lambda line: line.rlike(candidate)))).alias("line"))
+        texts.where(F.col("text").rlike(candidate))
+        .select("key", F.explode(F.array_distinct(F.filter(passages, lambda passage: passage.rlike(candidate)))).alias("passage"))
+        # A passage may be long, so its words are grouped by its hash.
+        .select("key", F.struct(F.xxhash64("passage"), F.xxhash64(F.lit(1), "passage")).alias("line"), "passage")
     )
     found = write_once(found, "notice-lines")
-    # Notices repeat a lot: each distinct line is compared once.
+    # Notices repeat a lot: each distinct passage is compared once.
     terms = (
-        found.select("line").distinct()
-        .select("line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), F.lit(0))).alias("word"))
+        found.select("line", "passage").distinct()
+        .select("line", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), F.lit(0))).alias("word"))
         .groupBy("line", "word")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
         .join(words, "word", "left")

@@ -165,6 +165,71 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     }
 
 
+MIT_FILE = """Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+"""
+BSD_FILE = """Copyright (c) 2020, Someone
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+"""
+BSD_THIRD_CLAUSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+ISC_FILE = """Copyright (c) 2020, Someone
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.
+"""
+GPL_FILE = """A program that does things, described here at some length before its terms.
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+Further words about how to build the program and whom to ask about it.
+"""
+
+
+def test_wrapped_licence_files_are_found(spark):
+    texts = {
+        "MIT": MIT_FILE, "BSD-2-Clause": BSD_FILE.format(""), "BSD-3-Clause": BSD_FILE.format(BSD_THIRD_CLAUSE),
+        "ISC": ISC_FILE, "GPL-3.0": GPL_FILE,
+    }
+    rows = [row for name, text in texts.items() for row in ((f"{name}/LICENSE", text), (f"{name}/src/x.py", "print(1)"))]
+    found = licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r["path"]: r["license"]["license"] for r in found} == {path: path.partition("/")[0] for path, _ in rows}
+
+
 def test_template_of_a_host_leaves_the_slots_that_differ(spark):
     page = (
         "<body><div class='strip'>The same words on all pages</div><div class='story'><p>Story {0}</p><p>More of {0}</p></div>"
