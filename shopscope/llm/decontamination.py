@@ -32,8 +32,9 @@ def _small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """(size, window, items): each run of words with the items that hold it."""
-    words = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("string").alias("item"), _words(text_col).alias("w"))
+    """(size, window, items): each run of words with the ids of the items that hold
+    it; an item without an id adds its runs only."""
+    words = items.select(F.col(id_col).cast("string").alias("item"), _words(text_col).alias("w"))
     runs = words.where("size(w) > 0").withColumn("size", F.least(F.lit(width), F.size("w")))
     return (
         runs.select("item", "size", F.explode(F.expr("transform(sequence(1, size(w) - size + 1), i -> slice(w, i, size))")).alias("window"))
@@ -55,7 +56,7 @@ def benchmark_hits(
     which has a column ``key``; start and end count words from 0.
 
     An item with fewer than ``width`` words is one window; an item without words
-    or without an id has none.
+    has none. ``items`` holds no entry for an item without an id.
     """
     windows = _item_windows(items, item_id_col, item_text_col, width)
     # At most ``width`` different sizes, so this list stays short.
@@ -107,7 +108,7 @@ def contamination_report(
     output: str = "contamination",
 ) -> DataFrame:
     """``docs`` with a struct column ``output``: n_words, n_hit (words inside any
-    window of an item), n_items, items (their sorted ids) and contaminated (words
+    window of an item), n_items, items (their sorted ids, as far as they have one) and contaminated (words
     were hit, and they are at least one in ``one_in`` of all).
 
     A null or empty text has no words and is clean. Repeated rows get equal

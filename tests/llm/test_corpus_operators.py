@@ -103,6 +103,16 @@ def test_benchmark_passages_are_found_word_by_word(spark):
     }
 
 
+def test_benchmark_items_without_an_id_count_as_hits(spark):
+    items = spark.createDataFrame([(None, "one two three"), ("a", "three four")], "item_id string, text string")
+    texts = spark.createDataFrame([(1, "one two three"), (2, "One two three four")], "doc_id long, text string")
+    found = decontamination.contamination_report(texts, items).select("doc_id", "contamination.*").collect()
+    assert {(r["doc_id"], r["n_hit"], r["n_items"], tuple(r["items"]), r["contaminated"]) for r in found} == {
+        (1, 3, 0, (), True), (2, 4, 1, ("a",), True)
+    }
+    assert decontamination.drop_contaminated(texts, items).count() == 0
+
+
 def test_chunks_get_the_ids_of_the_whole_text(docs):
     model = piece_codec.default_model()
     library = piece_codec.PieceScanner(open(model, "rb").read()).library
