@@ -1,9 +1,9 @@
 """Quality rules: word statistics and compression bands.
 
 Repetitive text compresses far better than prose, random or encoded text far
-worse. Each text is compressed whole and in fixed chunks; a text whose ratio
-leaves the band for its length, or too many of whose chunks leave theirs, is
-rejected.
+worse. Each text is compressed whole and in chunks; a text whose ratio leaves the
+band for its length, or too many of whose bytes lie in chunks that leave theirs,
+is rejected.
 """
 
 from __future__ import annotations
@@ -84,14 +84,15 @@ def _judge(text: str | None, compressor: zstandard.ZstdCompressor, bands: Compre
     base_failed = len(words) < 50 or 100 * repeat_words > 50 * len(words)
 
     ratio = len(raw) / len(compressor.compress(raw)) if raw else 0.0
-    chunks = outside = 0
+    chunks = outside = outside_bytes = 0
     for start in range(0, len(raw), bands.chunk_bytes):
         chunk = raw[start : start + bands.chunk_bytes]
-        # A short rest says nothing of its own beside full chunks.
-        if start == 0 or len(chunk) == bands.chunk_bytes:
-            chunks += 1
-            outside += bands.outside(len(chunk), len(chunk) / len(compressor.compress(chunk)))
-    in_band = not bands.outside(len(raw), ratio) and outside <= bands.max_outside_share * chunks
+        chunks += 1
+        if bands.outside(len(chunk), len(chunk) / len(compressor.compress(chunk))):
+            outside += 1
+            outside_bytes += len(chunk)
+    # Weighed by bytes, so that a short rest hardly counts beside full chunks.
+    in_band = not bands.outside(len(raw), ratio) and outside_bytes <= bands.max_outside_share * len(raw)
     return (
         len(words),
         len(text) - sum(text.count(space) for space in " \t\n\x0b\x0c\r"),

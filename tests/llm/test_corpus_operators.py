@@ -53,6 +53,15 @@ def test_random_text_of_any_length_is_incompressible(size):
     assert not base_failed and not kept
 
 
+def test_repetition_after_the_last_full_chunk_counts():
+    rng = np.random.default_rng(4)
+    prose = " ".join("".join(map(chr, word)) for word in rng.integers(97, 123, (1000, 5)))
+    said = "Extraordinary circumstances require considerable attention. "
+    compressor, bands = zstandard.ZstdCompressor(level=3), quality.CompressionBands()
+    verdicts = [quality._judge(text, compressor, bands)[5:7] for text in (prose[:4096] + said * 60, prose[:4096] + said * 2)]
+    assert verdicts == [(False, False), (False, True)]
+
+
 def test_shared_lines_stay_in_the_largest_document_only(docs):
     texts = by_id(line_dedup.drop_shared_lines(docs), "text")
     assert {(1, "first"), (2, "second\nshort"), (3, LINE), (4, ""), (5, ""), (None, f"{LINE}\nno id")} <= texts
