@@ -1,6 +1,7 @@
 """Scan for secrets, with a random forest against false alarms.
 
-Long runs of letters and digits are candidates. What tells a key from a checksum,
+Long runs of letters and digits are candidates, and so are values of any length
+given to names like password or token, and passwords in URLs. What tells a key from a checksum,
 an identifier or a placeholder is its length, how its characters follow one
 another, how much of it is made of ordinary words, the file it stands in and the
 words around it. The forest learns this from labelled findings.
@@ -23,7 +24,11 @@ from pyspark.sql import functions as F
 
 from shopscope.session import write_once
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[+/_\-]*[A-Za-z0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
+_ASSIGNMENT = re.compile(r"(?<![A-Za-z0-9_\-])([A-Za-z0-9_\-]++)[\"'\]]*[ \t]*(?::[ \t]*[A-Za-z][\w.]*[ \t]*(?==))?(?:=>|:=|={1,3}|:)[ \t]*")
+_SECRET_NAME = re.compile(r"passw|passphrase|pwd|secret|token|key", re.IGNORECASE)
+_VALUE = re.compile(r"\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|([^\s\"'`,;&]+)")
+_URL_PASSWORD = re.compile(r"://[^\s/:@]*:([^\s/]+)@")
 _NAME = re.compile(r"[A-Za-z]+")
 _CONTEXT_CHARS = 80
 _CONTEXT_WORDS = 3
@@ -70,7 +75,7 @@ class FindingFeatures:
             kinds.count("u") / len(kinds),
             kinds.count("s") / len(kinds),
             sum(a != b for a, b in zip(kinds, kinds[1:])) / len(kinds),
-            float(self.transitions[letters[:-1], letters[1:]].mean()),
+            float(self.transitions[letters[:-1], letters[1:]].mean()) if len(letters) > 1 else 0.0,
             -sum(n / len(candidate) * math.log2(n / len(candidate)) for n in counts),
             self._coverage(lowered),
         ]
@@ -83,6 +88,20 @@ class FindingFeatures:
         return numbers + words + paths
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every candidate in ``text``, in order. A long run within a
+    longer value is a candidate of its own."""
+    spans = {found.span() for found in CANDIDATE.finditer(text)}
+    spans.update(found.span(1) for found in _URL_PASSWORD.finditer(text))
+    bare_end = 0
+    for found in _ASSIGNMENT.finditer(text):
+        # An assignment within an unquoted value belongs to that value.
+        if found.end() > bare_end and _SECRET_NAME.search(found[1]) and (value := _VALUE.match(text, found.end())):
+            spans.add(value.span(value.lastindex))
+            bare_end = value.end() if value.lastindex == 3 else bare_end
+    return sorted(spans)
+
+
 def find_candidates(files: DataFrame, dictionary: list[str], id_col: str, path_col: str, text_col: str) -> DataFrame:
     """(id, start, candidate, features) of every candidate in ``files``."""
 
@@ -91,11 +110,12 @@ def find_candidates(files: DataFrame, dictionary: list[str], id_col: str, path_c
         for batch in batches:
             rows = []
             for file, path, text in zip(batch["id"], batch["path"], batch["text"]):
-                for found in CANDIDATE.finditer(text or ""):
-                    start, end = found.span()
+                for start, end in candidate_spans(text or ""):
                     before = _NAME.findall(text[max(0, start - _CONTEXT_CHARS) : start].lower())[-_CONTEXT_WORDS:]
                     after = _NAME.findall(text[end : end + _CONTEXT_CHARS].lower())[:_CONTEXT_WORDS]
-                    rows.append((file, start, found[0], features(found[0], path or "", before + after)))
+                    rows.append((file, start, text[start:end], features(text[start:end], path or "", before + after)))
+            if not rows:
+                continue
             ids = pd.Series([row[0] for row in rows], dtype=batch["id"].dtype)
             yield pd.DataFrame(
                 {"id": ids, "start": [r[1] for r in rows], "candidate": [r[2] for r in rows], "features": [r[3] for r in rows]}

@@ -5,7 +5,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from shopscope.llm import decontamination, html_template, licenses, line_dedup, ngram_model, piece_codec, quality, simhash, warc
+from shopscope.llm import decontamination, html_template, licenses, line_dedup, ngram_model, piece_codec, quality, secrets, simhash, warc
 from shopscope.session import new_work_dir
 
 LINE = "This very line stands in many of the documents."
@@ -164,6 +164,21 @@ def test_pair_model_is_a_distribution(docs, spark):
     assert ngram_model.score_texts(docs, model).where("lm.score < 0").count() == len(ROWS)
 
 
+def test_short_secrets_and_those_without_digits_are_candidates(spark):
+    # Credentials made up for the test.
+    texts = {
+        'password = "hunter2!Xy9"': "hunter2!Xy9",
+        "see postgres://admin:s3cr3tPw@db/x": "s3cr3tPw",
+        "we use QwErTyUiOpAsDfGhJk here": "QwErTyUiOpAsDfGhJk",
+        "{'api_key': 'a b'}": "a b",
+        "db_passwd: str = 'x'": "x",
+        "no values here: none": None,
+    }
+    files = spark.createDataFrame([(i, "a.py", text) for i, text in enumerate(texts)], "doc_id long, path string, text string")
+    found = secrets.find_candidates(files, ["here"], "doc_id", "path", "text").collect()
+    assert {(r["id"], r["candidate"]) for r in found} == {(i, s) for i, s in enumerate(texts.values()) if s}
+
+
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     files = spark.createDataFrame(
         [
