@@ -12,6 +12,7 @@ only. What remains is the article.
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -58,15 +59,32 @@ def _token(name: str, attributes: str) -> str:
     return ".".join([name, *dict.fromkeys(words)])
 
 
-def _is_aside(path: tuple[str, ...]) -> bool:
+def _article_parent(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The path of the element that holds all articles of a page; empty if more
+    text stands outside it than in them, as where only the comments are articles."""
+    for kind in ("article", "main"):
+        found = [
+            (path[: names.index(kind)], len(text)) for path, text, _ in blocks if kind in (names := [t.partition(".")[0] for t in path])
+        ]
+        if found:
+            parent = os.path.commonprefix([above for above, _ in found])
+            outside = sum(len(text) for path, text, _ in blocks if path[: len(parent)] != parent and not _is_aside(path))
+            return parent if outside < sum(size for _, size in found) else ()
+    return ()
+
+
+def _is_aside(path: tuple[str, ...], parent: tuple[str, ...] = ()) -> bool:
     """Whether an element of ``path`` marks text outside the article. Headers
-    within an article hold its title and stay."""
+    within an article hold its title and stay; labels of ``parent`` and the elements
+    around it describe the page's layout."""
     in_article = False
-    for token in path:
+    for depth, token in enumerate(path, 1):
         name, *words = token.split(".")
         in_article |= name in _ARTICLE
         if name in _ASIDE_ELEMENTS and not (in_article and name in ("header", "figure")):
             return True
+        if path[:depth] == parent[:depth]:
+            continue
         if name not in ("html", "body") and name not in _ARTICLE and not _ASIDE_WORDS.isdisjoint(words):
             if not (in_article and "header" in words):
                 return True
@@ -135,8 +153,10 @@ def host_templates(
                 page = xxhash.xxh64_intdigest(source.encode("utf-8", "surrogatepass")) >> 24
                 found: dict[str, list] = defaultdict(lambda: [0, 0, 0, 0])
                 rows.append((name, "", page, 1, 0, 0, 0))
-                for path, text, linked in page_blocks(source):
-                    if not _is_aside(path) and not any(token.partition(".")[0] in _ARTICLE for token in path):
+                blocks = list(page_blocks(source))
+                parent = _article_parent(blocks)
+                for path, text, linked in blocks:
+                    if not _is_aside(path, parent) and not any(token.partition(".")[0] in _ARTICLE for token in path):
                         place = found["/".join(path)]
                         place[0] += 1
                         place[1] += len(text)
@@ -186,8 +206,10 @@ def host_templates(
 def main_text(source: str | None, left_out: frozenset[str] = frozenset()) -> str:
     """The article of a page: its blocks in order, one to a line."""
     article, other = [], []
-    for path, text, _ in page_blocks(source):
-        if _is_aside(path):
+    blocks = list(page_blocks(source))
+    parent = _article_parent(blocks)
+    for path, text, _ in blocks:
+        if _is_aside(path, parent):
             continue
         if any(token.partition(".")[0] in _ARTICLE for token in path):
             article.append(text)

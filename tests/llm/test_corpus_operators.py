@@ -154,6 +154,13 @@ def test_article_without_the_parts_around_it():
     assert html_template.main_text(None) == html_template.main_text("") == ""
 
 
+def test_labels_around_the_article_do_not_exclude_it():
+    page = "<body><p>Skip</p><div class='site has-sidebar'><article><p>The story</p></article><div class=sidebar>More</div></div>"
+    assert html_template.main_text(page) == "The story"
+    page = "<body><div><p>A story longer than its comments</p></div><div class=comments><article>Nice!</article></div>"
+    assert html_template.main_text(page) == "A story longer than its comments"
+
+
 def test_pair_model_is_a_distribution(docs, spark):
     model = ngram_model.train_pair_model(docs, new_work_dir(spark, "model"))
     words = {word for _, text, _ in ROWS for word in (text or "").lower().encode().split()} | {ngram_model.END, b"never seen"}
