@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopscope.functions.columns import action_code, elapsed_days, payment, safe_ratio
+from shopscope.functions.columns import action_code, blank_to_null, elapsed_days, payment, safe_ratio
 from shopscope.functions.labels import CANCELLED_STATUS, COMPLETED_STATUSES, REFUNDED_STATUS, member_level_score, rfm_segment
 from shopscope.operators.rfm import MONEY, with_quintile_scores
 from shopscope.operators.scaling import standardize
@@ -239,6 +239,71 @@ def user_feature_table(users: DataFrame, orders: DataFrame, behaviors: DataFrame
     )
 
 
+def declared_user_features(table: DataFrame, orders: DataFrame) -> DataFrame:
+    """The shop schema's own feature table, from :func:`user_feature_table`.
+
+    ``order_frequency`` is orders per 30 days of membership. ``repurchase_indicator``
+    tells whether the user has two different orders. ``purchase_intent`` is the mean
+    weight of the user's actions. ``consumption_level`` follows the spend score.
+    """
+    ids = orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg((F.min("order_id") != F.max("order_id")).alias("again"))
+    actions = F.col("browse") + F.col("click") + F.col("favorite") + F.col("cart")
+    level = F.when(F.col("m_score") <= 2, "low").when(F.col("m_score") == 3, "medium").otherwise("high")
+    numbers = {
+        "total_spent": "total_spent", "order_count": "order_count", "completed_orders": "completed_orders",
+        "avg_order_amount": "avg_order_amount", "browse_count": "browse", "click_count": "click",
+        "favorite_count": "favorite", "cart_count": "cart",
+    }
+    return table.join(ids, "user_id", "left").select(
+        "user_id",
+        *[F.col(source).cast("double").alias(name) for name, source in numbers.items()],
+        F.col("recency_days").cast("int").alias("days_since_last_order"),
+        (30.0 * F.col("order_count") / F.greatest("registration_days", F.lit(30))).alias("order_frequency"),
+        F.coalesce(F.col("again"), F.lit(False)).cast("int").alias("repurchase_indicator"),
+        safe_ratio("engagement_score", actions, 0.0).alias("purchase_intent"),
+        level.alias("consumption_level"),
+        "member_level_score",
+    )
+
+
+def product_features(products: DataFrame, orders: DataFrame, behaviors: DataFrame) -> DataFrame:
+    """One row per product: revenue, units, order states, actions, share of viewers who
+    bought, mean review and popularity. Products without orders or actions have zeros.
+
+    Each fact table is read once. Actions are counted by product and user first, which
+    gives the distinct viewers and spreads popular products over tasks.
+    """
+    state = F.col("order_status")
+    sales = orders.groupBy("product_id").agg(
+        F.sum(F.coalesce(payment(), F.lit(0))).cast("double").alias("total_revenue"),
+        F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("total_sales"),
+        F.count_if(state.isin(*COMPLETED_STATUSES)).alias("completed_count"),
+        F.count_if(state == CANCELLED_STATUS).alias("cancel_count"),
+        F.avg(F.col("review_score").cast("double")).alias("avg_review_score"),
+    )
+    counted = {"cart_count": "cart", "favorite_count": "fav", "browse_count": "pv", "click_count": "click", "buys": "buy"}
+    action = action_code("behavior_type")
+    by_user = behaviors.groupBy("product_id", blank_to_null("user_id").alias("user")).agg(
+        *[F.count_if(action == code).alias(name) for name, code in counted.items()]
+    )
+    viewed = F.col("user").isNotNull() & (F.col("browse_count") > 0)
+    actions = by_user.groupBy("product_id").agg(
+        # Taken before the sums, which bear the same names.
+        F.count_if(viewed).alias("viewers"),
+        F.count_if(viewed & (F.col("buys") > 0)).alias("viewers_who_bought"),
+        *[F.sum(name).alias(name) for name in counted if name != "buys"],
+    )
+    sums = ["total_revenue", "total_sales", "completed_count", "cancel_count", "cart_count", "favorite_count", "browse_count", "click_count"]
+    joined = products.select("product_id").join(sales, "product_id", "left").join(actions, "product_id", "left").fillna(0, sums)
+    weights = {f"{name}_count": weight for name, weight in ENGAGEMENT_WEIGHTS.items()}
+    return joined.select(
+        "product_id", *sums,
+        safe_ratio("viewers_who_bought", "viewers", 0.0).alias("conversion_rate"),
+        "avg_review_score",
+        sum(F.lit(weight) * F.col(name) for name, weight in weights.items()).alias("popularity_score"),
+    )
+
+
 # The default clustering features.
 CORE_FEATURES = [
     "recency_days", "order_count", "log_total_spent", "completion_rate", "refund_rate", "avg_review_score",

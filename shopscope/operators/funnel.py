@@ -91,23 +91,36 @@ def funnel_stages(funnel: DataFrame) -> DataFrame:
     return long.where(F.col("users") > 0)
 
 
-def product_conversion_users(log: DataFrame) -> DataFrame:
-    """Per product: distinct viewers, viewers who bought it, and their ratio."""
+def pair_stage_flags(log: DataFrame) -> DataFrame:
+    """One row per known user and product, an unknown product included, with a flag
+    per action reached. Gives both funnel and conversion from one pass over the log."""
     a = log_action("behavior_type")
-    pairs = (
-        log.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("product_id", "user_id")
-        .agg(F.bool_or(F.coalesce(a == "pv", F.lit(False))).alias("viewed"), F.bool_or(F.coalesce(a == "buy", F.lit(False))).alias("bought"))
-    )
-    per_product = pairs.groupBy("product_id").agg(
-        F.count_if("viewed").cast("bigint").alias("pv_count"),
-        F.count_if(F.col("viewed") & F.col("bought")).cast("bigint").alias("buy_count"),
+    flags = [F.bool_or(F.coalesce(a == s, F.lit(False))).alias(s) for s in STAGES]
+    return log.where(F.col("user_id").isNotNull()).groupBy("product_id", "user_id").agg(*flags)
+
+
+def user_flags_of_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`user_stage_flags` from :func:`pair_stage_flags`."""
+    return pairs.groupBy("user_id").agg(*[F.bool_or(s).alias(s) for s in STAGES])
+
+
+def conversion_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Per product, from flags per product and user: viewers, viewers who bought, ratio."""
+    per_product = pairs.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count_if("pv").cast("bigint").alias("pv_count"),
+        F.count_if(F.col("pv") & F.col("buy")).cast("bigint").alias("buy_count"),
     )
     return per_product.withColumn(
         "conversion_rate", F.try_divide(F.col("buy_count").cast("double"), F.col("pv_count").cast("double"))
     )
 
 
+def product_conversion_users(log: DataFrame) -> DataFrame:
+    """Per product: distinct viewers, viewers who bought it, and their ratio."""
+    # Unused flags are pruned from the plan.
+    return conversion_of_pairs(pair_stage_flags(log))
+
+
 def product_conversion_top(conversion: DataFrame, n: int = 15) -> DataFrame:
     """Best-converting products: the strict tier (viewers >= 3, buyers >= 1),
     or when it is empty the loose tier (viewers >= 5); at most n rows."""

@@ -59,6 +59,19 @@ def daily_uv_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def views_by_hour(raw: DataFrame) -> DataFrame:
+    """Views by day, weekday, hour and user, from which all traffic reports add up."""
+    day = F.date_format("t", "yyyy-MM-dd").alias("d")
+    weekday, hour = (F.weekday("t") + 1).cast("int").alias("weekday"), F.hour("t").cast("int").alias("hr")
+    return _views(raw).groupBy(day, weekday, hour, "user").agg(F.count(F.lit(1)).alias("pv"))
+
+
+def daily_of_hours(hours: DataFrame) -> DataFrame:
+    """:func:`daily_pv_uv` from :func:`views_by_hour`."""
+    per_user = hours.groupBy("d", "user").agg(F.sum("pv").alias("pv"))
+    return per_user.groupBy("d").agg(F.sum("pv").alias("pv"), F.count("user").alias("uv"))
+
+
 def hourly_pv(raw: DataFrame) -> DataFrame:
     """Views per hour of the day, observed hours only."""
     return _views(raw).groupBy(F.hour("t").cast("int").alias("hr")).agg(F.count(F.lit(1)).alias("pv"))

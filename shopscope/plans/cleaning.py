@@ -65,7 +65,7 @@ SELECT behavior_type AS raw_value, {q.action('behavior_type')} AS action, count(
 FROM user_behaviors GROUP BY behavior_type
 """
 
-_CLEAN_BEHAVIORS_CTE = f"""
+CLEAN_BEHAVIORS_CTE = f"""
 typed AS (
   SELECT behavior_id, {q.strip('user_id')} AS user_id, {q.strip('product_id')} AS product_id,
          {q.action()} AS behavior_type, {q.event_time()} AS behavior_time, duration_seconds
@@ -83,7 +83,7 @@ clean AS (
 )
 """
 
-CLEAN_BEHAVIORS_JOB_SQL = f"WITH {_CLEAN_BEHAVIORS_CTE} SELECT * FROM clean"
+CLEAN_BEHAVIORS_JOB_SQL = f"WITH {CLEAN_BEHAVIORS_CTE} SELECT * FROM clean"
 
 CLEAN_ORDERS_JOB_SQL = f"""
 SELECT {q.strip('order_id')} AS order_id, {q.strip('user_id')} AS user_id, {q.strip('product_id')} AS product_id,
@@ -100,7 +100,7 @@ SELECT order_id, user_id, product_id, quantity, order_date, order_status, paymen
 FROM shop_orders
 """
 
-BEHAVIOR_TYPE_COUNTS_SQL = f"WITH {_CLEAN_BEHAVIORS_CTE} SELECT behavior_type, count(*) AS cnt FROM clean GROUP BY behavior_type"
+BEHAVIOR_TYPE_COUNTS_SQL = f"WITH {CLEAN_BEHAVIORS_CTE} SELECT behavior_type, count(*) AS cnt FROM clean GROUP BY behavior_type"
 
 BEHAVIOR_LOG_INGEST_SQL = f"""
 SELECT CAST(user_id AS VARCHAR) AS user_id, product_id, brand, brand_id, product_name, category, category_id,

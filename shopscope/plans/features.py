@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.operators import features as ops
+from shopscope.plans import rfm
 from shopscope.plans import sqlparts as q
 from shopscope.sources.tables import ShopTables
 from shopscope.session import write_once
@@ -82,6 +83,17 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.standardize_long(_base(spark, data_dir).transform(write_once))
 
 
+def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-user feature table that the shop's schema declares."""
+    return ops.declared_user_features(user_feature_table(spark, data_dir), ShopTables(spark, data_dir).orders)
+
+
+def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-product feature table that the shop's schema declares."""
+    t = ShopTables(spark, data_dir)
+    return ops.product_features(t.products, t.orders, t.behaviors)
+
+
 IMPUTE_CTE = """
 imputed AS (
   SELECT user_id, coalesce(CAST(age AS DOUBLE), (SELECT median(age) FROM shop_users)) AS age, gender, province, city,
@@ -212,3 +224,45 @@ WITH {BASE_CTE},
 wide AS (SELECT user_id, {', '.join(_std(c) for c in _STD_COLS)} FROM base)
 SELECT user_id, feature, value FROM (UNPIVOT wide ON {', '.join(_STD_COLS)} INTO NAME feature VALUE value)
 """
+
+USER_FEATURES_SQL = f"""
+WITH {BASE_CTE}, {TENURE_CTE}, {rfm.ALL_USERS_CTE},
+ids AS (SELECT user_id, count(DISTINCT order_id) AS n FROM shop_orders GROUP BY user_id),
+b AS (SELECT *, browse + click + favorite + cart AS actions, 0.10 * browse + 0.35 * click + 0.75 * favorite + 1.00 * cart AS engagement FROM base)
+SELECT b.user_id, b.total_spent, b.order_count, b.completed_orders, b.avg_order_amount, b.browse AS browse_count,
+       b.click AS click_count, b.favorite AS favorite_count, b.cart AS cart_count, t.recency_days AS days_since_last_order,
+       30.0 * b.order_count / greatest(t.registration_days, 30) AS order_frequency,
+       CASE WHEN ids.n >= 2 THEN 1 ELSE 0 END AS repurchase_indicator,
+       CASE WHEN b.actions > 0 THEN CAST(engagement AS DOUBLE) / b.actions ELSE 0 END AS purchase_intent,
+       CASE WHEN r.m_score <= 2 THEN 'low' WHEN r.m_score = 3 THEN 'medium' ELSE 'high' END AS consumption_level,
+       {MEMBER_SCORE_SQL} AS member_level_score
+FROM b JOIN tenure t ON t.user_id = b.user_id JOIN rfm_labels r ON r.user_id = b.user_id LEFT JOIN ids ON ids.user_id = b.user_id
+"""
+
+PRODUCT_FEATURES_SQL = f"""
+WITH o AS (
+  SELECT product_id, CAST(sum(coalesce({q.payment()}, 0)) AS DOUBLE) AS revenue, sum(coalesce(quantity, 0)) AS units,
+         count(*) FILTER (WHERE order_status IN ('已完成', '已收货')) AS completed,
+         count(*) FILTER (WHERE order_status = '已取消') AS cancelled, avg(CAST(review_score AS DOUBLE)) AS review
+  FROM shop_orders GROUP BY product_id
+),
+e AS (SELECT product_id, nullif({q.strip('user_id')}, '') AS u, {q.action()} AS a FROM user_behaviors),
+c AS (
+  SELECT product_id, count(*) FILTER (WHERE a = 'cart') AS cart, count(*) FILTER (WHERE a = 'fav') AS fav,
+         count(*) FILTER (WHERE a = 'pv') AS pv, count(*) FILTER (WHERE a = 'click') AS click,
+         count(DISTINCT CASE WHEN a = 'pv' THEN u END) AS viewers
+  FROM e GROUP BY product_id
+),
+v AS (
+  SELECT product_id, count(*) AS converted FROM (
+    SELECT product_id, u FROM e WHERE a = 'pv' AND u IS NOT NULL INTERSECT SELECT product_id, u FROM e WHERE a = 'buy' AND u IS NOT NULL
+  ) GROUP BY product_id
+)
+SELECT p.product_id, coalesce(revenue, 0) AS total_revenue, coalesce(units, 0) AS total_sales, coalesce(completed, 0) AS completed_count,
+       coalesce(cancelled, 0) AS cancel_count, coalesce(cart, 0) AS cart_count, coalesce(fav, 0) AS favorite_count,
+       coalesce(pv, 0) AS browse_count, coalesce(click, 0) AS click_count,
+       CASE WHEN viewers > 0 THEN coalesce(converted, 0) / viewers ELSE 0 END AS conversion_rate, review AS avg_review_score,
+       0.10 * coalesce(pv, 0) + 0.35 * coalesce(click, 0) + 0.75 * coalesce(fav, 0) + 1.00 * coalesce(cart, 0) AS popularity_score
+FROM shop_products p LEFT JOIN o ON o.product_id = p.product_id LEFT JOIN c ON c.product_id = p.product_id
+LEFT JOIN v ON v.product_id = p.product_id
+"""

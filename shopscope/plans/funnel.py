@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.operators import funnel as ops
-from shopscope.operators.cleaning import typed_behaviors
+from shopscope.operators.dashboard import as_log
 from shopscope.plans import sqlparts as q
 from shopscope.sources.tables import ShopTables
 
@@ -18,7 +18,7 @@ def funnel_viewers(spark: SparkSession, data_dir: str, fallback: bool = False) -
     tables = ShopTables(spark, data_dir)
     funnel = ops.funnel_viewers(tables.behavior_log)
     if fallback and funnel.first()["pv_users"] == 0:
-        return ops.funnel_viewers(typed_behaviors(tables.behaviors))
+        return ops.funnel_viewers(as_log(tables.behaviors))
     return funnel
 
 
@@ -45,7 +45,7 @@ def product_conversion_top(spark: SparkSession, data_dir: str, fallback: bool =
     tables = ShopTables(spark, data_dir)
     top = ops.product_conversion_top(ops.product_conversion_users(tables.behavior_log))
     if fallback and top.isEmpty():
-        return ops.product_conversion_top(ops.product_conversion_users(typed_behaviors(tables.behaviors)))
+        return ops.product_conversion_top(ops.product_conversion_users(as_log(tables.behaviors)))
     return top
 
 

@@ -141,7 +141,7 @@ SELECT *, CASE WHEN recency_days <= 120 AND frequency >= 3 AND monetary >= 1500
 FROM agg
 """
 
-_ALL_USERS = f"""
+ALL_USERS_CTE = f"""
 per AS (
   SELECT user_id, count(*) AS n, sum(coalesce({q.payment()}, 0)) AS spent, max(order_date) AS last FROM shop_orders GROUP BY user_id
 ),
@@ -163,4 +163,4 @@ rfm_all AS (
 rfm_labels AS (SELECT *, {_SEGMENT} AS rfm_label FROM rfm_all)
 """
 
-RFM_ALL_USERS_SQL = f"WITH {_ALL_USERS} SELECT * FROM rfm_labels"
+RFM_ALL_USERS_SQL = f"WITH {ALL_USERS_CTE} SELECT * FROM rfm_labels"

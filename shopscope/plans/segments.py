@@ -188,7 +188,7 @@ def _clip(c: str, lo: str, hi: str | None = None) -> str:
 
 
 FT_CTE = f"""
-{fsql.BASE_CTE}, {rsql._ALL_USERS},
+{fsql.BASE_CTE}, {rsql.ALL_USERS_CTE},
 ft AS (
   SELECT base.user_id, base.gender, base.city, base.member_level, rfm_labels.recency_days, base.order_count,
          {fsql._log('base.total_spent')} AS log_total_spent,
@@ -299,7 +299,7 @@ bands AS (SELECT * FROM (VALUES ('<=25', 0), ('26-35', 1), ('36-45', 2), ('46-60
 """
 
 LABELLED_CTE = f"""
-{rsql._ALL_USERS}, {PB_CTE},
+{rsql.ALL_USERS_CTE}, {PB_CTE},
 lab AS (SELECT pb.*, r.rfm_label FROM pb LEFT JOIN rfm_labels r ON r.user_id = pb.user_id)
 """
 

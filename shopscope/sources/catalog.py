@@ -1,14 +1,15 @@
-"""Catalog tables: replace a named table, read one with a CSV fallback, and
-declare external CSV tables."""
+"""Catalog tables: replace a named table, publish one over CSV files, read one
+with a CSV fallback, and declare external CSV tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from shopscope.sources.files import csv_read
+from shopscope.sources.files import CSV_OPTIONS, csv_export, csv_read
 
 
 def replace_table(df: DataFrame, name: str, comment: str | None = None) -> DataFrame:
@@ -20,15 +21,31 @@ def replace_table(df: DataFrame, name: str, comment: str | None = None) -> DataF
     and files of earlier versions stay for those who still read them. A managed
     table of the same name is refused rather than dropped with its data.
     """
-    spark = df.sparkSession
-    exists = spark.catalog.tableExists(name)
-    if exists and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table; drop it or choose another name")
-    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = new_location(df.sparkSession, name)
     df.write.parquet(path)
-    if exists:
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path, source="parquet", description=comment)
+    return _point(df, name, path, "parquet", description=comment)
+
+
+def publish_csv(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`replace_table`, but over comma-separated text files with a
+    header line, which other tools can read too. Rows come back unchanged."""
+    path = new_location(df.sparkSession, name)
+    csv_export(df, path)
+    return _point(df, name, path, "csv", **CSV_OPTIONS)
+
+
+def new_location(spark: SparkSession, name: str) -> str:
+    """A fresh folder of the warehouse for the next version of the table ``name``."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop it or choose another name")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _point(df: DataFrame, name: str, path: str, source: str, **options) -> DataFrame:
+    """Let ``name`` stand for the files at ``path``; those it stood for before stay."""
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path, source=source, schema=df.schema, **options)
     return spark.table(name)
 
 
@@ -57,11 +74,8 @@ def external_csv_table(spark: SparkSession, name: str, location: str, columns: l
     Unquoted mode splits on every comma, as plain delimited text tables do;
     ``quoted=True`` honours double quotes.
     """
-    cols = ", ".join(f"`{c}` {t}" for c, t in columns)
-    quote = '"' if quoted else ""
+    schema = ", ".join(f"`{c}` {t}" for c, t in columns)
+    options = CSV_OPTIONS if quoted else {"header": "true", "sep": ",", "quote": ""}
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING csv "
-        f"OPTIONS (header 'true', sep ',', quote '{quote}', escape '\"') LOCATION '{location}'"
-    )
+    spark.catalog.createTable(name, location, source="csv", schema=StructType.fromDDL(schema), **options)
     return spark.table(name)

@@ -1,35 +1,74 @@
-"""Relational stores over JDBC: load the shop tables and read query results."""
+"""Relational stores over JDBC: create and fill the shop's tables, read query results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StringType, TimestampNTZType
 
-# Load order that satisfies the foreign keys of the shop schema.
-LOAD_ORDER = ("shop_users", "shop_products", "shop_orders", "user_behaviors")
+from shopscope.session import write_once
+from shopscope.sources.store import StoreTable
 
 
-def jdbc_load(tables: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None, batch_size: int = 1000, partitions: int = 8, schema_only: bool = False, ddl: list[str] | None = None) -> list[str]:
-    """Append the shop tables to a relational store in foreign-key order.
+def _sql_type(kind: DataType, is_key: bool) -> str:
+    if isinstance(kind, StringType):
+        return "VARCHAR(64)" if is_key else "TEXT"
+    if isinstance(kind, DecimalType):
+        return f"DECIMAL({kind.precision},{kind.scale})"
+    return {IntegerType: "INTEGER", LongType: "BIGINT", TimestampNTZType: "TIMESTAMP(6)"}[type(kind)]
 
-    ``ddl`` statements (drop and create the schema with its keys) run once,
-    before the first table, as that connection's session init statement.
-    Inserts go in batches of ``batch_size`` rows over at most ``partitions``
-    concurrent connections.  ``schema_only`` writes no rows.  Returns the
-    names of the tables written.
+
+def create_statement(table: StoreTable) -> str:
+    """SQL that creates ``table`` with its primary key, required columns and references."""
+    required = {table.key, *table.references}
+    parts = [f"{f.name} {_sql_type(f.dataType, f.name in required)} {'NOT NULL' if f.name in required else 'NULL'}" for f in table.schema]
+    parts.append(f"PRIMARY KEY ({table.key})")
+    parts += [f"FOREIGN KEY ({column}) REFERENCES {parent} ({column})" for column, parent in table.references.items()]
+    return f"CREATE TABLE {table.name} ({', '.join(parts)})"
+
+
+class JdbcStore:
+    """A relational database behind a JDBC address, as target of
+    :func:`shopscope.sources.store.load_store`.
+
+    ``driver`` is the driver's class; ``properties`` hold user, password and the
+    like. Rows are sent in batches of ``batch_size`` over ``connections`` connections.
     """
-    props = dict(properties or {})
-    written = []
-    for i, name in enumerate(LOAD_ORDER):
-        if name not in tables:
-            continue
-        df = tables[name]
-        writer = df.limit(0) if schema_only else df.coalesce(partitions)
-        opts = {"batchsize": str(batch_size), **props}
-        if i == 0 and ddl:
-            opts["sessionInitStatement"] = ";".join(ddl)
-        writer.write.format("jdbc").options(url=url, dbtable=name, **opts).mode("append").save()
-        written.append(name)
-    return written
+
+    def __init__(
+        self, spark: SparkSession, url: str, driver: str, properties: dict[str, str] | None = None, batch_size: int = 1000, connections: int = 8
+    ):
+        self.spark = spark
+        self.url = url
+        self.driver = driver
+        self.properties = properties or {}
+        self.batch_size = batch_size
+        self.connections = connections
+
+    def execute(self, statements: list[str]) -> None:
+        """Run SQL statements one after the other over one connection."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        loader = java.lang.Thread.currentThread().getContextClassLoader()
+        connection = java.lang.Class.forName(self.driver, True, loader).getDeclaredConstructor().newInstance().connect(self.url, properties)
+        try:
+            statement = connection.createStatement()
+            for sql in statements:
+                statement.execute(sql)
+        finally:
+            connection.close()
+
+    def recreate(self, tables: tuple[StoreTable, ...]) -> None:
+        drops = [f"DROP TABLE IF EXISTS {table.name}" for table in reversed(tables)]
+        self.execute(drops + [create_statement(table) for table in tables])
+
+    def append(self, table: StoreTable, rows: DataFrame) -> DataFrame:
+        # Written first, so that the rows sent are those that later tables refer to.
+        rows = write_once(rows, f"load-{table.name}")
+        writer = rows.coalesce(self.connections).write.format("jdbc").mode("append")
+        writer.options(url=self.url, driver=self.driver, dbtable=table.name, batchsize=self.batch_size, **self.properties).save()
+        return rows
 
 
 def jdbc_query(spark: SparkSession, url: str, sql: str, properties: dict[str, str] | None = None) -> DataFrame:

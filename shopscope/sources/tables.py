@@ -8,6 +8,8 @@ so Catalyst prunes the columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from shopscope.sources.catalog import catalog_scan
 from shopscope.sources.files import csv_read
@@ -37,6 +39,26 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def first_complete(spark: SparkSession, sources: list[str], names: list[str] = tuple(SHOP_TABLES)) -> str:
+    """The first of ``sources`` that has all tables ``names`` with their columns.
+
+    A source that lacks one of them supplies none, so a run never mixes sources.
+    """
+    missing = []
+    for source in sources:
+        for name in names:
+            try:
+                columns = {c.lower() for c in read_table(spark, source, name).columns}
+            except AnalysisException:
+                columns = set()
+            if not columns.issuperset(StructType.fromDDL(SHOP_TABLES[name]).names):
+                missing.append(f"{name} in {source}")
+                break
+        else:
+            return source
+    raise ValueError(f"no source has all tables; missing are {', '.join(missing)}")
+
+
 class ShopTables:
     """Lazy handles on the raw shop tables of one source."""
 

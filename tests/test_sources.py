@@ -1,14 +1,17 @@
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopscope.operators import cleaning as cleaning_ops
-from shopscope.plans import cleaning, funnel, rfm, sales
+from shopscope.functions.columns import action_code, blank_to_null
+from shopscope.plans import cleaning, dashboard, funnel, publishing, rfm, sales
 from shopscope.sources.catalog import catalog_scan, external_csv_table, replace_table
-from shopscope.sources.files import csv_export, csv_export_file, csv_read, csv_read_positional
-from shopscope.sources.tables import SHOP_TABLES, read_table
+from shopscope.sources.files import NULL_TEXT, csv_export, csv_export_file, csv_read, csv_read_positional
+from shopscope.sources.jdbc import create_statement
+from shopscope.sources.store import STORE_TABLES
+from shopscope.sources.tables import SHOP_TABLES, first_complete, read_table
 
 
 def _write(path: str, text: str, bom: bool = False):
@@ -74,7 +77,7 @@ def test_jobs_read_parquet_csv_and_catalog_alike(spark, odd):
         assert rows.schema.simpleString() == spark.createDataFrame([], SHOP_TABLES[name]).schema.simpleString()
         csv_export(rows, f"{folder}/{name}.csv")
         replace_table(rows, f"shop_check.{name}")
-    for job in (sales.category_revenue, rfm.rfm_base, cleaning.behavior_code_map, funnel.funnel_viewers):
+    for job in (sales.category_revenue, rfm.rfm_base, cleaning.behavior_code_map, cleaning.clean_orders_job, funnel.funnel_viewers, dashboard.dashboard_refresh):
         expected = sorted(map(str, job(spark, odd).collect()))
         assert sorted(map(str, job(spark, f"csv:{folder}").collect())) == expected
         assert sorted(map(str, job(spark, "catalog:shop_check").collect())) == expected
@@ -84,7 +87,75 @@ def test_behaviour_table_stands_in_for_a_log_without_views(spark, odd, tmp_path)
     os.symlink(f"{odd}/user_behaviors.parquet", tmp_path / "user_behaviors.parquet")
     read_table(spark, odd, "behavior_log").limit(0).write.parquet(str(tmp_path / "behavior_log.parquet"))
     assert funnel.funnel_viewers(spark, str(tmp_path)).first()["pv_users"] == 0
-    viewers = cleaning_ops.typed_behaviors(read_table(spark, odd, "user_behaviors")).where("behavior_type = 'pv'")
-    assert funnel.funnel_viewers(spark, str(tmp_path), fallback=True).first()["pv_users"] == viewers.select("user_id").distinct().count()
+    views = read_table(spark, odd, "user_behaviors").where(action_code("behavior_type") == "pv")
+    viewers = views.select(blank_to_null("user_id").alias("user")).where("user IS NOT NULL").distinct().count()
+    assert funnel.funnel_viewers(spark, str(tmp_path), fallback=True).first()["pv_users"] == viewers
     assert funnel.product_conversion_top(spark, str(tmp_path)).isEmpty()
     assert funnel.product_conversion_top(spark, str(tmp_path), fallback=True).columns[-1] == "tier"
+    for name in ("shop_orders", "shop_products"):
+        os.symlink(f"{odd}/{name}.parquet", tmp_path / f"{name}.parquet")
+    facts = dashboard.dashboard_refresh(spark, str(tmp_path)).where("measure IN ('pv_users', 'conversion_rate')").collect()
+    assert [r["value"] for r in facts if r["dataset"] == "funnel"] == [viewers] and len(facts) > 1
+
+
+TEXTS = [
+    "", None, " ", "a\rb", "\r\n", "x\ny", '"', "\\", '\\"', "a,b", "\\N", '"quoted"', " lead", "trail ", "\ufeffmark", "\u3000wide\u3000",
+    "\U0001f600", "#c", "\t", '""', "null", "NaN",
+]
+
+
+@pytest.mark.parametrize("columns", ["text", "id, text, at, amount"])
+def test_csv_files_keep_every_value(spark, columns):
+    rows = [(i, text, dt.datetime(2024, 1, 2, 3, 4, 5, 100 * i + 1), None if i % 2 else i / 4) for i, text in enumerate(TEXTS)]
+    df = spark.createDataFrame(rows, "id int, text string, at timestamp_ntz, amount double").select(*columns.split(", "))
+    back = csv_read(spark, csv_export(df, tempfile.mkdtemp(prefix="csv-") + "/rows"), df.schema)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_a_text_that_stands_for_null_is_refused(spark):
+    df = spark.createDataFrame([(1, NULL_TEXT)], "id int, text string")
+    with pytest.raises(Exception, match="stands for null"):
+        csv_export(df, tempfile.mkdtemp(prefix="csv-") + "/rows")
+
+
+def same_rows(one, other):
+    return one.schema.simpleString() == other.schema.simpleString() and one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_csv_catalog_tables_hold_the_same_rows(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    spark.sql("CREATE DATABASE IF NOT EXISTS csv_shop")
+    assert same_rows(publishing.csv_catalog_tables(spark, folder, "csv_shop"), read_table(spark, folder, "shop_orders"))
+    publishing.csv_catalog_tables(spark, "catalog:csv_shop", "csv_shop")
+    for name in SHOP_TABLES:
+        assert same_rows(read_table(spark, "catalog:csv_shop", name), read_table(spark, folder, name))
+    files = read_table(spark, "catalog:csv_shop", "shop_users").inputFiles()
+    spark.sql("DROP TABLE csv_shop.shop_users")
+    assert all(os.path.exists(file.removeprefix("file://")) for file in files)
+    # One missing table moves the whole run to the next source.
+    assert first_complete(spark, ["catalog:csv_shop", "csv:/nowhere", folder]) == folder
+    assert first_complete(spark, ["catalog:csv_shop", folder], ["shop_orders"]) == "catalog:csv_shop"
+    with pytest.raises(ValueError, match="shop_users in catalog:csv_shop"):
+        first_complete(spark, ["catalog:csv_shop"])
+
+
+def test_a_second_load_leaves_the_same_rows(spark, odd):
+    first = publishing.relational_store_load(spark, odd).collect()
+    tables = [f"shop_store.{row['table_name']}" for row in first]
+    assert [spark.table(name).count() for name in tables] == [row["rows_loaded"] for row in first]
+    assert publishing.relational_store_load(spark, odd).collect() == first
+    assert [spark.table(name).count() for name in tables] == [row["rows_loaded"] for row in first]
+    orders = spark.table("shop_store.orders")
+    assert orders.join(spark.table("shop_store.users"), "user_id", "left_anti").isEmpty()
+    assert orders.select("order_id").distinct().count() == orders.count()
+    empty = publishing.relational_store_load(spark, odd, schema_only=True)
+    assert empty.agg(F.sum("rows_read")).first()[0] == 0 and all(spark.table(name).isEmpty() for name in tables)
+
+
+def test_store_tables_declare_keys_and_references():
+    statements = [create_statement(table) for table in STORE_TABLES]
+    assert statements[1].startswith("CREATE TABLE products (product_id VARCHAR(64) NOT NULL, product_name TEXT NULL")
+    assert statements[2].endswith(
+        "PRIMARY KEY (order_id), FOREIGN KEY (user_id) REFERENCES users (user_id), FOREIGN KEY (product_id) REFERENCES products (product_id))"
+    )
