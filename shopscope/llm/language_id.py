@@ -162,7 +162,8 @@ def learn_languages(
     usable = usable.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
     drawn = Window.partitionBy("lang").orderBy("draw")
     chosen = usable.select("lang", "draw").distinct().withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= texts_per_language)
-    sample = usable.join(chosen.select("lang", "draw"), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    # No more rows than the sample has.
+    sample = usable.join(F.broadcast(chosen.select("lang", "draw")), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
     rows = sample.orderBy("draw", "lang").collect()
     if not rows:
         return LanguageModel([], np.zeros((2, 1), np.float32), np.zeros((1, 0), np.float32), np.zeros(0, np.float32))

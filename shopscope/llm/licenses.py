@@ -2,9 +2,10 @@
 
 Each line of a file, with the lines of a comment joined to one, each paragraph and
 the whole text are compared with the licence templates by the cosine of sparse
-TF-IDF vectors, so a notice is found however it is wrapped. Files without a
-notice inherit from the closest ancestor directory that has a licence file. All of
-it runs as DataFrame functions.
+TF-IDF vectors, so a notice is found however it is wrapped. Most passages hold too
+many words that no template has to come close to one; they are left out before
+anything is written or shuffled. Files without a notice inherit from the closest
+ancestor directory that has a licence file. All of it runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,13 +23,6 @@ from shopscope.session import write_once
 
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|copyright|unlicense|notice)([.\-_].*)?$"
 _WORD = r"[a-z0-9]+"
-# Words found in most prose, and others that say little about whether a line is a notice.
-_PROSE = frozenset("a an and are as at be by for from in is it of on or that the this to was with".split())
-_EVERYDAY = frozenset(
-    "0 1 2 3 4 all any can copy do each either file files following form found free if kind law list may must not one "
-    "other see shall so such under use v whom without work writing you your".split()
-)
-
 # Line breaks inside a comment, with the marks that open its next line.
 _COMMENT_BREAK = r"\n[ \t]*(?:#+|//+|\*+|--+|;+|%+)[ \t]*(?=[^\s#/*;%-])"
 _PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
@@ -47,21 +41,45 @@ def _template_weights() -> tuple[dict[str, float], list[dict]]:
     return idf, vectors
 
 
-def _needed_words(vectors: list[dict], min_cosine: float) -> list[str]:
-    """Words of which any text as close as ``min_cosine`` to a template has one.
+def _may_reach(words: Column, idf: dict[str, float], unknown: float, min_cosine: float) -> Column:
+    """Whether a passage of these words can be as close as ``min_cosine`` to a template.
 
-    A text that shares only some words with a template can't be closer than the
-    length of the template's vector in those words. So for each template words may
-    be left out, common ones first, while their part stays shorter than that.
+    With T the length of its vector in template words and U that in others, its cosine is
+    at most T / sqrt(T² + U²). A word found c times weighs f(c) = (1 + ln c)² times its
+    squared idf. U is at least that of its different other words, found once each. Since
+    f is concave, k words found n times in all weigh no more than k f(n / k). This is
+    taken apart for words that many templates share, which prose is full of, and for
+    those that few have.
     """
-    needed = set()
-    for vector in vectors:
-        room = min_cosine**2
-        for word, weight in sorted(vector["weights"].items(), key=lambda x: (x[0] not in _PROSE, x[0] not in _EVERYDAY, x[1], x[0])):
-            room -= weight**2
-            if room <= 0:
-                needed.add(word)
-    return sorted(needed)
+    middle = sorted(idf.values())[len(idf) // 5]
+    frequent = [word for word, weight in idf.items() if weight <= middle]
+    rare = [word for word, weight in idf.items() if weight > middle]
+
+    def most(different: Column, found: Column, heaviest: float) -> Column:
+        different = F.greatest(different, F.lit(1))
+        return different * (1 + F.log(F.greatest(found / different, F.lit(1.0)))) ** 2 * heaviest**2
+
+    def reaches(facts: Column) -> Column:
+        # f(n / k) k grows with k, so the number of frequent words may be overstated.
+        known = most(F.least(F.lit(len(frequent)), facts["frequent"]), facts["frequent"], middle)
+        known = F.when(facts["frequent"] > 0, known).otherwise(0.0) + F.when(
+            facts["rare"] > 0, most(facts["different_rare"], facts["rare"], max(idf.values()))
+        ).otherwise(0.0)
+        least = (min_cosine - 1e-6) ** 2
+        return known * (1 - least) >= facts["others"] * unknown**2 * least
+
+    def facts(rare_words: Column, others: Column) -> Column:
+        return F.struct(
+            F.size(rare_words).alias("rare"),
+            F.size(F.array_distinct(rare_words)).alias("different_rare"),
+            F.size(F.array_distinct(others)).alias("others"),
+            (F.size(words) - F.size(rare_words) - F.size(others)).alias("frequent"),
+        )
+
+    rare_words = F.filter(words, lambda word: word.isin(rare))
+    others = F.filter(words, lambda word: ~word.isin(list(idf)))
+    # A list of one names the counts, so that each is taken once.
+    return F.exists(F.array(facts(rare_words, others)), reaches)
 
 
 def _constant(df: DataFrame, value: object, schema: str) -> DataFrame:
@@ -82,21 +100,19 @@ def license_notices(texts: DataFrame, min_cosine: float = 0.7) -> DataFrame:
     words = _constant(texts, [{"word": w, "idf": x} for w, x in idf.items()], "word: string, idf: double")
     unknown = math.log(1 + len(TEMPLATES))
 
-    candidate = rf"(?i)(?<![a-z0-9])(?:{'|'.join(_needed_words(vectors, min_cosine))})(?![a-z0-9])"
     lines = F.split(F.regexp_replace(F.concat(F.lit("\n"), "text"), _COMMENT_BREAK, " "), "\n")
-    passages = F.concat(lines, F.split("text", _PARAGRAPH_BREAK), F.array("text"))
-    # No notice stands in a text without any of the template words' stems.
+    passages = F.array_distinct(F.concat(lines, F.split("text", _PARAGRAPH_BREAK), F.array("text")))
+    bags = F.transform(passages, lambda passage: F.regexp_extract_all(F.lower(passage), F.lit(_WORD), F.lit(0)))
     found = (
-        texts.where(F.col("text").rlike(candidate))
-        .select("key", F.explode(F.array_distinct(F.filter(passages, lambda passage: passage.rlike(candidate)))).alias("passage"))
-        # A passage may be long, so its words are grouped by its hash.
-        .select("key", F.struct(F.xxhash64("passage"), F.xxhash64(F.lit(1), "passage")).alias("line"), "passage")
+        texts.select("key", F.explode(F.filter(bags, lambda bag: _may_reach(bag, idf, unknown, min_cosine))).alias("words"))
+        .where(F.size("words") > 0)
+        # Equal passages have equal hashes and are compared once.
+        .select("key", F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words")).alias("line"), "words")
     )
     found = write_once(found, "notice-lines")
-    # Notices repeat a lot: each distinct passage is compared once.
     terms = (
-        found.select("line", "passage").distinct()
-        .select("line", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), F.lit(0))).alias("word"))
+        found.groupBy("line").agg(F.first("words").alias("words"))
+        .select("line", F.explode("words").alias("word"))
         .groupBy("line", "word")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
         .join(words, "word", "left")
