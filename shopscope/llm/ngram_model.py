@@ -2,8 +2,11 @@
 
 Spark counts words and word pairs of the training texts. Tasks exchange packed
 arrays of hashes and counts, dealt out by hash so that no frequent word weighs on
-one task. The model is a set of sorted hash arrays in the shared folder, which
-workers map into memory to score texts; they hold no copy of their own.
+one task. The hashes fall into equal ranges, the shards, which are small enough to
+merge in memory. A task merges neighbouring shards one after the other and appends them
+to one file. So the model is a fixed number of sorted hash arrays in the shared folder,
+however large the corpus. Workers map them into memory to score texts; they hold no copy
+of their own.
 
 A text is a run of words that ends with an end mark, and the mark also stands
 before its first word.
@@ -15,9 +18,10 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -34,6 +38,10 @@ _RUN_TOKENS = 1 << 17
 _HELD_TOKENS = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 BLOCKS = "shard int, kind string, keys binary, others binary, counts binary"
+# Files of each of the five kinds at most. Workers keep them all open.
+_MAX_FILES = 128
+# Figures of so many neighbouring words are added up at once.
+_WORD_BLOCK = 1 << 17
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -100,37 +108,64 @@ def _token_runs(texts: pd.Series) -> Iterator[np.ndarray]:
 END_HASH = np.uint64(xxhash.xxh64_intdigest(END))
 
 
-def _save(folder: str, *arrays: np.ndarray) -> str:
-    """Writes arrays of one length to a new file and returns its path."""
-    system, inner = FileSystem.from_uri(folder)
-    system.create_dir(inner, recursive=True)
-    name = uuid.uuid4().hex
-    with system.open_output_stream(f"{inner}/{name}", compression=None) as file:
-        for array in arrays:
-            file.write(np.ascontiguousarray(array).data.cast("B") if len(array) else b"")
-    return f"{folder}/{name}"
+class _NewFile:
+    """A new file in ``folder`` that takes arrays one after the other."""
+
+    def __init__(self, folder: str):
+        system, inner = FileSystem.from_uri(folder)
+        system.create_dir(inner, recursive=True)
+        name = uuid.uuid4().hex
+        self.path = f"{folder}/{name}"
+        self._stream = system.open_output_stream(f"{inner}/{name}", compression=None)
+
+    def add(self, array: np.ndarray) -> None:
+        if len(array):
+            self._stream.write(np.ascontiguousarray(array).data.cast("B"))
+
+    def close(self) -> str:
+        self._stream.close()
+        return self.path
 
 
 @lru_cache(maxsize=None)
-def _mapped(path: str, *types: str) -> list[np.ndarray]:
-    """The arrays of a file, mapped into memory. Where the shared folder isn't
-    mounted, the file is first copied to a nameless one that goes with the process."""
+def _mapped(path: str, kind: str) -> np.ndarray:
+    """The array in a file, mapped into memory. Where the shared folder isn't mounted,
+    the file is first copied to a nameless one that goes with the process."""
     system, inner = FileSystem.from_uri(path)
+    if not system.get_file_info(inner).size:
+        return np.zeros(0, kind)
     if isinstance(system, LocalFileSystem):
-        source = inner
-    else:
-        source = tempfile.TemporaryFile()
-        with system.open_input_stream(inner, compression=None) as file:
-            while part := file.read(1 << 24):
-                source.write(part)
-        source.flush()
-    size = system.get_file_info(inner).size
-    raw = np.memmap(source, np.uint8, "r") if size else np.zeros(0, np.uint8)
-    rows, arrays, start = size // sum(np.dtype(t).itemsize for t in types), [], 0
-    for t in types:
-        arrays.append(raw[start : start + rows * np.dtype(t).itemsize].view(t))
-        start += rows * np.dtype(t).itemsize
-    return arrays
+        return np.memmap(inner, kind, "r")
+    source = tempfile.TemporaryFile()
+    with system.open_input_stream(inner, compression=None) as file:
+        while part := file.read(1 << 24):
+            source.write(part)
+    source.flush()
+    return np.memmap(source, kind, "r")
+
+
+def _one_by_one(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """The rows of each shard, from batches in the order of their shards."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        for shard, rows in batch.groupby("shard"):
+            if held and held[0]["shard"].iat[0] != shard:
+                yield int(held[0]["shard"].iat[0]), pd.concat(held)
+                held = []
+            held.append(rows)
+    if held:
+        yield int(held[0]["shard"].iat[0]), pd.concat(held)
+
+
+def _merge(blocks: DataFrame, files: int, shards_per_file: int, merge: Callable, schema: str) -> DataFrame:
+    """Calls ``merge`` with the number of each file and its (shard, rows), in order."""
+
+    def each_file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for file, shards in groupby(_one_by_one(batches), lambda item: item[0] // shards_per_file):
+            yield from merge(file, shards)
+
+    dealt = blocks.repartitionById(files, F.floor(F.col("shard") / shards_per_file).cast("int"))
+    return dealt.sortWithinPartitions("shard").mapInPandas(each_file, schema)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,13 +185,17 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 @dataclass
 class PairModel:
-    """Where the arrays of a trained model lie, and its few global figures."""
+    """Where the arrays of a trained model lie, by number of the file, and its few
+    global figures."""
 
-    words: dict[int, str]  # hashes by shard
-    starts: list[int]  # number of the first word of each shard; the last is the number of words
+    words: dict[int, str]  # hashes, ascending
+    counts: dict[int, str]
+    starts: list[int]  # number of the first word of each file; the last is the number of words
     tokens: int
-    stats: dict[int, str] = field(default_factory=dict)
-    pairs: dict[int, str] = field(default_factory=dict)
+    figures: list[str] = field(default_factory=list)
+    words_per_file: int = 1  # in figures
+    pairs: dict[int, tuple[str, str]] = field(default_factory=dict)  # hashes and counts
+    pair_files: int = 1
     pair_discounts: tuple[float, ...] = ()
     word_discounts: tuple[float, ...] = ()
     word_rest: float = 1.0
@@ -170,10 +209,10 @@ class PairModel:
         """The number of each word, or ``vocabulary`` for an unknown one."""
         distinct, back = np.unique(hashes, return_inverse=True)
         numbers = np.full(len(distinct), self.vocabulary, dtype=np.uint64)
-        for shard, members in _by_shard(_range_of(distinct, len(self.starts) - 1)):
-            if shard in self.words:
-                place, known = _find(_mapped(self.words[shard], "<u8")[0], distinct[members])
-                numbers[members[known]] = self.starts[shard] + place[known]
+        for file, members in _by_shard(_range_of(distinct, len(self.starts) - 1)):
+            if file in self.words:
+                place, known = _find(_mapped(self.words[file], "<u8"), distinct[members])
+                numbers[members[known]] = self.starts[file] + place[known]
         return numbers[back]
 
     def word_figures(self, numbers: np.ndarray) -> np.ndarray:
@@ -181,22 +220,22 @@ class PairModel:
         and more often, for each word; zeros for unknown words."""
         distinct, back = np.unique(numbers, return_inverse=True)
         figures = np.zeros((5, len(distinct)))
-        shards = np.searchsorted(self.starts, distinct, side="right") - 1
-        for shard, members in _by_shard(shards):
-            if shard in self.stats:
-                place = (distinct[members] - np.uint64(self.starts[shard])).astype(np.int64)
-                for row, column in enumerate(_mapped(self.stats[shard], *["<u8"] * 5)):
-                    figures[row, members] = column[place]
+        known = distinct[distinct < self.vocabulary].astype(np.int64)
+        for file, members in _by_shard(np.searchsorted(self.starts, known, side="right") - 1):
+            figures[0, members] = _mapped(self.counts[file], "<u8")[known[members] - self.starts[file]]
+        for file, members in _by_shard(known // self.words_per_file):
+            rows = _mapped(self.figures[file], "<u8").reshape(-1, 4)
+            figures[1:, members] = rows[known[members] % self.words_per_file].T
         return figures[:, back]
 
     def pair_counts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         keys, back = np.unique(_mix(first, second), return_inverse=True)
         counts = np.zeros(len(keys))
-        for shard, members in _by_shard(_range_of(keys, max(1, len(self.pairs)))):
-            if shard in self.pairs:
-                stored, values = _mapped(self.pairs[shard], "<u8", "<u4")
-                place, known = _find(stored, keys[members])
-                counts[members[known]] = values[place[known]]
+        for file, members in _by_shard(_range_of(keys, self.pair_files)):
+            if file in self.pairs:
+                stored, values = self.pairs[file]
+                place, known = _find(_mapped(stored, "<u8"), keys[members])
+                counts[members[known]] = _mapped(values, "<u4")[place[known]]
         return counts[back]
 
     def log_probabilities(self, before: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -300,84 +339,90 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return [int(n) for n in np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]]
 
 
-def train_pair_model(texts: DataFrame, folder: str, text_col: str = "text", shard_bytes: int = 8_000_000) -> PairModel:
+def train_pair_model(texts: DataFrame, folder: str, text_col: str = "text", shard_bytes: int = 8_000_000, max_files: int = _MAX_FILES) -> PairModel:
     """Count the texts of ``texts`` and write a model to ``folder``, which all
-    machines must share. Null and empty texts consist of an end mark alone."""
+    machines must share. Null and empty texts consist of an end mark alone.
+
+    The driver gets one row for each file. There are five kinds of files with
+    ``max_files`` each at most.
+    """
     texts = texts.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = math.ceil((size + 1) / shard_bytes)
-
-    def merge_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _sums(np.concatenate([*map(_unpack, rows["keys"])]), np.concatenate([*map(_unpack, rows["counts"])]))
-        path = _save(folder, keys)
-        return pd.DataFrame({"shard": [key[0]], "path": [path], "n": [len(keys)], "tokens": [int(counts.sum())], "counts": [_plain(counts)]})
-
-    words = write_once(
-        _count_words(texts, shards).groupBy("shard").applyInPandas(merge_words, "shard int, path string, n long, tokens long, counts binary"),
-        "word-counts",
+    files = min(max_files, math.ceil((size + 1) / shard_bytes))
+    per_file = math.ceil((size + 1) / shard_bytes / files)
+
+    def merge_words(file: int, shards: Iterator[tuple[int, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+        words, times, n, tokens = _NewFile(folder), _NewFile(folder), 0, 0
+        for _, rows in shards:
+            keys, counts = _sums(np.concatenate([*map(_unpack, rows["keys"])]), np.concatenate([*map(_unpack, rows["counts"])]))
+            words.add(keys)
+            times.add(counts.astype("<u8"))
+            n, tokens = n + len(keys), tokens + int(counts.sum())
+        yield pd.DataFrame({"file": [file], "words": [words.close()], "counts": [times.close()], "n": [n], "tokens": [tokens]})
+
+    counted = _merge(
+        _count_words(texts, files * per_file), files, per_file, merge_words, "file int, words string, counts string, n long, tokens long"
     )
-    # One short row for each shard.
-    found = {row["shard"]: row for row in words.drop("counts").collect()}
-    starts = np.cumsum([0, *(found[i]["n"] if i in found else 0 for i in range(shards))]).tolist()
-    model = PairModel({i: row["path"] for i, row in found.items()}, starts, sum(row["tokens"] for row in found.values()))
-
-    def merge_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        first = np.concatenate([*map(_unpack, rows["keys"])])
-        second, times = (np.concatenate([*map(_unplain, rows[name])]) for name in ("others", "counts"))
-        hashes = _mix(first, second)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        start = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        times = np.add.reduceat(times[order], start)
-        first, second = first[order][start], second[order][start]
-        path = _save(folder, hashes[start], np.minimum(times, 2**32 - 1).astype("<u4"))
-        out = [(-1, path, np.array([key[0]]), np.array(_counts_of_counts(times)))]
-        for kind, numbers in (
-            ("continued", second), ("once", first[times == 1]), ("twice", first[times == 2]), ("more", first[times > 2])
-        ):
-            numbers, times_seen = np.unique(numbers, return_counts=True)
-            cuts = np.searchsorted(numbers, starts)
-            out += [(i, kind, numbers[a:b], times_seen[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return pd.DataFrame(
-            [(shard, kind, _pack(keys), None, _plain(counts)) for shard, kind, keys, counts in out],
-            columns=["shard", "kind", "keys", "others", "counts"],
-        )
-
-    figures = write_once(
-        _count_pairs(texts, model, shards).groupBy("shard").applyInPandas(merge_pairs, BLOCKS), "pair-figures"
+    found = {row["file"]: row for row in write_once(counted, "word-files").collect()}
+    starts = np.cumsum([0, *(found[i]["n"] if i in found else 0 for i in range(files))]).tolist()
+    model = PairModel(
+        {i: row["words"] for i, row in found.items()}, {i: row["counts"] for i, row in found.items()}, starts,
+        sum(row["tokens"] for row in found.values()), pair_files=files,
     )
-    made = figures.where("shard = -1").collect()
-    model.pairs = {int(_unpack(row["keys"])[0]): row["kind"] for row in made}
-    # A shard without pairs still counts when a hash is assigned to its range.
-    for shard in range(shards):
-        if made and shard not in model.pairs:
-            model.pairs[shard] = _save(folder, np.zeros(0, "<u8"), np.zeros(0, "<u4"))
+    blocks = np.arange(0, starts[-1] + _WORD_BLOCK, _WORD_BLOCK)
+
+    def merge_pairs(file: int, shards: Iterator[tuple[int, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+        columns = ["shard", "kind", "keys", "others", "counts"]
+        hashed, counts, counts_of_counts = _NewFile(folder), _NewFile(folder), np.zeros(4, np.int64)
+        for _, rows in shards:
+            first = np.concatenate([*map(_unpack, rows["keys"])])
+            second, times = (np.concatenate([*map(_unplain, rows[name])]) for name in ("others", "counts"))
+            hashes = _mix(first, second)
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            start = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            times = np.add.reduceat(times[order], start)
+            first, second = first[order][start], second[order][start]
+            hashed.add(hashes[start])
+            counts.add(np.minimum(times, 2**32 - 1).astype("<u4"))
+            counts_of_counts += _counts_of_counts(times)
+            out = []
+            for kind, numbers in (
+                ("continued", second), ("once", first[times == 1]), ("twice", first[times == 2]), ("more", first[times > 2])
+            ):
+                numbers, times_seen = np.unique(numbers, return_counts=True)
+                cuts = np.searchsorted(numbers, blocks)
+                out += [(i, kind, _pack(numbers[a:b]), None, _plain(times_seen[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            yield pd.DataFrame(out, columns=columns)
+        places = [path.encode() for path in (hashed.close(), counts.close())]
+        yield pd.DataFrame([(-1 - file, "file", *places, _plain(counts_of_counts))], columns=columns)
+
+    figures = write_once(_merge(_count_pairs(texts, model, files * per_file), files, per_file, merge_pairs, BLOCKS), "pair-figures")
+    made = figures.where("shard < 0").collect()
+    model.pairs = {-1 - row["shard"]: (row["keys"].decode(), row["others"].decode()) for row in made}
     model.pair_discounts = _discounts([int(sum(n)) for n in zip(*(_unplain(row["counts"]) for row in made))] or [0])
 
-    def merge_figures(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        low, high = starts[key[0]], starts[key[0] + 1]
-        sums = {kind: np.zeros(high - low, np.uint64) for kind in ("count", "continued", "once", "twice", "more")}
-        for kind, keys, counts in zip(rows["kind"], rows["keys"], rows["counts"]):
-            place = slice(None) if kind == "count" else (_unpack(keys) - np.uint64(low)).astype(np.int64)
-            sums[kind][place] += _unplain(counts)
-        continued = sums["continued"]
-        ends = [int((continued == 1).sum()), int((continued == 2).sum()), int((continued > 2).sum())]
-        return pd.DataFrame(
-            {
-                "shard": [key[0]],
-                "path": [_save(folder, *sums.values())],
-                "types": [int(continued.sum())],
-                "n": [_counts_of_counts(continued) + ends],
-            }
-        )
-
-    counted = words.select("shard", F.lit("count").alias("kind"), F.lit(None).cast("binary").alias("keys"), F.lit(None).cast("binary").alias("others"), "counts")
-    done = (
-        figures.where("shard >= 0").union(counted).groupBy("shard")
-        .applyInPandas(merge_figures, "shard int, path string, types long, n array<long>")
-    )
-    rows = write_once(done, "word-figures").collect()
-    model.stats = {row["shard"]: row["path"] for row in rows}
+    figure_files = min(max_files, len(blocks) - 1) or 1
+    blocks_per_file = math.ceil((len(blocks) - 1) / figure_files) or 1
+    model.words_per_file = blocks_per_file * _WORD_BLOCK
+
+    def merge_figures(file: int, shards: Iterator[tuple[int, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+        out, types, n = _NewFile(folder), 0, np.zeros(7, np.int64)
+        # Each word follows another, so no block is missing.
+        for block, rows in shards:
+            low = block * _WORD_BLOCK
+            sums = {kind: np.zeros(min(_WORD_BLOCK, starts[-1] - low), np.uint64) for kind in ("continued", "once", "twice", "more")}
+            for kind, keys, counts in zip(rows["kind"], rows["keys"], rows["counts"]):
+                sums[kind][(_unpack(keys) - np.uint64(low)).astype(np.int64)] += _unplain(counts)
+            out.add(np.stack([*sums.values()], 1))
+            continued = sums["continued"]
+            types += int(continued.sum())
+            n += [*_counts_of_counts(continued), (continued == 1).sum(), (continued == 2).sum(), (continued > 2).sum()]
+        yield pd.DataFrame({"file": [file], "path": [out.close()], "types": [types], "n": [n.tolist()]})
+
+    done = _merge(figures.where("shard >= 0"), figure_files, blocks_per_file, merge_figures, "file int, path string, types long, n array<long>")
+    rows = sorted(write_once(done, "word-figures").collect())
+    model.figures = [row["path"] for row in rows]
     model.pair_types = sum(row["types"] for row in rows)
     n = [sum(column) for column in zip(*(row["n"] for row in rows))] or [0] * 7
     model.word_discounts = _discounts(n[:4])
