@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from shopscope.functions.columns import action_code, payment, strip_ws
-from shopscope.functions.labels import UNMATCHED_CATEGORY, UNNAMED_CATEGORY
+from shopscope.functions.labels import REFUNDED_STATUS, UNMATCHED_CATEGORY, UNNAMED_CATEGORY
 
 
 def _dec(p: int, s: int = 2) -> DecimalType:
@@ -262,3 +262,38 @@ def behavior_volume_vs_spend(behaviors: DataFrame, orders: DataFrame, n: int = 1
         "behavior_total",
         (F.col("browse_count") + F.col("click_count") + F.col("favorite_count") + F.col("cart_count")).cast("bigint"),
     )
+
+
+def sales_rollup(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, buyers, units, revenue and refunds by month, province and category, with
+    all subtotals and the grand total.
+
+    ``by_month``, ``by_province`` and ``by_category`` tell a subtotal, whose column is
+    null, from the group of orders where it is unknown. Copies of an order count once.
+    """
+    paid = F.coalesce(payment(), F.lit(0))
+    single = orders.dropDuplicates(["order_id"]).select(
+        F.date_format("order_date", "yyyy-MM").alias("month"),
+        strip_ws("user_id").alias("user_id"),
+        strip_ws("product_id").alias("product_id"),
+        F.coalesce("quantity", F.lit(0)).alias("units"),
+        paid.alias("revenue"),
+        F.when(F.col("order_status") == REFUNDED_STATUS, paid).otherwise(F.lit(0)).alias("refunded"),
+    )
+    measures = ["orders", "units", "revenue", "refunded"]
+    sums = [F.sum(c).alias(c) for c in measures]
+    # Frequent buyers and products shrink to a few rows before they meet their tables.
+    bought = single.groupBy("month", "user_id", "product_id").agg(F.count("*").alias("orders"), *sums[1:])
+    placed = bought.join(users.select("user_id", "province"), "user_id", "left").join(products.select("product_id", "category"), "product_id", "left")
+    buyer = F.when(F.col("user_id") != "", F.col("user_id")).alias("buyer")
+    cells = placed.groupBy("month", "province", "category", buyer).agg(*sums)
+    columns = ["month", "province", "category"]
+    # Each buyer has one row in each subtotal, so counting rows counts buyers.
+    sets = [[c for k, c in enumerate(columns) if chosen >> k & 1] + ["buyer"] for chosen in range(8)]
+    flags = [(F.grouping(c) == 0).alias(f"by_{c}") for c in columns]
+    subtotals = cells.groupingSets(sets, *columns, "buyer").agg(*flags, *sums)
+    by = [f"by_{c}" for c in columns]
+    whole = subtotals.groupBy(*by, *columns).agg(F.count("buyer").alias("buyers"), *sums)
+    return whole.select(
+        *by, *columns, "orders", "buyers", "units", *[F.col(c).cast("decimal(22,2)").alias(c) for c in ("revenue", "refunded")]
+    )

@@ -1,4 +1,5 @@
-"""Behaviour over time: visits to the shop and buyers who come back."""
+"""Behaviour over time: visits to the shop, what leads to a purchase, carts left behind
+and buyers who come back."""
 
 from __future__ import annotations
 
@@ -76,3 +77,63 @@ def repurchase_cohorts(orders: DataFrame) -> DataFrame:
         active.alias("active_buyers"),
         (active / F.col("cohort_size")).alias("retention"),
     )
+
+
+CONTACTS = ("pv", "click", "fav", "cart")
+
+
+def purchase_paths(clean: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """For every purchase, the user's contacts with the product since their last
+    purchase of it, at most ``lookback_days`` back: how many, the first and the last.
+
+    Contacts at the very time of a purchase don't count. Of several at the same time,
+    the action that sorts first is named.
+    """
+    pair = ["user_id", "product_id"]
+    timed = clean.where(F.col("behavior_time").isNotNull())
+    contact = F.when(F.col("behavior_type").isin(*CONTACTS), F.col("behavior_type"))
+    moments = timed.groupBy(*pair, "behavior_time").agg(
+        F.bool_or(F.coalesce(F.col("behavior_type") == "buy", F.lit(False))).alias("buys"),
+        F.count(contact).alias("contacts"),
+        F.min(contact).alias("action"),
+    )
+    # Backwards in time, the last purchase seen is the next one to come.
+    backwards = Window.partitionBy(*pair).orderBy(F.desc("behavior_time")).rowsBetween(Window.unboundedPreceding, 0)
+    bought_at = F.last(F.when(F.col("buys"), F.col("behavior_time")), ignorenulls=True).over(backwards)
+    recent = F.col("behavior_time") >= F.col("bought_at") - F.make_dt_interval(F.lit(lookback_days))
+    paths = (
+        moments.withColumn("bought_at", bought_at)
+        .where(~F.col("buys") & (F.col("contacts") > 0) & recent)
+        .groupBy(*pair, "bought_at")
+        .agg(
+            F.sum("contacts").alias("contacts"),
+            F.min("behavior_time").alias("first_contact"),
+            F.min_by("action", "behavior_time").alias("first_action"),
+            F.max_by("action", "behavior_time").alias("last_action"),
+        )
+    )
+    purchases = timed.where("behavior_type = 'buy'").select("behavior_id", *pair, F.col("behavior_time").alias("bought_at"))
+    return purchases.join(paths, [*pair, "bought_at"], "left").select(
+        "behavior_id", *pair, "bought_at", F.coalesce("contacts", F.lit(0)).alias("contacts"), "first_contact", "first_action", "last_action"
+    )
+
+
+def abandoned_carts(clean: DataFrame, purchases: DataFrame, wait_hours: int = 24) -> DataFrame:
+    """Products that users put into the cart and haven't bought since.
+
+    ``purchases`` (user_id, product_id, order_date) are orders; the action ``buy``
+    counts too. A cart younger than ``wait_hours`` at the latest action of all is left out.
+    """
+    pair = ["user_id", "product_id"]
+    timed = clean.where(F.col("behavior_time").isNotNull())
+    latest = timed.agg(F.max("behavior_time")).scalar()
+    action = F.col("behavior_type")
+    ordered = purchases.select(*pair, F.lit("buy").alias("behavior_type"), F.col("order_date").alias("behavior_time"))
+    carts = timed.where(action.isin("cart", "buy")).select(*ordered.columns).unionByName(ordered).groupBy(*pair).agg(
+        F.max(F.when(action == "cart", F.col("behavior_time"))).alias("carted_at"),
+        F.count_if(action == "cart").alias("cart_events"),
+        F.max(F.when(action == "buy", F.col("behavior_time"))).alias("bought_at"),
+    )
+    waiting = F.col("carted_at") <= latest - F.make_dt_interval(F.lit(0), F.lit(wait_hours))
+    left = F.col("bought_at").isNull() | (F.col("bought_at") < F.col("carted_at"))
+    return carts.where(F.col("carted_at").isNotNull() & waiting & left).drop("bought_at")

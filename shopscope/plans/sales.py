@@ -69,6 +69,12 @@ def behavior_volume_vs_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.behavior_volume_vs_spend(t.behaviors, t.orders)
 
 
+def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, province and category with all subtotals."""
+    t = ShopTables(spark, data_dir)
+    return ops.sales_rollup(t.orders, t.users, t.products)
+
+
 _CATEGORY_GROUPS = f"""
 SELECT p.category, count(*) AS order_cnt, CAST(sum(o.pay) AS DECIMAL(22,2)) AS revenue
 FROM (SELECT product_id, {q.payment()} AS pay FROM shop_orders) o
@@ -183,3 +189,16 @@ BEHAVIOR_VOLUME_VS_SPEND_SQL = f"""
 SELECT *, browse_count + click_count + favorite_count + cart_count AS behavior_total
 FROM ({_USER_BEHAVIOR_TO_ORDER} LIMIT 12)
 """
+
+SALES_ROLLUP_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+j AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, u.province, p.category, nullif({q.strip('o.user_id')}, '') AS buyer,
+         coalesce(quantity, 0) AS units, coalesce({q.payment()}, 0) AS pay, order_status
+  FROM o LEFT JOIN shop_users u ON u.user_id = {q.strip('o.user_id')} LEFT JOIN shop_products p ON p.product_id = {q.strip('o.product_id')}
+)
+SELECT grouping(month) = 0 AS by_month, grouping(province) = 0 AS by_province, grouping(category) = 0 AS by_category,
+       month, province, category, count(*) AS orders, count(DISTINCT buyer) AS buyers, sum(units) AS units,
+       sum(pay) AS revenue, coalesce(sum(pay) FILTER (WHERE order_status = '已退款'), 0) AS refunded
+FROM j GROUP BY CUBE (month, province, category)
+"""

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopscope.functions.columns import action_code, event_time, log_action, strip_ws
+from shopscope.functions.columns import action_code, blank_to_null, event_time, log_action, strip_ws
+from shopscope.operators import visits
 from shopscope.operators.funnel import STAGES, funnel_from_flags
 from shopscope.plans import cleaning as csql
 from shopscope.plans import funnel as fsql
+from shopscope.plans import sqlparts as q
 from shopscope.plans import traffic as tsql
 from shopscope.session import new_work_dir
 from shopscope.sources.clean_table import CleanBehaviorTable
@@ -112,6 +114,22 @@ def start_clean_behaviors(raw: DataFrame, table: CleanBehaviorTable, checkpoint:
     return writer.start()
 
 
+def start_purchases(orders: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Start keeping the latest order of each user and product per micro-batch.
+
+    Readers take the latest of all, so a batch that is written twice changes nothing.
+    """
+    user, product = blank_to_null("user_id").alias("user_id"), blank_to_null("product_id").alias("product_id")
+    known = orders.select(user, product, "order_date").dropna()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("user_id", "product_id").agg(F.max("order_date").alias("order_date")).write.mode("append").parquet(sink)
+
+    writer = known.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer
+    return writer.start()
+
+
 def _source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -138,8 +156,35 @@ def behavior_stream_clean(spark: SparkSession, data_dir: str, work_dir: str | No
     return table.read()
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str, work_dir: str | None = None, wait_hours: int = 24) -> DataFrame:
+    """Carts left without buying, kept current from actions and orders read as streams.
+
+    With the ``work_dir`` of an earlier run, only new files are read.
+    """
+    work = work_dir or new_work_dir(spark, "cart-stream")
+    table = CleanBehaviorTable(spark, f"{work}/actions")
+    actions = start_clean_behaviors(table_stream(spark, _source(data_dir, "user_behaviors")), table, f"{work}/action-checkpoint")
+    orders = start_purchases(table_stream(spark, _source(data_dir, "shop_orders")), f"{work}/purchases", f"{work}/order-checkpoint")
+    _run(actions)
+    _run(orders)
+    return visits.abandoned_carts(table.read(), spark.read.parquet(f"{work}/purchases"), wait_hours)
+
+
 # After the whole table has streamed through, each job equals its batch
 # counterpart, so the batch reference SQL states its result.
 TRAFFIC_STREAM_DAILY_SQL = tsql.DAILY_PV_UV_SQL
 FUNNEL_STREAM_VIEWERS_SQL = fsql.FUNNEL_VIEWERS_SQL
 BEHAVIOR_STREAM_CLEAN_SQL = csql.CLEAN_BEHAVIORS_JOB_SQL
+
+ABANDONED_CARTS_SQL = f"""
+WITH {csql.CLEAN_BEHAVIORS_CTE},
+e AS (SELECT * FROM clean WHERE behavior_time IS NOT NULL),
+c AS (SELECT user_id, product_id, max(behavior_time) AS carted_at, count(*) AS cart_events FROM e WHERE behavior_type = 'cart' GROUP BY 1, 2)
+SELECT * FROM c
+WHERE carted_at <= (SELECT max(behavior_time) FROM e) - INTERVAL 24 HOUR
+  AND NOT EXISTS (SELECT 1 FROM e WHERE behavior_type = 'buy' AND e.user_id = c.user_id AND e.product_id = c.product_id AND behavior_time >= carted_at)
+  AND NOT EXISTS (
+    SELECT 1 FROM shop_orders o
+    WHERE {q.strip('o.user_id')} = c.user_id AND {q.strip('o.product_id')} = c.product_id AND order_date >= carted_at
+  )
+"""

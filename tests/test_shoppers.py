@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators import baskets, visits
-from shopscope.plans import dashboard, features, publishing, shoppers
+from shopscope.plans import dashboard, features, publishing, sales, shoppers
+from shopscope.streaming import jobs
 from tests.oracle import assert_same
 
 CASES = [
     (shoppers.user_sessions, shoppers.USER_SESSIONS_SQL),
     (shoppers.repurchase_cohorts, shoppers.REPURCHASE_COHORTS_SQL),
     (shoppers.products_bought_together, shoppers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (shoppers.purchase_paths, shoppers.PURCHASE_PATHS_SQL),
+    (shoppers.review_phrases, shoppers.REVIEW_PHRASES_SQL),
+    (sales.sales_rollup, sales.SALES_ROLLUP_SQL),
+    (jobs.abandoned_carts, jobs.ABANDONED_CARTS_SQL),
     (features.user_features, features.USER_FEATURES_SQL),
     (features.product_features, features.PRODUCT_FEATURES_SQL),
     (dashboard.dashboard_refresh, dashboard.DASHBOARD_REFRESH_SQL),
