@@ -5,8 +5,9 @@ different tasks encode. What a chunk needs to know of the others is the piece th
 lies across its borders. Each chunk first gives a transfer matrix over the pieces
 possible at its two borders: 0 where a valid run of pieces leads from one to the
 other, minus infinity elsewhere. Max-plus products of these matrices are
-associative and fix the piece at every border, and each chunk is then traced back
-by itself.
+associative, so tasks multiply the matrices of neighbouring chunks first, and the few
+products of a text fix the pieces at the borders of these groups. Each group then fixes
+its inner borders, and each chunk is traced back by itself.
 
 A run of pieces is what byte-pair merging makes of a text exactly if merging
 leaves each two neighbours as they are, so the result equals the library's.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -171,19 +172,29 @@ def _scanner(model: bytes, cache: dict = {}) -> PieceScanner:
     return cache[model]
 
 
-def _choose_borders(matrices: list[np.ndarray]) -> list[int]:
-    """The piece at each border, from max-plus products from both ends."""
-    times = lambda a, b: (a[:, :, None] + b[None, :, :]).max(axis=1)
-    ahead = [np.zeros((1, 1))]
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Max-plus product."""
+    return (a[:, :, None] + b[None, :, :]).max(axis=1)
+
+
+def _choose_borders(matrices: list[np.ndarray], origin: int = 0, goal: int | None = None) -> list[int]:
+    """The piece at each border, from ``origin`` to ``goal`` or any piece at the end."""
+    only = lambda size, place: np.where(np.arange(size) == place, 0.0, -np.inf)
+    ahead = [only(len(matrices[0]), origin)[None, :]]
     for matrix in matrices:
-        ahead.append(times(ahead[-1], matrix))
-    behind = [np.zeros((matrices[-1].shape[1], 1))]
+        ahead.append(_times(ahead[-1], matrix))
+    width = matrices[-1].shape[1]
+    behind = [(np.zeros(width) if goal is None else only(width, goal))[:, None]]
     for matrix in reversed(matrices):
-        behind.append(times(matrix, behind[-1]))
+        behind.append(_times(matrix, behind[-1]))
     return [int(np.argmax(a[0] + b[:, 0])) for a, b in zip(ahead, reversed(behind))]
 
 
-def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
+def _matrices(rows: pd.DataFrame) -> list[np.ndarray]:
+    return [np.reshape(matrix, (-1, width)) for matrix, width in zip(rows["matrix"], rows["width"])]
+
+
+def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int, group_chunks: int) -> DataFrame:
     """(key, ids) for the distinct rows (key, text) of ``giants``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,9 +224,18 @@ def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFra
                 }
             )
 
+    def multiply(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        product = reduce(_times, _matrices(rows.sort_values("number")))
+        return pd.DataFrame({"key": key[0], "group": key[1], "width": product.shape[1], "matrix": [product.ravel()]})
+
     def combine(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("group")
+        borders = _choose_borders(_matrices(rows))
+        return pd.DataFrame({"key": key[0], "group": rows["group"], "first": borders[:-1], "last": borders[1:]})
+
+    def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("number")
-        borders = _choose_borders([np.reshape(m, (-1, w)) for m, w in zip(rows["matrix"], rows["width"])])
+        borders = _choose_borders(_matrices(rows), int(rows["first"].iat[0]), int(rows["last"].iat[0]))
         return pd.DataFrame({"key": key[0], "number": rows["number"], "origin": borders[:-1], "goal": borders[1:]})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,11 +253,17 @@ def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFra
         .repartition("key", "number"),
         "text-chunks",
     )
-    # A string has at most 2 GiB, so the matrices of one text stay below 100 MB.
-    borders = (
+    matrices = write_once(
         parts.mapInPandas(transfer, "key string, number int, width int, matrix array<double>")
-        .groupBy("key")
-        .applyInPandas(combine, "key string, number int, origin int, goal int")
+        .withColumn("group", F.floor(F.col("number") / group_chunks).cast("int")),
+        "transfer-matrices",
+    )
+    # A string has at most 2 GiB, so a text has a few hundred products.
+    products = matrices.groupBy("key", "group").applyInPandas(multiply, "key string, group int, width int, matrix array<double>")
+    outer = products.groupBy("key").applyInPandas(combine, "key string, group int, first int, last int")
+    borders = (
+        matrices.join(outer, ["key", "group"]).groupBy("key", "group")
+        .applyInPandas(settle, "key string, number int, origin int, goal int")
     )
     return (
         parts.join(borders, ["key", "number"])
@@ -254,12 +280,14 @@ def encode_texts(
     output: str = "piece_ids",
     restored: str = "restored",
     chunk_chars: int = 65_536,
+    group_chunks: int = 64,
 ) -> DataFrame:
     """``docs`` with the piece ids of each text in ``output``, and in ``restored``
     whether decoding them gives the text again.
 
     Texts longer than ``chunk_chars`` are encoded in chunks by several tasks, with
-    the ids that the library gives for the whole. A null or empty text has no
+    the ids that the library gives for the whole; a task combines the matrices of
+    ``group_chunks`` of them. A null or empty text has no
     ids and counts as restored. A text that itself holds the space mark U+2581
     decodes to a space in its place. Repeated rows get equal ids. Other columns
     pass through; columns already named ``output`` or ``restored`` are replaced.
@@ -285,7 +313,7 @@ def encode_texts(
     text_key = F.concat_ws("-", F.hex(F.xxhash64(text_col)), F.hex(F.xxhash64(F.lit(1), text_col)), F.length(text_col))
     giants = docs.where(is_giant).withColumn(key, text_key)
     encoded = _encode_giants(
-        giants.select(F.col(key).alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"]), model, chunk_chars
+        giants.select(F.col(key).alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"]), model, chunk_chars, group_chunks
     )
     # Only the giants take part in a join; the other texts stay where they are read.
     joined = decode_ids(
