@@ -148,7 +148,11 @@ def contamination_report(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that aren't contaminated, with their columns."""
+    """The rows of ``docs`` that aren't contaminated, with their columns.
+
+    Null and empty texts stay, and so do all rows if there are no items. Repeated rows
+    stay or go together, and no rows give none.
+    """
     verdict = "__contamination_verdict"
     report = contamination_report(docs, items, id_col, text_col, output=verdict)
     return report.where(~F.col(f"{verdict}.contaminated")).drop(verdict)

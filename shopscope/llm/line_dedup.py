@@ -106,7 +106,11 @@ def drop_shared_lines(
 
 
 def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with its texts freed of shared lines and no further column."""
+    """``docs`` with its texts freed of shared lines and no further column.
+
+    Every row stays, repeated ones too, and no rows give none. A null text becomes an
+    empty one.
+    """
     counts = "__line_counts"
     return drop_shared_lines(docs, id_col, text_col, output=counts).drop(counts)
 

@@ -345,7 +345,10 @@ def default_model() -> str:
 
 
 def encode_and_verify(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, piece_ids, n_pieces, restored) of each row of ``docs``."""
+    """(id, piece_ids, n_pieces, restored) of each row of ``docs``, repeated ones too.
+
+    Null and empty texts have no pieces and count as restored; no rows give none.
+    """
     encoded = encode_texts(docs.select(F.col(id_col), F.col(text_col).alias("text")), model_file)
     return encoded.select(id_col, "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "restored")
 

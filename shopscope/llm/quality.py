@@ -130,7 +130,11 @@ def quality_report(
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass the quality rules, with their columns."""
+    """The rows of ``docs`` that pass the quality rules, with their columns.
+
+    Null and empty texts don't pass. Repeated rows pass or go together, and no rows
+    give none.
+    """
     verdict = "__quality_verdict"
     return quality_report(docs, text_col, verdict).where(F.col(f"{verdict}.kept")).drop(verdict)
 
