@@ -1,4 +1,8 @@
-"""Turns the raw documents of a folder into checked token ids, stage by stage."""
+"""Turns the raw documents of a folder into checked token ids, stage by stage.
+
+Documents with a null or empty text are too short for the first stage. Of repeated rows
+one stays, from the near-duplicate stage on. A table without rows gives one without rows.
+"""
 
 from __future__ import annotations
 

@@ -51,7 +51,7 @@ def dashboard_datasets(behaviors: DataFrame, orders: DataFrame, products: DataFr
     segments = rfm.rfm_segments(rfm.rfm_scores_quantile(rfm.rfm_base(orders)))
     datasets = [
         _facts(traffic.daily_of_hours(visits), "daily", "d"),
-        _facts(visits.groupBy("hr").agg(F.sum("pv").alias("pv")), "hourly", "hr"),
+        _facts(traffic.hourly_of_hours(visits), "hourly", "hr"),
         _facts(visits.groupBy("weekday", "hr").agg(F.sum("pv").alias("cnt")), "heatmap", "weekday", "hr"),
         _facts(sales.category_revenue(orders, products), "category", "category"),
         _facts(viewers, "funnel"),

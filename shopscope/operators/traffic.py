@@ -72,6 +72,11 @@ def daily_of_hours(hours: DataFrame) -> DataFrame:
     return per_user.groupBy("d").agg(F.sum("pv").alias("pv"), F.count("user").alias("uv"))
 
 
+def hourly_of_hours(hours: DataFrame) -> DataFrame:
+    """:func:`hourly_pv` from :func:`views_by_hour`."""
+    return hours.groupBy("hr").agg(F.sum("pv").alias("pv"))
+
+
 def hourly_pv(raw: DataFrame) -> DataFrame:
     """Views per hour of the day, observed hours only."""
     return _views(raw).groupBy(F.hour("t").cast("int").alias("hr")).agg(F.count(F.lit(1)).alias("pv"))

@@ -22,16 +22,18 @@ from shopscope.session import write_once
 def dashboard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak traffic, top category, conversion, best product, largest segment and a data check."""
     t = ShopTables(spark, data_dir)
-    log = t.behavior_log
+    # Both traffic facts come from one pass over the behaviours, and funnel, stage reach
+    # and conversion from one over the log.
+    visits = write_once(tr.views_by_hour(t.behaviors), "dashboard-views")
+    pairs = write_once(fu.pair_stage_flags(t.behavior_log), "dashboard-flags")
+    flags = fu.user_flags_of_pairs(pairs).transform(write_once)
     segments = rf.rfm_segments(rf.rfm_scores_quantile(rf.rfm_base(t.orders)))
-    # The viewer funnel and the stage reach share one row of flags per user.
-    flags = fu.user_stage_flags(log).transform(write_once)
     return hl.dashboard_highlights(
-        daily=tr.daily_pv_uv(t.behaviors),
-        hourly=tr.hourly_pv(t.behaviors),
+        daily=tr.daily_of_hours(visits),
+        hourly=tr.hourly_of_hours(visits),
         categories=sa.category_revenue(t.orders, t.products),
         funnel=fu.funnel_from_flags(flags),
-        conversion_top=fu.product_conversion_top(fu.product_conversion_users(log)),
+        conversion_top=fu.product_conversion_top(fu.conversion_of_pairs(pairs)),
         segment_counts=rf.rfm_segment_counts(segments),
         stage_reach=fu.stage_reach_from_flags(flags),
     )

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Folders for intermediate results that this process made.
+_made: list[str] = []
+
 
 def build_session(app_name: str = "shopscope", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
@@ -53,7 +56,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused sub-folder of the checkpoint folder for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession) -> None:
+    """Remove the folders of intermediate results that this process has made so far.
+
+    Results that were returned as frames are read from them, so save those first.
+    Folders of other jobs under the same root stay.
+    """
+    while _made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def write_once(df: DataFrame, purpose: str = "kept") -> DataFrame:

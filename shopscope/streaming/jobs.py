@@ -86,6 +86,19 @@ def daily_traffic_from_snapshots(spark: SparkSession, sink: str) -> DataFrame:
     return per_key.groupBy("d").agg(F.sum("views").cast("bigint").alias("pv"), F.count("user").alias("uv"))
 
 
+def compact_daily_traffic(spark: SparkSession, sink: str, path: str) -> None:
+    """Add up the partial counts in ``sink`` into the new folder ``path``, to which the
+    stream can write from its next start on.
+
+    The last batch stays as it is: should the stream write it again, readers still
+    recognise it.
+    """
+    rows = spark.read.parquet(sink).distinct()
+    last = rows.agg(F.max("batch_id")).scalar()
+    older = rows.where(F.col("batch_id") < last).groupBy("d", "user").agg(F.sum("views").alias("views"))
+    older.withColumn("batch_id", F.lit(-1).cast("long")).unionByName(rows.where(F.col("batch_id") == last)).write.parquet(path)
+
+
 def start_funnel_flags(log: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Start keeping per-user stage flags of the behaviour log."""
     a = log_action("behavior_type")
@@ -101,6 +114,12 @@ def start_funnel_flags(log: DataFrame, sink: str, checkpoint: str, once: bool =
     return writer.start()
 
 
+def compact_funnel_flags(spark: SparkSession, sink: str, path: str) -> None:
+    """Keep one row per user of the snapshots in ``sink`` in the new folder ``path``, to
+    which the stream can write from its next start on."""
+    spark.read.parquet(sink).groupBy("user_id").agg(*[F.max(s).alias(s) for s in STAGES]).write.parquet(path)
+
+
 def funnel_from_snapshots(spark: SparkSession, sink: str) -> DataFrame:
     """Viewer funnel from the per-user flag snapshots."""
     flags = spark.read.parquet(sink).groupBy("user_id").agg(*[(F.max(s) > 0).alias(s) for s in STAGES])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.columns import action_code, blank_to_null
 from shopscope.plans import cleaning, dashboard, funnel, publishing, rfm, sales
+from shopscope.session import checkpoint_root, remove_work_dirs, write_once
 from shopscope.sources.catalog import catalog_scan, external_csv_table, replace_table
 from shopscope.sources.files import NULL_TEXT, csv_export, csv_export_file, csv_read, csv_read_positional
 from shopscope.sources.jdbc import create_statement
@@ -159,3 +160,13 @@ def test_store_tables_declare_keys_and_references():
     assert statements[2].endswith(
         "PRIMARY KEY (order_id), FOREIGN KEY (user_id) REFERENCES users (user_id), FOREIGN KEY (product_id) REFERENCES products (product_id))"
     )
+
+
+def test_only_own_work_folders_are_removed(spark):
+    root = checkpoint_root(spark)
+    other = f"{root}/of-another-job"
+    spark.range(1).write.parquet(other)
+    kept = write_once(spark.range(3), "own").inputFiles()[0].removeprefix("file://")
+    assert os.path.exists(kept)
+    remove_work_dirs(spark)
+    assert not os.path.exists(kept) and os.path.exists(other)

@@ -104,3 +104,20 @@ def test_merge_is_order_free_and_idempotent(spark, odd):
 def test_registered_stream_jobs_run_on_table_file(spark, odd):
     assert sorted(jobs.traffic_stream_daily(spark, odd).collect()) == sorted(traffic.daily_pv_uv(spark, odd).collect())
     assert_same(jobs.behavior_stream_clean(spark, odd), odd, cleaning.CLEAN_BEHAVIORS_JOB_SQL)
+
+
+def test_compacted_sinks_hold_the_same_and_take_new_batches(spark, odd):
+    source, work = _split(spark, f"{odd}/user_behaviors.parquet", 3), tempfile.mkdtemp(prefix="compact-")
+    jobs._run(jobs.start_daily_traffic(jobs.table_stream(spark, source, 1), f"{work}/parts", f"{work}/checkpoint"))
+    jobs.compact_daily_traffic(spark, f"{work}/parts", f"{work}/once")
+    jobs.compact_daily_traffic(spark, f"{work}/once", f"{work}/twice")
+    # The last batch runs again after a stop.
+    _forget_last_commit(f"{work}/checkpoint")
+    jobs._run(jobs.start_daily_traffic(jobs.table_stream(spark, source, 1), f"{work}/twice", f"{work}/checkpoint"))
+    assert_same(jobs.daily_traffic_from_snapshots(spark, f"{work}/twice"), odd, traffic.DAILY_PV_UV_SQL)
+
+    log = jobs.table_stream(spark, _split(spark, f"{odd}/behavior_log.parquet", 3), 1)
+    jobs._run(jobs.start_funnel_flags(log, f"{work}/flags", f"{work}/flag-checkpoint"))
+    jobs.compact_funnel_flags(spark, f"{work}/flags", f"{work}/few-flags")
+    assert spark.read.parquet(f"{work}/few-flags").groupBy("user_id").count().where("count > 1").isEmpty()
+    assert_same(jobs.funnel_from_snapshots(spark, f"{work}/few-flags"), odd, funnel.FUNNEL_VIEWERS_SQL)
