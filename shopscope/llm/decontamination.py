@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shopscope.llm.text import read_table, row_key
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java matches these many times faster than the same sets written as what they leave out.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+_WORD_ANY_CASE = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _GRAM = 3
 
 
