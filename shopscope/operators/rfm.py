@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -178,9 +178,10 @@ def rfm_ntile_segments(orders: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF)
     return rfm_segments(scored)
 
 
-def rfm_threshold_segments(
-    orders: DataFrame,
-    as_of: str | dt.date = DEFAULT_AS_OF,
+def threshold_segment(
+    days: Column,
+    orders: Column,
+    spend: Column,
     high_days: int = 120,
     high_orders: int = 3,
     high_spend: float = 1500,
@@ -188,29 +189,72 @@ def rfm_threshold_segments(
     potential_orders: int = 2,
     churn_days: int = 300,
     churn_orders: int = 1,
-) -> DataFrame:
-    """Segments from fixed business thresholds on days, orders and spend.
+) -> Column:
+    """Segment by fixed business thresholds on days since the last order, orders and spend."""
+    return (
+        F.when((days <= high_days) & (orders >= high_orders) & (spend >= high_spend), HIGH_VALUE)
+        .when((days <= potential_days) & (orders >= potential_orders), POTENTIAL)
+        .when((days > churn_days) | (orders <= churn_orders), CHURN_RISK)
+        .otherwise(GENERAL)
+    )
+
+
+def _paid_orders(orders: DataFrame) -> DataFrame:
+    """Order rows with a date, a non-blank user and non-blank payment text, read as ``pay``."""
+    user, pay_text = strip_ws("user_id"), strip_ws("actual_payment")
+    return orders.where(F.col("order_date").isNotNull() & (user != "") & (pay_text != "")).select(
+        user.alias("user_id"), "order_date", payment().alias("pay")
+    )
+
+
+def rfm_threshold_segments(orders: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF, **thresholds: float) -> DataFrame:
+    """Segments from fixed business thresholds (see :func:`threshold_segment`).
 
     Rows need an order date, a non-blank user and non-blank payment text;
     junk payment text adds nothing to spend.
     """
-    user, pay_text = strip_ws("user_id"), strip_ws("actual_payment")
-    rows = orders.where(
-        F.col("order_date").isNotNull() & user.isNotNull() & (user != "") & pay_text.isNotNull() & (pay_text != "")
-    ).select(user.alias("user_id"), "order_date", payment().alias("pay"))
-    per_user = rows.groupBy("user_id").agg(
+    per_user = _paid_orders(orders).groupBy("user_id").agg(
         F.datediff(_as_of_lit(as_of), F.to_date(F.max("order_date"))).cast("bigint").alias("recency_days"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
         F.coalesce(F.sum("pay"), F.lit(0)).cast(MONEY).alias("monetary"),
     )
-    d, f, m = F.col("recency_days"), F.col("frequency"), F.col("monetary")
-    seg = (
-        F.when((d <= high_days) & (f >= high_orders) & (m >= high_spend), HIGH_VALUE)
-        .when((d <= potential_days) & (f >= potential_orders), POTENTIAL)
-        .when((d > churn_days) | (f <= churn_orders), CHURN_RISK)
-        .otherwise(GENERAL)
+    segment = threshold_segment(F.col("recency_days"), F.col("frequency"), F.col("monetary"), **thresholds)
+    return per_user.withColumn("user_segment", segment)
+
+
+def segment_migration(orders: DataFrame, **thresholds: float) -> DataFrame:
+    """Buyers who go from one segment to another, or stay, from month to month.
+
+    Segments are those of :func:`rfm_threshold_segments` at the end of each month, from
+    a user's first order to the shop's latest month. ``from_segment`` is null in the
+    month of the first order. ``share`` is the part of the buyers of ``from_segment``.
+
+    Orders are first summed by user and month, so no user has more rows than the shop
+    has months.
+    """
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    sums = _paid_orders(orders).groupBy("user_id", month.alias("month")).agg(
+        F.max("order_date").alias("last"), F.count("*").alias("orders"), F.coalesce(F.sum("pay"), F.lit(0)).alias("spend")
+    ).transform(write_once)
+    in_order = Window.partitionBy("user_id").orderBy("month")
+    latest = sums.agg(F.max("month")).scalar()
+    # What is known at the end of a month holds until the month of the next order.
+    known = sums.select(
+        "user_id", "last",
+        F.sum("orders").over(in_order).alias("orders"),
+        F.sum("spend").over(in_order).alias("spend"),
+        F.sequence("month", F.coalesce(F.lead("month").over(in_order) - 1, latest)).alias("months"),
+    ).withColumn("month", F.explode("months"))
+    next_month = F.col("month") + 1
+    month_end = F.make_date(F.floor(next_month / 12).cast("int"), next_month % 12 + 1, F.lit(1))
+    segment = threshold_segment(F.datediff(month_end, F.to_date("last")), F.col("orders"), F.col("spend"), **thresholds)
+    states = known.select("user_id", "month", segment.alias("to_segment"))
+    moves = states.withColumn("from_segment", F.lag("to_segment").over(in_order)).groupBy("month", "from_segment", "to_segment").agg(F.count("*").alias("users"))
+    return moves.select(
+        F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("month"),
+        "from_segment", "to_segment", "users",
+        (F.col("users") / F.sum("users").over(Window.partitionBy("month", "from_segment"))).alias("share"),
     )
-    return per_user.withColumn("user_segment", seg)
 
 
 def rfm_all_users(users: DataFrame, orders: DataFrame) -> DataFrame:

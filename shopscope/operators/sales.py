@@ -8,11 +8,11 @@ sorts always end with the group key, so ties are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from shopscope.functions.columns import action_code, payment, strip_ws
+from shopscope.functions.columns import action_code, log_action, payment, safe_ratio, strip_ws
 from shopscope.functions.labels import REFUNDED_STATUS, UNMATCHED_CATEGORY, UNNAMED_CATEGORY
 
 
@@ -297,3 +297,50 @@ def sales_rollup(orders: DataFrame, users: DataFrame, products: DataFrame) -> Da
     return whole.select(
         *by, *columns, "orders", "buyers", "units", *[F.col(c).cast("decimal(22,2)").alias(c) for c in ("revenue", "refunded")]
     )
+
+
+def delivery_times(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """By month of order and province: orders, those shipped and received, the median
+    hours until shipping and on the way, and the hours within which nine of ten orders
+    arrive.
+
+    Copies of an order count once. A time before the one that it should follow is left
+    out. Unknown users' orders have no province, undated ones no month.
+    """
+    hours = lambda earlier, later: F.when(F.col(later) >= F.col(earlier), F.timestamp_diff("HOUR", F.col(earlier), F.col(later)))
+    spans = {
+        "to_ship": hours("order_date", "delivery_date"), "on_the_way": hours("delivery_date", "receive_date"), "in_all": hours("order_date", "receive_date"),
+    }
+    single = orders.dropDuplicates(["order_id"]).select(
+        F.date_format("order_date", "yyyy-MM").alias("month"), strip_ws("user_id").alias("user_id"), "delivery_date", "receive_date",
+        *[span.alias(name) for name, span in spans.items()],
+    )
+    placed = single.join(users.select("user_id", "province"), "user_id", "left")
+    # Percentiles keep a count for each different number of hours, not each order.
+    return placed.groupBy("month", "province").agg(
+        F.count("*").alias("orders"),
+        F.count("delivery_date").alias("shipped"),
+        F.count("receive_date").alias("received"),
+        F.percentile("to_ship", 0.5).alias("hours_to_ship"),
+        F.percentile("on_the_way", 0.5).alias("hours_on_the_way"),
+        F.percentile("in_all", 0.9).alias("nine_of_ten_within"),
+    )
+
+
+def discount_response(log: DataFrame) -> DataFrame:
+    """Views, purchases and purchases per view of each category by how far the price
+    shown lay below the product's highest: 0 for the full price, 10 for up to ten per
+    cent less and so on.
+
+    Rows without a product or a positive price are left out. A category that is
+    unknown is a group of its own.
+    """
+    action = log_action("behavior_type")
+    # A product has few prices, so the most viewed one is small before it is compared.
+    shown = log.where(F.col("product_id").isNotNull() & (F.col("price") > 0)).groupBy("product_id", "category", "price").agg(
+        F.count_if(action == "pv").alias("views"), F.count_if(action == "buy").alias("purchases")
+    )
+    highest = F.max("price").over(Window.partitionBy("product_id"))
+    below = (F.ceil((highest - F.col("price")) / highest * 10) * 10).cast("int")
+    sums = shown.withColumn("discount", below).groupBy("category", "discount").agg(F.sum("views").alias("views"), F.sum("purchases").alias("purchases"))
+    return sums.withColumn("purchases_per_view", safe_ratio("purchases", "views"))

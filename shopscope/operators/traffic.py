@@ -123,3 +123,35 @@ def category_uv_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return views.groupBy("category").agg(
         F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("user_id", rsd).alias("uv_approx")
     )
+
+
+def unusual_accounts(clean: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Accounts with far more actions than others: resellers, shared accounts or
+    programs, which distort averages and funnels.
+
+    An account is listed if the logarithm of its actions lies at least ``deviations``
+    standard deviations above the mean of all accounts. ``share`` is its part of all
+    actions, ``clock_hours`` the hours of the day in which it has been active (people
+    sleep), ``busiest_hour`` its most actions within one hour. ``clean`` holds one row
+    per event; events without a time are left out.
+    """
+    hour = F.date_trunc("HOUR", "behavior_time").alias("hour")
+    # By hour first, which spreads a busy account over tasks.
+    hours = clean.where(F.col("behavior_time").isNotNull()).groupBy("user_id", hour).agg(
+        F.count("*").alias("actions"), F.count_if(F.col("behavior_type") == "buy").alias("purchases")
+    )
+    accounts = write_once(
+        hours.groupBy("user_id").agg(
+            F.sum("actions").alias("actions"),
+            F.count_distinct(F.to_date("hour")).alias("active_days"),
+            F.size(F.collect_set(F.hour("hour"))).alias("clock_hours"),
+            F.max("actions").alias("busiest_hour"),
+            F.sum("purchases").alias("purchases"),
+        ),
+        "account-activity",
+    )
+    size = F.ln("actions")
+    mean, spread, total = [accounts.agg(measure).scalar() for measure in (F.avg(size), F.stddev(size), F.sum("actions"))]
+    above = F.try_divide(size - mean, spread)
+    listed = accounts.withColumn("deviations", above).where(F.col("deviations") >= deviations)
+    return listed.withColumn("share", F.col("actions") / total)

@@ -44,6 +44,11 @@ def rfm_threshold_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rfm_threshold_segments(ShopTables(spark, data_dir).orders)
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers who change their threshold segment, or keep it, from month to month."""
+    return ops.segment_migration(ShopTables(spark, data_dir).orders)
+
+
 def rfm_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores and label for every registered user."""
     t = ShopTables(spark, data_dir)
@@ -126,19 +131,41 @@ scores AS (
 SELECT user_id, recency, frequency, monetary, r_score, f_score, m_score, {_SEGMENT} AS user_segment FROM scores
 """
 
+_PAID = f"order_date IS NOT NULL AND {q.strip('user_id')} <> '' AND {q.strip('actual_payment')} <> ''"
+_THRESHOLD_SEGMENT = """CASE WHEN recency_days <= 120 AND frequency >= 3 AND monetary >= 1500 THEN '高价值用户'
+               WHEN recency_days <= 200 AND frequency >= 2 THEN '潜力用户'
+               WHEN recency_days > 300 OR frequency <= 1 THEN '流失风险用户' ELSE '一般用户' END"""
+
 RFM_THRESHOLD_SEGMENTS_SQL = f"""
 WITH agg AS (
   SELECT {q.strip('user_id')} AS user_id,
          CAST(date_diff('day', CAST(max(order_date) AS DATE), DATE '2025-07-01') AS BIGINT) AS recency_days,
          count(*) AS frequency, CAST(coalesce(sum({q.payment()}), 0) AS DECIMAL(22,2)) AS monetary
-  FROM shop_orders
-  WHERE order_date IS NOT NULL AND {q.strip('user_id')} <> '' AND {q.strip('actual_payment')} <> ''
-  GROUP BY 1
+  FROM shop_orders WHERE {_PAID} GROUP BY 1
 )
-SELECT *, CASE WHEN recency_days <= 120 AND frequency >= 3 AND monetary >= 1500 THEN '高价值用户'
-               WHEN recency_days <= 200 AND frequency >= 2 THEN '潜力用户'
-               WHEN recency_days > 300 OR frequency <= 1 THEN '流失风险用户' ELSE '一般用户' END AS user_segment
-FROM agg
+SELECT *, {_THRESHOLD_SEGMENT} AS user_segment FROM agg
+"""
+
+# Adds up each user's orders anew for every month end.
+SEGMENT_MIGRATION_SQL = f"""
+WITH o AS (
+  SELECT {q.strip('user_id')} AS u, CAST(date_trunc('month', order_date) AS DATE) AS m, order_date, {q.payment()} AS pay
+  FROM shop_orders WHERE {_PAID}
+),
+months AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS month FROM o),
+agg AS (
+  SELECT u, month, date_diff('day', CAST(max(order_date) AS DATE), CAST(month + INTERVAL 1 MONTH AS DATE)) AS recency_days,
+         count(*) AS frequency, coalesce(sum(pay), 0) AS monetary
+  FROM months JOIN o ON o.m <= month GROUP BY u, month
+),
+s AS (SELECT u, month, {_THRESHOLD_SEGMENT} AS segment FROM agg),
+moves AS (
+  SELECT s.month, p.segment AS from_segment, s.segment AS to_segment, count(*) AS users
+  FROM s LEFT JOIN s p ON p.u = s.u AND p.month = s.month - INTERVAL 1 MONTH GROUP BY 1, 2, 3
+)
+SELECT strftime(month, '%Y-%m') AS month, from_segment, to_segment, users,
+       users / sum(users) OVER (PARTITION BY month, from_segment) AS share
+FROM moves
 """
 
 ALL_USERS_CTE = f"""

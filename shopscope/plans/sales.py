@@ -69,6 +69,17 @@ def behavior_volume_vs_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.behavior_volume_vs_spend(t.behaviors, t.orders)
 
 
+def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders take to be shipped and to arrive, by month and province."""
+    t = ShopTables(spark, data_dir)
+    return ops.delivery_times(t.orders, t.users)
+
+
+def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How views turn into purchases at different discounts, by category."""
+    return ops.discount_response(ShopTables(spark, data_dir).behavior_log)
+
+
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, province and category with all subtotals."""
     t = ShopTables(spark, data_dir)
@@ -202,3 +213,31 @@ SELECT grouping(month) = 0 AS by_month, grouping(province) = 0 AS by_province, g
        sum(pay) AS revenue, coalesce(sum(pay) FILTER (WHERE order_status = '已退款'), 0) AS refunded
 FROM j GROUP BY CUBE (month, province, category)
 """
+
+_HOURS = "CASE WHEN {1} >= {0} THEN (epoch_us({1}) - epoch_us({0})) // 3600000000 END"
+
+DELIVERY_TIMES_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT order_id, strftime(order_date, '%Y-%m') AS month, {q.strip('user_id')} AS buyer, delivery_date, receive_date,
+         {_HOURS.format('order_date', 'delivery_date')} AS to_ship, {_HOURS.format('delivery_date', 'receive_date')} AS on_the_way,
+         {_HOURS.format('order_date', 'receive_date')} AS in_all
+  FROM shop_orders
+)
+SELECT month, province, count(*) AS orders, count(delivery_date) AS shipped, count(receive_date) AS received,
+       quantile_cont(to_ship, 0.5) AS hours_to_ship, quantile_cont(on_the_way, 0.5) AS hours_on_the_way,
+       quantile_cont(in_all, 0.9) AS nine_of_ten_within
+FROM o LEFT JOIN shop_users u ON u.user_id = buyer GROUP BY 1, 2
+"""
+
+DISCOUNT_RESPONSE_SQL = f"""
+WITH l AS (
+  SELECT category, price, max(price) OVER (PARTITION BY product_id) AS highest, {q.log_action()} AS action
+  FROM behavior_log WHERE product_id IS NOT NULL AND price > 0
+),
+g AS (
+  SELECT category, CAST(ceil((highest - price) / highest * 10) * 10 AS INTEGER) AS discount,
+         count(*) FILTER (WHERE action = 'pv') AS views, count(*) FILTER (WHERE action = 'buy') AS purchases
+  FROM l GROUP BY 1, 2
+)
+SELECT *, CASE WHEN views > 0 THEN purchases / views END AS purchases_per_view FROM g
+"""

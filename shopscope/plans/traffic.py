@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.operators import traffic as ops
+from shopscope.operators.cleaning import clean_behaviors
+from shopscope.plans import cleaning
 from shopscope.plans import sqlparts as q
 from shopscope.sources.tables import ShopTables
 
@@ -44,6 +46,11 @@ def traffic_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.traffic_kpis(ops.daily_pv_uv(ShopTables(spark, data_dir).behaviors))
 
 
+def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with far more actions than others, which distort averages and funnels."""
+    return ops.unusual_accounts(clean_behaviors(ShopTables(spark, data_dir).behaviors))
+
+
 _VIEWS_CTE = f"""
 views AS (
   SELECT {q.event_time()} AS t, nullif({q.strip('user_id')}, '') AS u
@@ -89,6 +96,21 @@ daily AS (SELECT strftime(t, '%Y-%m-%d') AS d, count(*) AS pv, count(DISTINCT u)
 SELECT CAST(coalesce(sum(pv), 0) AS BIGINT) AS total_pv, CAST(coalesce(max(uv), 0) AS BIGINT) AS max_uv_day FROM daily
 """
 
+UNUSUAL_ACCOUNTS_SQL = f"""
+WITH {cleaning.CLEAN_BEHAVIORS_CTE},
+h AS (
+  SELECT user_id, date_trunc('hour', behavior_time) AS h, count(*) AS n, count(*) FILTER (WHERE behavior_type = 'buy') AS buys
+  FROM clean WHERE behavior_time IS NOT NULL GROUP BY 1, 2
+),
+a AS (
+  SELECT user_id, sum(n) AS actions, count(DISTINCT CAST(h AS DATE)) AS active_days, count(DISTINCT hour(h)) AS clock_hours,
+         max(n) AS busiest_hour, sum(buys) AS purchases
+  FROM h GROUP BY 1
+),
+z AS (SELECT *, (ln(actions) - avg(ln(actions)) OVER ()) / stddev(ln(actions)) OVER () AS deviations, actions / sum(actions) OVER () AS share FROM a)
+SELECT * FROM z WHERE deviations >= 3
+"""
+
 
 def category_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and approximate distinct viewers per category of the flat log."""

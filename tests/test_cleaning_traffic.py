@@ -1,5 +1,8 @@
+import datetime as dt
+
 import pytest
 
+from shopscope.operators import traffic as operators
 from shopscope.plans import cleaning, traffic
 from tests.oracle import assert_same
 
@@ -16,6 +19,7 @@ CASES = [
     (traffic.weekday_hour_pv, traffic.WEEKDAY_HOUR_PV_SQL),
     (traffic.weekday_hour_grid, traffic.WEEKDAY_HOUR_GRID_SQL),
     (traffic.traffic_kpis, traffic.TRAFFIC_KPIS_SQL),
+    (traffic.unusual_accounts, traffic.UNUSUAL_ACCOUNTS_SQL),
 ]
 
 
@@ -72,3 +76,18 @@ def test_acceptance_report_writes_four_csvs(spark, sf001):
         with open(f"{out}/{name}.csv", encoding="utf-8") as fh:
             header = fh.readline().strip().split(",")
         assert header[0] in ("user_id", "product_id", "city")
+
+
+def test_one_busy_account_stands_out(spark):
+    columns = "user_id string, behavior_type string, behavior_time timestamp_ntz"
+    start = dt.datetime(2025, 1, 1)
+    rows = [(f"u{i}", "pv", start + dt.timedelta(days=k)) for i in range(30) for k in range(1 + i % 3)]
+    rows += [("busy", "buy" if i == 5 else "click", start + dt.timedelta(minutes=20 * i)) for i in range(200)] + [("busy", "pv", None)]
+    clean = spark.createDataFrame(rows, columns)
+    (busy,) = operators.unusual_accounts(clean).collect()
+    assert (busy["user_id"], busy["actions"], busy["active_days"], busy["clock_hours"], busy["busiest_hour"], busy["purchases"]) == ("busy", 200, 3, 24, 3, 1)
+    assert busy["share"] == pytest.approx(200 / 260)
+    # With one account, or equal ones, nobody stands out.
+    assert operators.unusual_accounts(clean.where("user_id = 'busy'")).count() == 0
+    assert operators.unusual_accounts(clean.where("user_id IN ('u0', 'u3')")).count() == 0
+    assert operators.unusual_accounts(clean.limit(0)).count() == 0

@@ -3,7 +3,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shopscope.functions.labels import CHURN_RISK, GENERAL, HIGH_VALUE, POTENTIAL
 from shopscope.operators import ranking
+from shopscope.operators import rfm as operators
 from shopscope.plans import rfm
 from tests.oracle import assert_same
 
@@ -15,6 +17,7 @@ CASES = [
     (rfm.rfm_ntile_segments, rfm.RFM_NTILE_SEGMENTS_SQL),
     (rfm.rfm_threshold_segments, rfm.RFM_THRESHOLD_SEGMENTS_SQL),
     (rfm.rfm_all_users, rfm.RFM_ALL_USERS_SQL),
+    (rfm.segment_migration, rfm.SEGMENT_MIGRATION_SQL),
 ]
 
 
@@ -102,3 +105,19 @@ def test_large_payment_counts(spark):
 
     orders = spark.sql("select 'u' as user_id, timestamp_ntz'2025-01-01 00:00:00' as order_date, '12345678901.00' as actual_payment")
     assert rfm_base(orders).first()["monetary"] == Decimal("12345678901.00")
+
+
+def test_buyers_move_between_segments(spark):
+    days = {"often": ["2024-01-05", "2024-01-09", "2024-02-01"], "once": ["2024-02-10"], " ": ["2024-01-01"], "last": ["2025-01-01"]}
+    rows = spark.createDataFrame([(user, day, "900") for user, own in days.items() for day in own], "user_id string, day string, actual_payment string")
+    orders = rows.withColumn("order_date", F.col("day").cast("timestamp_ntz"))
+    moves = {tuple(row)[:3]: row["users"] for row in operators.segment_migration(orders).collect()}
+    own = {month: (before, after) for (month, before, after), _ in moves.items() if after != CHURN_RISK or before not in (None, CHURN_RISK)}
+    # Two orders, then three; 121 days after the last one, 201 and 301.
+    assert own == {
+        "2024-01": (None, POTENTIAL), "2024-02": (POTENTIAL, HIGH_VALUE), "2024-03": (HIGH_VALUE, HIGH_VALUE), "2024-04": (HIGH_VALUE, HIGH_VALUE),
+        "2024-05": (HIGH_VALUE, POTENTIAL), "2024-06": (POTENTIAL, POTENTIAL), "2024-07": (POTENTIAL, POTENTIAL), "2024-08": (POTENTIAL, GENERAL),
+        "2024-09": (GENERAL, GENERAL), "2024-10": (GENERAL, GENERAL), "2024-11": (GENERAL, CHURN_RISK),
+    }
+    assert moves["2025-01", None, CHURN_RISK] == 1 and moves["2025-01", CHURN_RISK, CHURN_RISK] == 2
+    assert operators.segment_migration(orders.limit(0)).count() == 0
