@@ -113,3 +113,17 @@ def test_recommendations_cover_every_user(spark, odd):
     users = spark.read.parquet(f"{odd}/shop_users.parquet")
     assert rows.select("user_id").distinct().count() == users.select("user_id").distinct().count()
     assert rows.count() == rows.select("user_id", "place").distinct().count() == rows.select("user_id", "product_id").distinct().count()
+
+
+def test_shoppers_of_everything_get_recommendations_too(spark):
+    """Made-up shoppers: one bought the 300 products that sell best, one looked at all 320."""
+    products = [f"p{i:03}" for i in range(320)]
+    rows = [("buyer", p, 4.0, True) for p in products[:300]] + [("looker", p, 1.0, False) for p in products]
+    rows += [(f"u{i}", p, 4.0, True) for i in range(3) for p in products[i * 90 : i * 90 + 90]]
+    interest = spark.createDataFrame(rows, "user string, product string, weight double, bought boolean")
+    similar = baskets.similar_products(interest)
+    assert sorted(row["product"] for row in similar.collect()) == products
+    users = spark.createDataFrame([("buyer",), ("looker",), ("new",)], "user_id string")
+    found = baskets.recommend(users, interest, similar).collect()
+    assert sorted((row["user_id"], row["place"]) for row in found) == [(user, place) for user in ("buyer", "looker", "new") for place in range(1, 11)]
+    assert {row["product_id"] for row in found if row["user_id"] == "buyer"} <= set(products[300:])
