@@ -264,7 +264,7 @@ def behavior_volume_vs_spend(behaviors: DataFrame, orders: DataFrame, n: int = 1
     )
 
 
-def sales_rollup(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def sales_rollup(orders: DataFrame, users: DataFrame, products: DataFrame, part_rows: int = 100_000) -> DataFrame:
     """Orders, buyers, units, revenue and refunds by month, province and category, with
     all subtotals and the grand total.
 
@@ -272,7 +272,9 @@ def sales_rollup(orders: DataFrame, users: DataFrame, products: DataFrame) -> Da
     null, from the group of orders where it is unknown. Copies of an order count once.
     """
     paid = F.coalesce(payment(), F.lit(0))
-    single = orders.dropDuplicates(["order_id"]).select(
+    # So many that the groups and sorts of a task don't grow with the orders.
+    parts = orders.count() // part_rows + 1
+    single = orders.repartition(parts, "order_id").dropDuplicates(["order_id"]).select(
         F.date_format("order_date", "yyyy-MM").alias("month"),
         strip_ws("user_id").alias("user_id"),
         strip_ws("product_id").alias("product_id"),
@@ -283,17 +285,27 @@ def sales_rollup(orders: DataFrame, users: DataFrame, products: DataFrame) -> Da
     measures = ["orders", "units", "revenue", "refunded"]
     sums = [F.sum(c).alias(c) for c in measures]
     # Frequent buyers and products shrink to a few rows before they meet their tables.
-    bought = single.groupBy("month", "user_id", "product_id").agg(F.count("*").alias("orders"), *sums[1:])
+    keys = ["month", "user_id", "product_id"]
+    bought = single.repartition(parts, *keys).groupBy(*keys).agg(F.count("*").alias("orders"), *sums[1:])
     placed = bought.join(users.select("user_id", "province"), "user_id", "left").join(products.select("product_id", "category"), "product_id", "left")
     buyer = F.when(F.col("user_id") != "", F.col("user_id")).alias("buyer")
     cells = placed.groupBy("month", "province", "category", buyer).agg(*sums)
+    cells = cells.repartition(parts, "buyer")
     columns = ["month", "province", "category"]
-    # Each buyer has one row in each subtotal, so counting rows counts buyers.
-    sets = [[c for k, c in enumerate(columns) if chosen >> k & 1] + ["buyer"] for chosen in range(8)]
-    flags = [(F.grouping(c) == 0).alias(f"by_{c}") for c in columns]
-    subtotals = cells.groupingSets(sets, *columns, "buyer").agg(*flags, *sums)
+    # A subtotal has as many buyers as rows that are a buyer's first there, so none needs
+    # a row for each buyer. Columns are turned round so that subtotals share a sort.
+    firsts = {0: F.col("buyer").isNotNull()}
+    for turn, split in [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 1), (2, 2)]:
+        turned = columns[turn:] + columns[:turn]
+        row = F.row_number().over(Window.partitionBy("buyer", *turned[:split]).orderBy(*turned[split:]))
+        merged = sum(4 >> columns.index(c) for c in turned[split:])  # the subtotal's grouping_id
+        cells = cells.withColumn(f"first_{merged}", row == 1)
+        firsts[merged] = F.col("buyer").isNotNull() & F.col(f"first_{merged}")
+    counts = [F.count_if(firsts[merged]).alias(f"buyers_{merged}") for merged in range(8)]
+    small = cells.groupBy(*columns).agg(*sums, *counts)
     by = [f"by_{c}" for c in columns]
-    whole = subtotals.groupBy(*by, *columns).agg(F.count("buyer").alias("buyers"), *sums)
+    buyers = F.element_at(F.array(*[F.sum(f"buyers_{merged}") for merged in range(8)]), F.grouping_id().cast("int") + 1)
+    whole = small.cube(*columns).agg(*[(F.grouping(c) == 0).alias(f"by_{c}") for c in columns], buyers.alias("buyers"), *sums)
     return whole.select(
         *by, *columns, "orders", "buyers", "units", *[F.col(c).cast("decimal(22,2)").alias(c) for c in ("revenue", "refunded")]
     )

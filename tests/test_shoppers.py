@@ -1,12 +1,14 @@
 """Visits, cohorts, product pairs and recommendations."""
 
 import datetime as dt
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators import baskets, visits
+from shopscope.operators.sales import sales_rollup
 from shopscope.plans import dashboard, features, publishing, sales, shoppers
 from shopscope.streaming import jobs
 from tests.oracle import assert_same
@@ -127,3 +129,22 @@ def test_shoppers_of_everything_get_recommendations_too(spark):
     found = baskets.recommend(users, interest, similar).collect()
     assert sorted((row["user_id"], row["place"]) for row in found) == [(user, place) for user in ("buyer", "looker", "new") for place in range(1, 11)]
     assert {row["product_id"] for row in found if row["user_id"] == "buyer"} <= set(products[300:])
+
+
+def test_subtotals_count_each_buyer_once_without_a_row_for_each(spark):
+    rng = random.Random(3)
+    rows = [(f"o{i}", rng.choice(["u1", "u2", "u3", "u4", " ", None]), f"p{rng.randrange(4)}", 1, dt.datetime(2025, rng.randrange(1, 4), 5), "x", "2.50") for i in range(80)]
+    orders = spark.createDataFrame(rows, "order_id string, user_id string, product_id string, quantity int, order_date timestamp_ntz, order_status string, actual_payment string")
+    provinces, categories = {"u1": "A", "u2": "A", "u3": "B"}, {"p0": "c", "p1": "c", "p2": "d"}
+    users = spark.createDataFrame(list(provinces.items()), "user_id string, province string")
+    products = spark.createDataFrame(list(categories.items()), "product_id string, category string")
+    report = sales_rollup(orders, users, products, part_rows=10)
+    wanted = {}
+    for _, user, product, _, day, *_ in rows:
+        cell = (f"{day:%Y-%m}", provinces.get(user), categories.get(product))
+        for by in itertools.product([True, False], repeat=3):
+            wanted.setdefault((*by, *[value if split else None for split, value in zip(by, cell)]), []).append(user)
+    found = {tuple(row)[:6]: (row["orders"], row["buyers"]) for row in report.collect()}
+    assert found == {key: (len(own), len({user for user in own if user and user.strip()})) for key, own in wanted.items()}
+    expanded = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expanded and not [line for line in expanded if "buyer#" in line]
