user_sessions: exchange each event fewer times

Symptom: Splitting 27 MB of events (2.35 million rows) into visits wrote and read 563 MB of shuffle.
Evidence: Of eight exchanges, six moved whole per-product sums: by stretch of time and product, by stretch twice, by user, then by visit and product and by visit.
Fix: A stretch is summed in one sort, products included. Visits within one stretch are then complete; only longer ones are summed further, and their products counted again from user, stretch and product alone.
Effect: at 1 GB of input CPU 846 -> 613 s, shuffle 5.82 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.71 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 3649 -> 2360 s, shuffle 35.44 -> 17.29 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 10.92 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 798 -> 615 s, shuffle 5.23 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.55 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -15,41 +15,46 @@ def user_sessions(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
     after the one before.
 
     ``clean`` holds one row per event. Two events within the same stretch of
-    ``gap_minutes`` always belong together, so events are first summed by stretch and
-    product. Only the stretches of a user are then put in order, and their number
-    depends on the time covered, not on how active the user is.
+    ``gap_minutes`` always belong together, so events are first summed by stretch. Only
+    the stretches of a user are then put in order, and their number depends on the time
+    covered, not on how active the user is.
     """
     gap = gap_minutes * 60_000_000
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("behavior_time"))
-    cells = (
-        clean.where(F.col("behavior_time").isNotNull())
-        .withColumn("at", micros)
-        .groupBy("user_id", (F.col("at") - F.pmod("at", F.lit(gap))).alias("stretch"), "product_id")
-        .agg(
-            F.min("behavior_time").alias("first"),
-            F.max("behavior_time").alias("last"),
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.count("*").alias("events"),
-            F.count_if(F.col("behavior_type") == "pv").alias("views"),
-            F.bool_or(F.coalesce(F.col("behavior_type") == "buy", F.lit(False))).alias("bought"),
-        )
+    events = clean.where(F.col("user_id").isNotNull() & F.col("behavior_time").isNotNull()).select(
+        "user_id", (micros - F.pmod(micros, F.lit(gap))).alias("stretch"), "product_id", "behavior_time", "behavior_type"
     )
-    cells = write_once(cells, "visit-stretches")
-    stretches = cells.groupBy("user_id", "stretch").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    events = write_once(events, "timed-events")
+    # One sort of a stretch's events counts its products too: the last one's number.
+    by_product = Window.partitionBy("user_id", "stretch").orderBy(F.col("product_id").asc_nulls_last())
+    all_events = by_product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stretches = events.select(
+        "user_id", "stretch",
+        F.min("behavior_time").over(all_events).alias("first"),
+        F.max("behavior_time").over(all_events).alias("last"),
+        F.count("*").over(all_events).alias("events"),
+        (F.dense_rank().over(by_product) - F.col("product_id").isNull().cast("int")).cast("bigint").alias("products"),
+        F.count_if(F.col("behavior_type") == "pv").over(all_events).alias("views"),
+        F.bool_or(F.coalesce(F.col("behavior_type") == "buy", F.lit(False))).over(all_events).alias("bought"),
+        F.row_number().over(by_product).alias("number"),
+    ).where("number = events").drop("number")
     in_order = Window.partitionBy("user_id").orderBy("stretch")
-    opens = F.col("first_at") - F.lag("last_at").over(in_order) <= gap
-    visits = stretches.withColumn("opens", F.when(F.coalesce(opens, F.lit(False)), None).otherwise(F.col("stretch")))
-    visits = visits.select("user_id", "stretch", F.last("opens", ignorenulls=True).over(in_order).alias("visit"))
+    goes_on = F.timestamp_diff("MICROSECOND", F.lag("last").over(in_order), F.col("first")) <= gap
+    stretches = stretches.withColumn("opens", ~F.coalesce(goes_on, F.lit(False))).withColumns({
+        "visit": F.last(F.when(F.col("opens"), F.col("stretch")), ignorenulls=True).over(in_order),
+        "whole": F.col("opens") & F.lead("opens", 1, True).over(in_order),
+    })
+    stretches = write_once(stretches, "visit-stretches")
+    longer = stretches.where(~F.col("whole"))
+    sums = longer.groupBy("user_id", "visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"), F.sum("views").alias("views"), F.bool_or("bought").alias("bought")
+    )
     # Products that come up in several stretches of a visit count once.
-    per_product = cells.join(visits, ["user_id", "stretch"]).groupBy("user_id", "visit", "product_id").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"),
-        F.sum("events").alias("events"), F.sum("views").alias("views"), F.bool_or("bought").alias("bought"),
+    products = events.join(longer.select("user_id", "stretch", "visit"), ["user_id", "stretch"]).groupBy("user_id", "visit").agg(
+        F.count_distinct("product_id").alias("products")
     )
-    return per_product.groupBy("user_id", "visit").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
-        F.sum("events").alias("events"), F.count("product_id").alias("products"), F.sum("views").alias("views"), F.bool_or("bought").alias("bought"),
-    ).drop("visit")
+    columns = ["user_id", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "events", "products", "views", "bought"]
+    return stretches.where("whole").select(*columns).unionByName(sums.join(products, ["user_id", "visit"]).select(*columns))
 
 
 def repurchase_cohorts(orders: DataFrame) -> DataFrame:

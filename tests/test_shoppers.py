@@ -54,6 +54,41 @@ def test_visits_cross_midnight_and_end_after_more_than_the_gap(spark):
     assert visits.user_sessions(clean.limit(0)).count() == 0
 
 
+VISIT_ROWS = "user_id string, minute int, product_id string, behavior_type string"
+
+
+def _timed(spark, rows):
+    return spark.createDataFrame(rows, VISIT_ROWS).selectExpr("*", "timestamp_ntz'2025-03-01' + make_dt_interval(0, 0, minute) AS behavior_time")
+
+
+def test_long_visits_count_a_product_once(spark):
+    rows = [
+        *[("long", minute, product, "pv") for minute, product in ((0, "A"), (25, "B"), (50, "A"), (75, None), (100, "B"), (101, "C"))],
+        *[("copies", 5, "A", "buy")] * 3,
+        ("nothing known", 5, None, None), ("nothing known", 300, None, "pv"), ("nothing known", 329, None, "pv"), ("nothing known", 331, None, "pv"),
+        (None, 5, "A", "pv"), ("no time", None, "A", "pv"),
+    ]
+    start = dt.datetime(2025, 3, 1)
+    found = sorted(
+        (r["user_id"], *[(r[c] - start).seconds // 60 for c in ("session_start", "session_end")], r["events"], r["products"], r["views"], r["bought"])
+        for r in visits.user_sessions(_timed(spark, rows)).collect()
+    )
+    assert found == [
+        ("copies", 5, 5, 3, 1, 0, True),
+        ("long", 0, 101, 6, 3, 6, False),
+        ("nothing known", 5, 5, 1, 0, 0, False),
+        ("nothing known", 300, 331, 3, 0, 3, False),
+    ]
+
+
+def test_short_visits_are_summed_once(spark):
+    # Only visits that cover several stretches need their products counted anew.
+    report = visits.user_sessions(_timed(spark, [("u", 5, "A", "pv"), ("u", 29, "A", "pv"), ("u", 31, "A", "pv")]))
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    short = [line for line in plan if line.startswith(":")]
+    assert short and not [line for line in short if "Join" in line or "Aggregate" in line]
+
+
 def test_months_without_buyers_show_zero(spark):
     orders = [(" u1", "2024-11-30"), ("u1", "2025-02-01"), ("u2", "2024-11-02"), ("u2", "2024-11-02"), ("u3", "2025-01-05"), (" ", "2025-03-01"), (None, "2025-03-01"), ("u4", None)]
     rows = spark.createDataFrame(orders, "user_id string, day string").withColumn("order_date", F.col("day").cast("timestamp_ntz"))
