@@ -37,6 +37,23 @@ def test_select_ranks_narrowing_matches_sort(spark):
     assert got == {r: ordered[r] for r in ranks}
 
 
+def test_select_ranks_of_counted_rows(spark):
+    df = spark.createDataFrame([(3, 2), (1, 5), (2, 1), (7, 4)], "v int, copies bigint")
+    ordered = [1] * 5 + [2] + [3] * 2 + [7] * 4
+    for range_rows in (3, 1000):
+        got = ranking.select_ranks(df, ["v"], list(range(-1, 14)), range_rows=range_rows, copies="copies")
+        assert got == {r: (v,) for r, v in enumerate(ordered)}
+
+
+def test_quintile_edges_rank_equal_values_once(spark, monkeypatch):
+    ranked = []
+    write = ranking.write_once
+    monkeypatch.setattr(ranking, "write_once", lambda df, purpose: ranked.append(write(df, purpose)) or ranked[-1])
+    df = spark.range(1200).select((F.col("id") % 6).alias("v"), F.lit(1).alias("same"), F.lit(None).cast("string").alias("user_id"))
+    assert ranking.quintile_edges(df, ["v", "same"], "user_id") == {"v": [0, 1, 2, 3, 4, 5], "same": []}
+    assert ranked[0].count() == 7
+
+
 @pytest.mark.parametrize("n", [3, 7, 12, 23, 101])
 def test_tile_number_matches_ntile(spark, n):
     df = spark.range(n).select((F.col("id") % 4).alias("v"), F.format_string("u%04d", "id").alias("u"))
