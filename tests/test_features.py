@@ -62,6 +62,34 @@ def test_feature_table_equals_composition_of_checked_jobs(spark, request, folder
     assert picked.exceptAll(scores).count() == 0 and scores.exceptAll(picked).count() == 0
 
 
+def test_feature_table_fills_gaps_without_another_join(spark, monkeypatch):
+    from shopscope.operators import rfm
+
+    users = spark.createDataFrame(
+        [("a", "2025-01-01"), ("b", None), ("c", "2025-03-01")], "user_id string, day string"
+    ).selectExpr(
+        "user_id", "30 AS age", "'x' AS gender", "'p' AS province", "'c' AS city", "CAST(day AS timestamp_ntz) AS registration_date",
+        "'m' AS member_level", "CAST(1 AS decimal(12,2)) AS account_balance", "600 AS credit_score",
+    )
+    # The shop's latest order has no user; the oldest is of somebody who isn't registered.
+    orders = spark.createDataFrame(
+        [("a", "2025-03-02"), ("c", "2025-03-21"), (None, "2025-03-31"), ("gone", "2024-01-01")], "user_id string, day string"
+    ).selectExpr(
+        "user_id", "CAST(day AS timestamp_ntz) AS order_date", "'5' AS actual_payment", "1 AS quantity",
+        "CAST(4 AS decimal(4,2)) AS review_score", "'new' AS order_status",
+    )
+    actions = spark.createDataFrame([], "user_id string, behavior_type string, duration_seconds bigint")
+    plans = []
+    for module in (fops, rfm):
+        write = module.write_once
+        monkeypatch.setattr(module, "write_once", lambda df, write=write: plans.append(df._jdf.queryExecution().toString()) or write(df))
+    table = fops.user_feature_table(users, orders, actions)
+    found = {r["user_id"]: (r["recency_days"], r["registration_days"]) for r in table.collect()}
+    assert found == {"a": (29, 89), "b": (29, 89), "c": (10, 30)}
+    analyzed = [plan.split("== Optimized Logical Plan ==")[0].split("== Analyzed Logical Plan ==")[1] for plan in plans]
+    assert sum(plan.count("Join LeftOuter") for plan in analyzed) == 2
+
+
 def test_standardize_laws(spark):
     df = spark.createDataFrame([("a", 1.0, 5.0), ("b", 2.0, 5.0), ("c", 6.0, 5.0), ("d", None, 5.0)], "user_id string, x double, y double")
     out = fops.standardize_long(df, ["x", "y"])
